@@ -86,7 +86,8 @@ def postcode_scores(merged: DataFrame, weights: Mapping[str, float] = WEIGHTS,
     check_weights(weights)
     # One scalar subquery for every statistic: Spark evaluates it once and
     # reuses it wherever it is referenced.
-    b = clip_bounds(merged).select(F.struct("*")).scalar()
+    merged = merged.withColumn("__b", clip_bounds(merged).select(F.struct("*")).scalar())
+    b = F.col("__b")
     p5, p95, lo_rate, hi_rate = b["p5"], b["p95"], b["min_rate"], b["max_rate"]
     g = F.col("price_growth_pct")
     capped = F.when(g.isNull(), g).otherwise(F.least(F.greatest(g, p5), p95))

@@ -50,14 +50,17 @@ def _part_cells(part: Column, c: Column) -> Column:
         F.sequence(cx0, cx1), lambda cx: F.struct(cx.alias("cx"), cy.alias("cy")))))
 
 
-def default_cell_size(polygons: DataFrame, geom_col: str, floor_m: float = 1.0) -> Column:
-    """Median bounding-box side of the polygon parts, as a scalar subquery."""
+def typical_part_side(polygons: DataFrame, geom_col: str = "geometry") -> DataFrame:
+    """Median bounding-box side of the polygon parts (one row, ``side``).
+
+    A guide for choosing ``cell_size``: cells close to the typical part size
+    keep both the number of cells per polygon and the candidates per point low.
+    """
     sides = polygons.select(F.explode(geom_col).alias("p")).select(
         F.transform(F.flatten("p"), lambda v: v.x).alias("xs"),
         F.transform(F.flatten("p"), lambda v: v.y).alias("ys"),
     ).select(F.greatest(F.array_max("xs") - F.array_min("xs"), F.array_max("ys") - F.array_min("ys")).alias("side"))
-    return sides.agg(F.greatest(F.coalesce(F.percentile_approx("side", 0.5, 1000), F.lit(floor_m)),
-                                F.lit(floor_m)).cast("double")).scalar()
+    return sides.agg(F.percentile_approx("side", 0.5, 1000).alias("side"))
 
 
 def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell: Column) -> DataFrame:
@@ -109,16 +112,16 @@ def point_in_polygon_join(
     geom_col: str = "geometry",
     x: str = "x",
     y: str = "y",
-    cell_size: float | Column | None = None,
+    cell_size: float = 2000.0,
 ) -> DataFrame:
     """Inner join of points with the polygons that strictly contain them.
 
     Returns the point columns plus ``poly_keys``, one row per matching
     (point, polygon) pair. Points on an edge, on a vertex or in a hole do not
-    match. ``cell_size`` defaults to the median part bounding-box side.
+    match. ``cell_size`` (metres) only affects speed, never the result; see
+    ``typical_part_side`` for choosing it.
     """
-    cell = default_cell_size(polygons, geom_col) if cell_size is None else (
-        cell_size if isinstance(cell_size, Column) else F.lit(float(cell_size)))
+    cell = F.lit(float(cell_size))
     index = polygon_cells(polygons, poly_keys, geom_col, cell)
     pts = points.withColumns({"cx": F.floor(F.col(x) / cell), "cy": F.floor(F.col(y) / cell)})
     px, py = F.col(x), F.col(y)
@@ -138,35 +141,34 @@ def nearest_join(
     target_x: str = "x",
     target_y: str = "y",
     base_cell: float = 12000.0,
+    levels: int = 12,
 ) -> DataFrame:
     """Exact nearest target for every point: ``point_key``, ``target_key``, ``distance_m``.
 
     Ties in distance go to the smallest target key. Points with null
     coordinates, or an empty target set, get no row (callers left-join back).
+    The coarsest of ``levels`` grids has cells of ``base_cell * 2^(levels-1)``
+    (24,576 km by default), wider than any span of projected coordinates, so
+    every point finds its nearest target whatever the distance.
     """
     pts = points.select(F.col(point_key).alias("__pk"), F.col(x).alias("__px"), F.col(y).alias("__py")).where(
         F.col("__px").isNotNull() & F.col("__py").isNotNull())
     tgs = targets.select(F.col(target_key).alias("__tk"), F.col(target_x).alias("__tx"),
                          F.col(target_y).alias("__ty")).where(F.col("__tx").isNotNull() & F.col("__ty").isNotNull())
 
-    # Coarsest level needed: its cell exceeds the span of all coordinates.
-    span = pts.select(F.col("__px").alias("a"), F.col("__py").alias("b")).unionByName(
-        tgs.select(F.col("__tx").alias("a"), F.col("__ty").alias("b"))).agg(
-        F.greatest(F.max("a") - F.min("a"), F.max("b") - F.min("b"), F.lit(base_cell)).alias("s"))
-    top = span.select(F.ceil(F.log2(F.col("s") / F.lit(base_cell))).cast("int") + 1).scalar()
-    levels = F.sequence(F.lit(0), top)
+    level_seq = F.sequence(F.lit(0), F.lit(levels - 1))
 
     def cell_of(coord: Column, level: Column) -> Column:
         return F.floor(coord / (F.lit(base_cell) * F.pow(F.lit(2.0), level)))
 
-    t_levels = tgs.select("*", F.explode(levels).alias("level")).withColumns({
+    t_levels = tgs.select("*", F.explode(level_seq).alias("level")).withColumns({
         "tcx": cell_of(F.col("__tx"), F.col("level")), "tcy": cell_of(F.col("__ty"), F.col("level"))})
     near = [F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
     occupied = t_levels.select("level", "tcx", "tcy").distinct().select(
         "level", F.inline(F.array(*near)), "tcx", "tcy").select(
         "level", (F.col("tcx") + F.col("dx")).alias("cx"), (F.col("tcy") + F.col("dy")).alias("cy")).distinct()
 
-    p_levels = pts.select("__pk", "__px", "__py", F.explode(levels).alias("level")).withColumns({
+    p_levels = pts.select("__pk", "__px", "__py", F.explode(level_seq).alias("level")).withColumns({
         "cx": cell_of(F.col("__px"), F.col("level")), "cy": cell_of(F.col("__py"), F.col("level"))})
     first_level = p_levels.join(occupied, ["level", "cx", "cy"], "left_semi").groupBy("__pk").agg(
         F.min("level").alias("level"))

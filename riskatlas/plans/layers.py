@@ -25,6 +25,7 @@ from riskatlas.operators.cleaning import clean_sales, quality_log
 from riskatlas.operators.polygons import clean_polygons, dedupe_copies
 from riskatlas.operators.spatial import nearest_join, point_in_polygon_join
 from riskatlas.operators.validity import with_validity
+from riskatlas.session import checkpoint_dir
 from riskatlas.sources import tables
 
 
@@ -37,12 +38,31 @@ def first_column(columns: list[str], suffix: str, exclude_suffix: str | None = N
     raise ValueError(f"no column ending in {suffix!r} among {columns}")
 
 
+# Grid cell sizes (metres) of the point-in-polygon index, near the typical
+# part size of each layer. They change speed only, never results.
+FLOOD_CELL_M = 2000.0
+EROSION_CELL_M = 2000.0
+AREA_CELL_M = 10000.0
+
+
 class Layers:
-    """Lazily built datasets over the raw tables in ``folder``."""
+    """Datasets over the raw tables in ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``materialize`` (the default whenever the session names a checkpoint
+    folder) the layers that many others reuse (spine, cleaned polygons,
+    per-postcode hazard layers, scores) are written once with a reliable
+    ``checkpoint`` when first needed. Later plans then read them instead of
+    repeating their lineage, which keeps plans small and lets a lost executor
+    be recovered from the written files. Without it every layer stays lazy.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool | None = None):
         self.spark = spark
         self.folder = folder
+        self.materialize = checkpoint_dir(spark) is not None if materialize is None else materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return df.checkpoint(eager=True) if self.materialize else df
 
     # -- raw inputs ---------------------------------------------------------
 
@@ -109,7 +129,7 @@ class Layers:
     def spine(self) -> DataFrame:
         """Directory points of postcodes with a clean sale: every postcode-level
         layer uses exactly these postcodes and points."""
-        return self.directory_points.join(self.sold_postcodes, "postcode", "left_semi")
+        return self._keep(self.directory_points.join(self.sold_postcodes, "postcode", "left_semi"))
 
     # -- flood ----------------------------------------------------------------
 
@@ -119,12 +139,12 @@ class Layers:
         ff = self.flood_features.select("feature_id", "layer", "region", "start_index", "flood_zone", "shape")
         kept = dedupe_copies(ff, ["layer", "flood_zone"], geom_col="shape")
         cleaned = clean_polygons(kept, "shape", "geometry").drop("shape")
-        return with_validity(cleaned, "geometry")
+        return self._keep(with_validity(cleaned, "geometry"))
 
     @cached_property
     def flood_pairs(self) -> DataFrame:
         polys = self.flood_zones.select("feature_id", "flood_zone", "geometry")
-        return point_in_polygon_join(self.spine, polys, ["feature_id", "flood_zone"]).select(
+        return point_in_polygon_join(self.spine, polys, ["feature_id", "flood_zone"], cell_size=FLOOD_CELL_M).select(
             "postcode", "feature_id", "flood_zone")
 
     @cached_property
@@ -138,7 +158,7 @@ class Layers:
         label = (F.when(F.col("__rank") == 2, F.lit("FZ3")).when(F.col("__rank") == 1, F.lit("FZ2"))
                  .otherwise(F.col("__other")))
         joined = self.spine.join(best, "postcode", "left")
-        return joined.select("postcode", "x", "y", F.coalesce(label, F.lit("none")).alias("flood_zone"))
+        return self._keep(joined.select("postcode", "x", "y", F.coalesce(label, F.lit("none")).alias("flood_zone")))
 
     # -- coastal erosion ----------------------------------------------------
 
@@ -150,23 +170,24 @@ class Layers:
         zoned = lowered.withColumns({
             "erosion_metres": parse_double("nfi2055_95"),
         }).withColumn("erosion_risk", erosion_band(F.col("erosion_metres")))
-        return clean_polygons(zoned, "geometry", "geometry")
+        return self._keep(clean_polygons(zoned, "geometry", "geometry"))
 
     @cached_property
     def erosion_risk(self) -> DataFrame:
         polys = self.erosion_zones.select("objectid", "erosion_risk", "geometry")
-        pairs = point_in_polygon_join(self.spine.select("postcode", "x", "y"), polys, ["objectid", "erosion_risk"])
+        pairs = point_in_polygon_join(self.spine.select("postcode", "x", "y"), polys, ["objectid", "erosion_risk"],
+                                      cell_size=EROSION_CELL_M)
         rank = map_label(F.col("erosion_risk"), EROSION_RANKS, -1)
         best = pairs.groupBy("postcode").agg(F.max(rank).alias("__rank"), F.count(F.lit(1)).alias("__n"))
         by_rank = None
         for label, r in EROSION_RANKS.items():
             by_rank = (F.when if by_rank is None else by_rank.when)(F.col("__rank") == r, F.lit(label))
         joined = self.spine.select("postcode").join(best, "postcode", "left")
-        return joined.select(
+        return self._keep(joined.select(
             "postcode",
             F.coalesce(by_rank.otherwise(F.lit(None)), F.lit("none")).alias("erosion_risk"),
             F.coalesce(F.col("__n"), F.lit(0)).cast("int").alias("matched_zones"),
-        )
+        ))
 
     # -- areas --------------------------------------------------------------
 
@@ -182,17 +203,17 @@ class Layers:
             G.vertex_count("geometry").alias("raw_vertices"), F.col("geometry").alias("raw_geometry"),
             "geometry",
         )
-        return clean_polygons(dim, "geometry", "geometry")
+        return self._keep(clean_polygons(dim, "geometry", "geometry"))
 
     @cached_property
     def assignment(self) -> DataFrame:
         """The containing area of each spine postcode (smallest code wins), or null."""
         polys = self.areas.select("area_code", "geometry")
-        pairs = point_in_polygon_join(self.spine.select("postcode", "x", "y"), polys, ["area_code"])
+        pairs = point_in_polygon_join(self.spine.select("postcode", "x", "y"), polys, ["area_code"], cell_size=AREA_CELL_M)
         best = pairs.groupBy("postcode").agg(F.min("area_code").alias("area_code"))
         names = self.areas.select("area_code", "area_name")
-        return (self.spine.select("postcode").join(best, "postcode", "left")
-                .join(names, "area_code", "left").select("postcode", "area_code", "area_name"))
+        return (self._keep(self.spine.select("postcode").join(best, "postcode", "left")
+                .join(names, "area_code", "left").select("postcode", "area_code", "area_name")))
 
     # -- migration ----------------------------------------------------------
 
@@ -209,20 +230,20 @@ class Layers:
         """Each spine postcode with its area's net migration, rate and trend."""
         joined = self.assignment.select("postcode", "area_code").join(
             self.net_migration, "area_code", "left")
-        return joined.select(
+        return self._keep(joined.select(
             "postcode", "area_code", "net_migration", "net_migration_rate",
             F.coalesce(F.col("migration_trend"), F.lit("unknown")).alias("migration_trend"),
-        )
+        ))
 
     # -- price growth -------------------------------------------------------
 
     @cached_property
     def district_growth(self) -> DataFrame:
-        return growth.district_price_growth(self.sales)
+        return self._keep(growth.district_price_growth(self.sales))
 
     @cached_property
     def postcode_growth(self) -> DataFrame:
-        return growth.postcode_price_growth(self.sales, self.district_growth)
+        return self._keep(growth.postcode_price_growth(self.sales, self.district_growth))
 
     # -- heat ---------------------------------------------------------------
 
@@ -232,7 +253,7 @@ class Layers:
 
     @cached_property
     def cell_heat(self) -> DataFrame:
-        return climate.heat_days_by_cell(self.daily_means)
+        return self._keep(climate.heat_days_by_cell(self.daily_means))
 
     @cached_property
     def grid_cells(self) -> DataFrame:
@@ -243,7 +264,7 @@ class Layers:
         """Nearest heat-cube cell (by centre) for every spine postcode."""
         targets = self.grid_cells.join(self.cell_heat.select("cell_id"), "cell_id", "inner")
         best = nearest_join(self.spine, targets, "postcode", "cell_id")
-        return self.spine.select("postcode").join(best, "postcode", "left")
+        return self._keep(self.spine.select("postcode").join(best, "postcode", "left"))
 
     @cached_property
     def heat_risk(self) -> DataFrame:
@@ -258,11 +279,11 @@ class Layers:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return scoring.merged_layers(self.flood_risk, self.erosion_risk, self.migration, self.postcode_growth)
+        return self._keep(scoring.merged_layers(self.flood_risk, self.erosion_risk, self.migration, self.postcode_growth))
 
     @cached_property
     def postcode_scores(self) -> DataFrame:
-        return scoring.postcode_scores(self.merged)
+        return self._keep(scoring.postcode_scores(self.merged))
 
     @cached_property
     def area_scores(self) -> DataFrame:
