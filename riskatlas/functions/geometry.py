@@ -65,7 +65,8 @@ def ring_count(geom: Column | str) -> Column:
 
 def hole_count(geom: Column | str) -> Column:
     g = _as_col(geom)
-    return F.aggregate(g, F.lit(0), lambda acc, p: acc + F.greatest(F.size(p) - 1, F.lit(0))).cast("int")
+    holes = F.aggregate(g, F.lit(0), lambda acc, p: acc + F.greatest(F.size(p) - 1, F.lit(0)))
+    return F.coalesce(holes, F.lit(0)).cast("int")
 
 
 def part_count(geom: Column | str) -> Column:

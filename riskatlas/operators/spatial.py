@@ -147,19 +147,21 @@ def nearest_join(
 
     Ties in distance go to the smallest target key. Points with null
     coordinates, or an empty target set, get no row (callers left-join back).
-    The coarsest of ``levels`` grids has cells of ``base_cell * 2^(levels-1)``
-    (24,576 km by default), wider than any span of projected coordinates, so
-    every point finds its nearest target whatever the distance.
+    Levels ``0 .. levels-1`` use cells of ``base_cell * 2^level`` (up to
+    24,576 km by default). One more level puts every point and target in a
+    single cell, so a point that no finer level resolves still finds its
+    nearest target, whatever the distance; with the defaults it stays empty.
     """
     pts = points.select(F.col(point_key).alias("__pk"), F.col(x).alias("__px"), F.col(y).alias("__py")).where(
         F.col("__px").isNotNull() & F.col("__py").isNotNull())
     tgs = targets.select(F.col(target_key).alias("__tk"), F.col(target_x).alias("__tx"),
                          F.col(target_y).alias("__ty")).where(F.col("__tx").isNotNull() & F.col("__ty").isNotNull())
 
-    level_seq = F.sequence(F.lit(0), F.lit(levels - 1))
+    level_seq = F.sequence(F.lit(0), F.lit(levels))
 
     def cell_of(coord: Column, level: Column) -> Column:
-        return F.floor(coord / (F.lit(base_cell) * F.pow(F.lit(2.0), level)))
+        return F.when(level == F.lit(levels), F.lit(0).cast("long")).otherwise(
+            F.floor(coord / (F.lit(base_cell) * F.pow(F.lit(2.0), level))))
 
     t_levels = tgs.select("*", F.explode(level_seq).alias("level")).withColumns({
         "tcx": cell_of(F.col("__tx"), F.col("level")), "tcy": cell_of(F.col("__ty"), F.col("level"))})
