@@ -11,6 +11,9 @@ from riskatlas.operators.polygons import clean_polygons, geometry_extent, meets_
 from riskatlas.operators.profiling import shares
 from riskatlas.operators.validity import with_validity
 from riskatlas.plans.layers import Layers
+from riskatlas.session import checkpoint_dir
+from riskatlas.sources import features as remote
+from riskatlas.sources.tables import FLOOD_FEATURE_SCHEMA
 
 # Test request box of the feature service, National Grid metres.
 DEFAULT_BOX = (350000.0, 150000.0, 450000.0, 250000.0)
@@ -24,6 +27,26 @@ def locate_postcodes(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).spine
 
 
+def fetch_flood_feature_pages(spark: SparkSession, template: str, layers: dict[str, str],
+                              boxes: dict[str, tuple[float, float, float, float]] | None = None,
+                              **options) -> DataFrame:
+    """Every flood feature a remote service returns, per layer and request box.
+
+    ``layers`` maps a layer label (``zone_2``, ``zone_3``) to the service's
+    type name; ``options`` go to :func:`riskatlas.sources.features.fetch_features`
+    (page size, attempts, waits, opener, tasks). The rows have the shape of
+    the ``flood_features`` table. The download is checkpointed when the
+    session names a checkpoint folder, so it runs once, and a job that gets
+    no feature at all fails.
+    """
+    requests = remote.request_frame(spark, layers, boxes or remote.ENGLAND_BOXES)
+    raw = remote.fetch_features(requests, template, **options)
+    fetched = remote.parse_properties(raw, FLOOD_FEATURE_SCHEMA["properties"].dataType)
+    if checkpoint_dir(spark):
+        fetched = fetched.checkpoint()
+    return remote.require_rows(fetched, "flood features")
+
+
 def ingest_flood_zones(spark: SparkSession, folder: str) -> DataFrame:
     """One cleaned polygon per distinct (layer, zone, coordinates), with counts and validity."""
     return Layers(spark, folder).flood_zones.select(
