@@ -57,15 +57,23 @@ def dedupe_copies(df: DataFrame, group_cols: list[str], geom_col: str = "geometr
     smallest id and, among that id's rows, the region with the lowest box
     number. The reduction is a ``min`` over a struct, so it is a partial
     (map-side) aggregate and never gathers a group in one place.
+
+    Two hashes of the coordinates lead the grouping key, so the sort behind
+    the aggregate is decided by them and compares whole coordinate arrays only
+    for true copies. The geometry stays in the key, so the result is exact.
     """
     others = [c for c in df.columns if c not in group_cols and c not in (geom_col, id_col, region_col)]
+    # Adding 0.0 turns -0.0 into 0.0, so coordinates that group together also hash together.
+    canonical = F.transform(F.col(geom_col), lambda p: F.transform(p, lambda r: F.transform(
+        r, lambda v: F.struct((v["x"] + F.lit(0.0)).alias("x"), (v["y"] + F.lit(0.0)).alias("y")))))
+    hashes = {"__geom_h1": F.xxhash64(canonical), "__geom_h2": F.hash(canonical)}
     best = F.min(F.struct(
         F.col(id_col).alias("k_id"),
         F.coalesce(box_number(F.col(region_col)), F.lit(2**31 - 1)).alias("k_box"),
         F.col(region_col).alias("k_region"),
         *[F.col(c).alias("v_" + c) for c in others],
     )).alias("__best")
-    out = df.groupBy(*group_cols, geom_col).agg(best)
+    out = df.withColumns(hashes).groupBy(*group_cols, *hashes, geom_col).agg(best)
     return out.select(
         *group_cols, geom_col,
         F.col("__best.k_id").alias(id_col), F.col("__best.k_region").alias(region_col),

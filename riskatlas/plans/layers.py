@@ -262,7 +262,8 @@ class Layers:
     @cached_property
     def nearest_cell(self) -> DataFrame:
         """Nearest heat-cube cell (by centre) for every spine postcode."""
-        targets = self.grid_cells.join(self.cell_heat.select("cell_id"), "cell_id", "inner")
+        # The search reads its targets twice; keep them so the projection runs once.
+        targets = self._keep(self.grid_cells.join(self.cell_heat.select("cell_id"), "cell_id", "inner"))
         best = nearest_join(self.spine, targets, "postcode", "cell_id")
         return self._keep(self.spine.select("postcode").join(best, "postcode", "left"))
 
