@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space as Python's ``str.strip`` sees it: Unicode white space
-# (tabs, non-breaking spaces, line separators) plus the ASCII file and group
-# separators \x1c-\x1f, which Java's white-space class leaves out.
-_WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
+# Outer white space as Python's ``str.strip`` sees it: tab, line feed,
+# vertical tab, form feed, carriage return, the file, group, record and unit
+# separators, space, next line, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+OUTER_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Leading postcode district: one or two letters, then one or two digits.
 # "SW1A 1AA" gives "SW1" because the pattern stops at the digits.
@@ -22,7 +27,7 @@ POSTCODE_DISTRICT_PATTERN = r"^([A-Z]{1,2}[0-9]{1,2})"
 
 def strip_outer(col: Column | str) -> Column:
     """Remove outer white space, tabs included (``trim`` keeps tabs)."""
-    return F.regexp_replace(_as_col(col), _OUTER_WS, "")
+    return F.btrim(_as_col(col), F.lit(OUTER_WHITE_SPACE))
 
 
 def normalise_code(col: Column | str) -> Column:
@@ -35,16 +40,16 @@ def title_case(col: Column | str) -> Column:
     non-letter and lower-case the others.
 
     ``initcap`` only capitalises after spaces ("Stoke-on-trent"); this gives
-    "Stoke-On-Trent" and "King'S Lynn". The text is split after every
-    non-letter, each piece gets its first character upper-cased, and the
-    pieces are joined again.
+    "Stoke-On-Trent" and "King'S Lynn". Text of ASCII letters and spaces
+    (most names) goes straight to ``initcap``. Other text gets a space after
+    every non-letter, so ``initcap`` capitalises there too, and the added
+    spaces are removed again. No array is built per row, so the expression
+    stays inside whole-stage code generation.
     """
-    pieces = F.split(strip_outer(col), r"(?<=\P{L})")
-    titled = F.transform(
-        pieces,
-        lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30))),
-    )
-    return F.array_join(titled, "")
+    stripped = strip_outer(col)
+    spaced = F.regexp_replace(stripped, r"(\P{L})", "$1 ")
+    general = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(stripped.rlike("^[A-Za-z ]*$"), F.initcap(stripped)).otherwise(general)
 
 
 def postcode_district(col: Column | str) -> Column:

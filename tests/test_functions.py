@@ -62,3 +62,17 @@ def test_score_band_left_closed(spark):
     got = one_col(spark, [75.0, 74.99, 60.0, 45.0, 30.0, 29.99, None], bands.score_band, "double")
     assert [g[0] if g else None for g in got] == ["A", "B", "B", "C", "D", "E", None]
     assert got[0] == "A — Very Attractive"
+
+
+def test_title_case_matches_python_title_on_real_names(spark, medium):
+    raw = spark.read.parquet(f"{medium}/price_paid.parquet")
+    names = raw.select(F.explode(F.array("town_city", "county", "district", "street", "locality")).alias("v")).distinct()
+    odd = spark.createDataFrame([(v,) for v in ["a - b", "--x", "x\ty", "a  b", "o'neill", "ynys môn", "ÉCOLE", ""]],
+                                "v string")
+    rows = names.unionByName(odd).select("v", text.title_case("v").alias("t")).collect()
+    assert len(rows) > 100
+    assert [r for r in rows if (None if r.v is None else r.v.strip().title()) != r.t] == []
+
+
+def test_strip_outer_set_is_python_white_space():
+    assert sorted(text.OUTER_WHITE_SPACE) == sorted(chr(c) for c in range(0x110000) if chr(c).isspace())
