@@ -10,6 +10,29 @@ from riskatlas.operators import climate
 from riskatlas.operators.profiling import shares
 from riskatlas.plans.layers import Layers
 
+# What cube_profile returns, as DuckDB SQL over the raw table.
+CUBE_PROFILE_SQL = """
+SELECT COUNT(*) AS rows, COUNT(DISTINCT cell_id) AS cells, COUNT(DISTINCT ensemble_member) AS members,
+       COUNT(DISTINCT CASE WHEN year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+                           THEN year * 10000 + month * 100 + day END) AS days,
+       CAST(MIN(year * 10000 + month * 100 + day) AS INTEGER) AS first_day,
+       CAST(MAX(year * 10000 + month * 100 + day) AS INTEGER) AS last_day
+FROM heat_cube
+"""
+
+# What ensemble_daily_means returns: the window's rows, one Kelvin decision
+# for the whole window, then the mean over members per cell and day.
+ENSEMBLE_DAILY_MEANS_SQL = """
+WITH win AS (
+    SELECT * FROM heat_cube WHERE year * 10000 + month * 100 + day BETWEEN 20400101 AND 20601130
+), kelvin AS (
+    SELECT COALESCE(BOOL_OR(units LIKE '%K%'), FALSE) OR COALESCE(AVG(CAST(tas AS DOUBLE)) > 200, FALSE) AS k FROM win
+)
+SELECT cell_id, year, month, day, CAST(COUNT(tas) AS INTEGER) AS members,
+       AVG(CASE WHEN (SELECT k FROM kelvin) THEN CAST(tas AS DOUBLE) - 273.15 ELSE CAST(tas AS DOUBLE) END) AS mean_c
+FROM win GROUP BY cell_id, year, month, day
+"""
+
 
 def cube_profile(spark: SparkSession, folder: str) -> DataFrame:
     return climate.cube_profile(Layers(spark, folder).heat_cube)
