@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.functions.numbers import round_half_even
-from riskatlas.functions.text import postcode_district
+from riskatlas.functions.text import OUTER_WHITE_SPACE, postcode_district
 from riskatlas.operators import growth
 from riskatlas.operators.profiling import describe, ranked_top, shares, yearly_median
 from riskatlas.plans.layers import Layers
@@ -21,6 +21,53 @@ TOP_GROWTH = 5
 APPROX_ACCURACY = 10000  # percentile_approx accuracy: rank error at most 1/10000
 APPROX_DISTINCT_RSD = 0.01
 
+# The kept sales lines as DuckDB SQL over the raw table: the keep rules of
+# the cleaning (complete, standard 'A' lines, a decimal price above zero, a
+# real calendar date in the strict layout), with the typed price, the
+# normalised property type and the year. A common table expression for the
+# reference queries below.
+KEPT_SALES_SQL = """
+WITH stripped AS (
+    SELECT *, trim(price, '""" + OUTER_WHITE_SPACE + """') AS price_text,
+           upper(trim(property_type, '""" + OUTER_WHITE_SPACE + """')) AS type_label
+    FROM price_paid
+), kept AS (
+    SELECT *, CAST(trunc(TRY_CAST(price_text AS DECIMAL(38, 10))) AS BIGINT) AS price_value,
+           try_strptime(date_of_transfer, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d']) AS transfer_ts
+    FROM stripped
+    WHERE price IS NOT NULL AND price <> '' AND postcode IS NOT NULL AND postcode <> ''
+      AND date_of_transfer IS NOT NULL AND date_of_transfer <> ''
+      AND ppd_category = 'A' AND record_status = 'A'
+      AND regexp_full_match(price_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+      AND TRY_CAST(price_text AS DECIMAL(38, 10)) > 0
+      AND regexp_full_match(date_of_transfer, '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?')
+), sales AS (
+    SELECT price_value AS price, type_label AS property_type, CAST(year(transfer_ts) AS INTEGER) AS year
+    FROM kept WHERE transfer_ts IS NOT NULL
+)
+"""
+
+# What yearly_prices returns: rows and interpolated median price per year.
+YEARLY_PRICES_SQL = KEPT_SALES_SQL + """
+SELECT year, COUNT(*) AS transactions, CAST(median(price) AS DOUBLE) AS median_price FROM sales GROUP BY year
+"""
+
+# What property_type_shares returns: rows per normalised label and their
+# share of all kept rows.
+PROPERTY_TYPE_SHARES_SQL = KEPT_SALES_SQL + """
+SELECT property_type, COUNT(*) AS sales, COUNT(*) * 100.0 / (SELECT COUNT(*) FROM sales) AS pct
+FROM sales WHERE property_type IS NOT NULL GROUP BY property_type
+"""
+
+# What describe_price returns: count, mean, sample deviation, min,
+# interpolated quartiles and max of the kept prices.
+DESCRIBE_PRICE_SQL = KEPT_SALES_SQL + """
+SELECT COUNT(price) AS count, AVG(price) AS mean, stddev_samp(price) AS std, CAST(MIN(price) AS DOUBLE) AS min,
+       quantile_cont(price, 0.25) AS p25, quantile_cont(price, 0.5) AS p50, quantile_cont(price, 0.75) AS p75,
+       CAST(MAX(price) AS DOUBLE) AS max
+FROM sales
+"""
+
 
 def ingest_price_paid(spark: SparkSession, folder: str) -> DataFrame:
     """Clean typed sales from raw price-paid lines."""

@@ -4,15 +4,18 @@ import os
 import duckdb
 import pytest
 
-from riskatlas.plans import heat, migration
+from riskatlas.plans import heat, migration, sales
 
 CASES = [
+    ("yearly_prices", sales.yearly_prices, sales.YEARLY_PRICES_SQL),
+    ("property_type_shares", sales.property_type_shares, sales.PROPERTY_TYPE_SHARES_SQL),
+    ("describe_price", sales.describe_price, sales.DESCRIBE_PRICE_SQL),
     ("flow_totals", migration.flow_totals, migration.FLOW_TOTALS_SQL),
     ("net_migration_by_area", migration.net_migration_by_area, migration.NET_MIGRATION_BY_AREA_SQL),
     ("cube_profile", heat.cube_profile, heat.CUBE_PROFILE_SQL),
     ("ensemble_daily_means", heat.ensemble_daily_means, heat.ENSEMBLE_DAILY_MEANS_SQL),
 ]
-TABLES = ("migration_flows", "area_boundaries", "heat_cube")
+TABLES = ("migration_flows", "area_boundaries", "heat_cube", "price_paid")
 
 
 def duck_rows(folder, sql):
