@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,20 @@ class Layers:
         self.materialize = checkpoint_dir(spark) is not None if materialize is None else materialize
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialize else df
+        """Checkpoint ``df``, computing it once.
+
+        A reliable checkpoint writes its files in a second job after the one
+        that counts the rows; persisting first lets that job read the
+        persisted partitions instead of recomputing the lineage. The cache is
+        released once the files are written.
+        """
+        if not self.materialize:
+            return df
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return held.checkpoint(eager=True)
+        finally:
+            held.unpersist()
 
     # -- raw inputs ---------------------------------------------------------
 
