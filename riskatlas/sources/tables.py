@@ -118,3 +118,54 @@ def read_price_paid_csv(spark: SparkSession, path: str) -> DataFrame:
           for c in SALES_COLUMNS],
         F.col("_metadata.file_name").alias("source_file"),
     )
+
+
+def read_postcode_directory_csv(spark: SparkSession, path: str) -> DataFrame:
+    """``pcds``, ``lat`` and ``long`` from the wide directory CSV (with header).
+
+    Every column is read as text, so codes keep their padding; coordinates
+    that do not parse become null.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return raw.select("pcds", F.col("lat").try_cast("double").alias("lat"),
+                      F.col("long").try_cast("double").alias("long"))
+
+
+def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Origin-destination flows from CSV: area codes stay text, ``moves`` is a double."""
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    extra = [F.col(c) for c in ("age", "sex") if c in raw.columns]
+    return raw.select("outla", "inla", *extra, F.col("moves").try_cast("double").alias("moves"))
+
+
+def read_geoparquet(spark: SparkSession, path: str, geometry: str = "geometry") -> DataFrame:
+    """A GeoParquet dataset with its WKB geometry decoded to arrays on the executors."""
+    return with_wkb_geometry(spark.read.parquet(path), geometry, geometry)
+
+
+GEOJSON_FEATURE_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("properties", T.StringType()),
+    T.StructField("geometry", T.StringType()),
+])
+
+
+def read_geojson(spark: SparkSession, path: str, feature_per_line: bool = False,
+                 properties_schema: T.StructType | str | None = None) -> DataFrame:
+    """One row per GeoJSON feature: ``id``, ``properties`` and parsed ``geometry``.
+
+    By default each file is one FeatureCollection document, read whole; with
+    ``feature_per_line`` each line is one Feature, so large files split
+    across tasks. Fields are read as JSON text (the reader keeps the raw text
+    of an object read into a string field), so mixed geometry types never
+    confuse schema inference. Polygon and MultiPolygon geometries are parsed,
+    others give null; ``properties`` stays JSON text unless a schema is given.
+    """
+    if feature_per_line:
+        features = spark.read.schema(GEOJSON_FEATURE_SCHEMA).json(path)
+    else:
+        doc = T.StructType([T.StructField("features", T.ArrayType(GEOJSON_FEATURE_SCHEMA))])
+        features = spark.read.schema(doc).option("multiLine", True).json(path).select(F.inline("features"))
+    props = F.col("properties")
+    if properties_schema is not None:
+        props = F.from_json(props, properties_schema)
+    return features.select("id", props.alias("properties"), from_geojson("geometry").alias("geometry"))

@@ -1,7 +1,11 @@
+import json
 import os
 import tempfile
 
-from riskatlas.sources.tables import read_price_paid_csv
+from riskatlas.functions.geometry import from_geojson
+from riskatlas.sources.sinks import write_geoparquet
+from riskatlas.sources.tables import (read_flows_csv, read_geojson, read_geoparquet, read_postcode_directory_csv,
+                                      read_price_paid_csv)
 
 # Made-up price-paid lines: a whole one, a short one, an over-long one, and one
 # with a quoted comma, an escaped quote and missing-value tokens.
@@ -26,3 +30,46 @@ def test_price_paid_csv_lines(spark):
     assert rows["{A2}"].street == "HIGH ST" and rows["{A2}"].record_status is None
     assert rows["{A4}"].postcode == "X, Y" and rows["{A4}"].street == 'S "Q" ST' and rows["{A4}"].saon is None
     assert {r.source_file for r in rows.values()} == {"pp-2020-01.csv"}
+
+
+def test_directory_and_flows_csv(spark):
+    folder = tempfile.mkdtemp(prefix="riskatlas-csv-")
+    # Made-up directory and flow rows, with a padded code and an unparseable coordinate.
+    with open(os.path.join(folder, "directory.csv"), "w") as fh:
+        fh.write("pcd,pcds,lat,long,ctry\nAB12CD,AB1 2CD,57.1,-2.1,S\nZZ1,ZZ1 1ZZ,n/a,0,E\n")
+    with open(os.path.join(folder, "flows.csv"), "w") as fh:
+        fh.write("outla,inla,age,sex,moves\n E01,E02,30,F,2.5\nE02,E01,31,M,\n")
+    d = {r.pcds: r for r in read_postcode_directory_csv(spark, os.path.join(folder, "directory.csv")).collect()}
+    assert d["AB1 2CD"].lat == 57.1 and d["ZZ1 1ZZ"].lat is None and d["ZZ1 1ZZ"].long == 0.0
+    flows = read_flows_csv(spark, os.path.join(folder, "flows.csv")).collect()
+    assert [(r.outla, r.inla, r.moves) for r in flows] == [(" E01", "E02", 2.5), ("E02", "E01", None)]
+
+
+SQUARE = [[0.0, 0.0], [4.0, 0.0], [4.0, 4.0], [0.0, 4.0], [0.0, 0.0]]
+
+
+def test_geojson_collection_and_lines(spark):
+    folder = tempfile.mkdtemp(prefix="riskatlas-geojson-")
+    feats = [{"type": "Feature", "id": 1, "properties": {"name": "a"}, "geometry": {"type": "Polygon", "coordinates": [SQUARE]}},
+             {"type": "Feature", "id": "b", "properties": {"name": None},
+              "geometry": {"type": "MultiPolygon", "coordinates": [[SQUARE], [SQUARE]]}},
+             {"type": "Feature", "id": "c", "properties": {"name": "p"}, "geometry": {"type": "Point", "coordinates": [1, 2]}}]
+    with open(os.path.join(folder, "collection.geojson"), "w") as fh:
+        json.dump({"type": "FeatureCollection", "features": feats}, fh, indent=2)
+    with open(os.path.join(folder, "lines.geojson"), "w") as fh:
+        fh.write("\n".join(json.dumps(f) for f in feats) + "\n")
+    for path, per_line in (("collection.geojson", False), ("lines.geojson", True)):
+        rows = {r.id: r for r in read_geojson(spark, os.path.join(folder, path), per_line, "name string").collect()}
+        assert set(rows) == {"1", "b", "c"}
+        assert len(rows["1"].geometry) == 1 and len(rows["b"].geometry) == 2 and rows["c"].geometry is None
+        assert rows["1"].geometry[0][0][2].x == 4.0 and rows["1"].properties.name == "a"
+
+
+def test_geoparquet_round_trip(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="riskatlas-gpq-"), "layer")
+    src = spark.createDataFrame([("a", json.dumps({"type": "Polygon", "coordinates": [SQUARE]}))], "k string, gj string")
+    df = src.select("k", from_geojson("gj").alias("geometry"))
+    write_geoparquet(df, path)
+    back = read_geoparquet(spark, path).collect()
+    assert [r.k for r in back] == ["a"]
+    assert [(v.x, v.y) for v in back[0].geometry[0][0]] == [tuple(p) for p in SQUARE]
