@@ -15,7 +15,7 @@ from riskatlas.functions.text import strip_outer
 
 # A plain decimal number: optional sign, digits with an optional fraction,
 # or a fraction alone. No exponent, no thousands separators, no "NaN".
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Wide enough for any price or measurement without losing digits.
 _EXACT_DECIMAL = "DECIMAL(38,10)"

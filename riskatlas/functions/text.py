@@ -49,7 +49,7 @@ def title_case(col: Column | str) -> Column:
     stripped = strip_outer(col)
     spaced = F.regexp_replace(stripped, r"(\P{L})", "$1 ")
     general = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
-    return F.when(stripped.rlike("^[A-Za-z ]*$"), F.initcap(stripped)).otherwise(general)
+    return F.when(stripped.rlike(r"^[A-Za-z ]*\z"), F.initcap(stripped)).otherwise(general)
 
 
 def postcode_district(col: Column | str) -> Column:

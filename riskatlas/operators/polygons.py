@@ -45,7 +45,7 @@ def clean_polygons(df: DataFrame, geom_col: str = "geometry", out_col: str = "ge
 
 def box_number(region: Column) -> Column:
     """Numeric part of a request-box label such as ``box_7``."""
-    return F.regexp_extract(region, r"([0-9]+)$", 1).try_cast("int")
+    return F.regexp_extract(region, r"([0-9]+)\z", 1).try_cast("int")
 
 
 def dedupe_copies(df: DataFrame, group_cols: list[str], geom_col: str = "geometry",

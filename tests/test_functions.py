@@ -46,6 +46,17 @@ def test_transfer_dates(spark):
     assert got == ["2020-02-29 00:00:00", None, "2020-01-05 00:00:00", None, "2020-01-05 23:59:59", None, None]
 
 
+def test_transfer_dates_reject_line_breaks_and_padding(spark):
+    got = one_col(spark, ["2020-01-15\n", "2020-01-15 10:30\n", "2020-01-15\r\n", " 2020-01-15", "2020-01-15 "],
+                  parse_transfer_date)
+    assert got == [None, None, None, None, None]
+
+
+def test_parse_decimal_rejects_inner_line_break(spark):
+    assert one_col(spark, ["12\n3", " 12 ", "5\n"], lambda c: numbers.parse_decimal(c).cast("string")) == [
+        None, "12.0000000000", "5.0000000000"]
+
+
 @pytest.mark.parametrize("fn,values,expected", [
     (bands.erosion_band, [-1.0, 0.0, 0.5, 2.0, 10.0, 10.01, None],
      ["none", "none", "low", "medium", "high", "critical", "unknown"]),
