@@ -25,6 +25,8 @@ from riskatlas.llm.words import constants, mix, shingle_sets, text_slices
 
 BANDS, BAND_SAMPLES, SKETCH_BITS = 32, 4, 256
 SAMPLES = BANDS * BAND_SAMPLES
+#: Parts into which a leader's followers are dealt where they are compared with one another.
+SHARES = 16
 SKETCH = [f"sketch_{k}" for k in range(SKETCH_BITS // 64)]
 SIGNATURE = "doc_id long, n_shingles long, set_sum long, set_xor long, bands array<long>, " + ", ".join(f"{c} long" for c in SKETCH)
 
@@ -112,6 +114,19 @@ def confirm(words: int, percent: int):
     return check
 
 
+def full_sets(words: int):
+    """The shingle set of each document as an array."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text"), lower=True):
+                sets, bounds = shingle_sets(texts, words)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(texts.first, len(texts)), pa.ListArray.from_arrays(
+                    bounds.astype(np.int32), sets.view(np.int64))], names=["doc_id", "shingles"])
+
+    return build
+
+
 def differing_bits(one: str, other: str) -> Column:
     """Population count of the two sketches' XOR."""
     return sum((F.bit_count(F.col(f"{one}.{c}").bitwiseXOR(F.col(f"{other}.{c}"))) for c in SKETCH[1:]),
@@ -125,6 +140,35 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, words: int, percent: int
     return pairs.join(one, "a").join(other, "b").mapInArrow(confirm(words, percent), "a long, b long")
 
 
+def links_across(followers: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame,
+                 words: int, percent: int, alike: Column) -> DataFrame:
+    """Links between followers of one leader that are in different ``groups``.
+
+    All followers outside the leader's largest group meet those of other groups. The
+    followers are dealt out in ``SHARES`` parts, so a large group isn't one task's work.
+    """
+    placed = (followers.join(groups, F.col("doc_id") == F.col("id"), "left")
+              .select("leader", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
+    sizes = placed.groupBy("leader", "component").agg(F.count("*").alias("n"))
+    split = (sizes.groupBy("leader").agg(F.count("*").alias("groups"), F.max(F.struct("n", "component")).alias("largest"))
+             .where("groups > 1").select("leader", F.col("largest.component").alias("main")))
+    placed = stored(placed.join(split, "leader"))
+    wanted = placed.select("doc_id").distinct()
+    sets = stored(texts.join(wanted, "doc_id", "left_semi").mapInArrow(full_sets(words), "doc_id long, shingles array<long>")
+                  .dropDuplicates(["doc_id"]).join(sketches, "doc_id"))
+    every = placed.join(sets, "doc_id")
+    one = every.select("leader", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).alias("share"), F.col("doc_id").alias("a"), "main",
+                       F.col("component").alias("group_a"), F.col("sketch").alias("one"), F.col("shingles").alias("set_a"))
+    other = (every.where("component != main").withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))))
+             .select("leader", "share", F.col("doc_id").alias("b"), F.col("component").alias("group_b"),
+                     F.col("sketch").alias("other"), F.col("shingles").alias("set_b")))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    linked = 100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)
+    return (one.join(other, (one.leader == other.leader) & (one.share == other.share) & (F.col("group_a") != F.col("group_b"))
+                     & ((F.col("group_a") == F.col("main")) | (F.col("a") < F.col("b"))) & alike & linked)
+            .select("a", "b").distinct())
+
+
 def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``; other columns are ignored):
     ``doc_id, n_shingles, component_id, kept``.
@@ -137,10 +181,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     doc_id count as one document.
 
     Documents of equal sets form one class, and only its first document goes on.
-    In each band, documents are compared with the first and the last of those that share
-    it, not with one another; that joins nearly every group of copies. Only
-    where a band still holds documents of different groups are these
-    compared across the groups, by their sketches, so no link is lost.
+    In each band, documents are compared with one leader, not with one another: the one that
+    shares most bands with others, which among edited copies is the one closest to the
+    original. That joins nearly every group of copies. What a leader's followers
+    still have in other groups is then compared across the groups, in place and by full
+    sets, so no link is lost and only links come out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stored(texts.mapInArrow(signatures(words), SIGNATURE))
@@ -149,29 +194,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     first = (signed.join(classes, (signed.doc_id == classes.class_id) & (signed.set_sum == classes.set_sum), "left_semi")
              .dropDuplicates(["doc_id"]))
     members = first.select("doc_id", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(shared, "band"))
-
-    sketches = signed.select("doc_id", F.struct(*SKETCH).alias("sketch"))
-    limit = most_differing_bits(percent / 100)
-    pairs = (members.select(F.explode(F.array("low", "high")).alias("a"), F.col("doc_id").alias("b")).where("a != b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    close = (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("one")), "a")
-             .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("other")), "b")
-             .where(differing_bits("one", "other") <= limit).select("a", "b").distinct())
+    members = stored(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    ranked = members.join(members.groupBy("doc_id").agg(F.sum("n").alias("shared")), "doc_id")
+    leaders = ranked.groupBy("band").agg(F.max(F.struct("shared", F.negative("doc_id").alias("id"))).alias("top")).select("band", F.negative("top.id").alias("leader"))
+    followers = stored(members.join(leaders, "band").select("leader", "doc_id").distinct())
+
+    sketches = signed.select("doc_id", F.struct(*SKETCH).alias("sketch")).dropDuplicates(["doc_id"])
+    alike = differing_bits("one", "other") <= most_differing_bits(percent / 100)
+    close = (followers.where("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b"))
+             .join(sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("one")), "a")
+             .join(sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("other")), "b").where(alike).select("a", "b"))
     links = stored(confirmed_links(close, texts, words, percent))
     groups = components(links)
-
-    # Bands that still hold several groups.
-    placed = (members.where("n > 2").select("band", "doc_id").join(groups, F.col("doc_id") == F.col("id"), "left")
-              .select("band", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("band")
-    apart = stored(placed.join(split, "band", "left_semi").join(sketches, "doc_id"))
-    one = apart.select("band", F.col("doc_id").alias("a"), F.col("component").alias("group_a"), F.col("sketch").alias("one"))
-    other = apart.select("band", F.col("doc_id").alias("b"), F.col("component").alias("group_b"), F.col("sketch").alias("other"))
-    missing = (one.join(other, "band").where((F.col("group_a") < F.col("group_b")) & (differing_bits("one", "other") <= limit))
-               .select("a", "b").distinct())
-    more = stored(confirmed_links(missing, texts, words, percent))
+    more = stored(links_across(followers, groups, sketches, texts, words, percent, alike))
     if not more.isEmpty():
         groups = components(links.unionByName(more))
 
