@@ -58,6 +58,15 @@ def heat_days_by_cell(daily: DataFrame, threshold: float = HOT_THRESHOLD_C, year
     return out.withColumn("heat_risk", heat_band(F.col("heat_days_per_year")))
 
 
+def heat_days_by_decade(cube: DataFrame, threshold: float = HOT_THRESHOLD_C) -> DataFrame:
+    """Hot days per cell and decade over the whole cube, and per year that the decade has rows for."""
+    daily = ensemble_daily_means(cube, start=0, end=99991231)
+    hot = F.coalesce(F.col("mean_c") > F.lit(threshold), F.lit(False))
+    decades = daily.groupBy("cell_id", (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")).agg(
+        F.count_distinct("year").cast("int").alias("years"), F.count_if(hot).alias("hot_days"))
+    return decades.withColumn("heat_days_per_year", F.col("hot_days") / F.col("years"))
+
+
 def cube_profile(cube: DataFrame) -> DataFrame:
     """Rows, distinct cells, members and days, and the first and last day key."""
     key = day_key("year", "month", "day")

@@ -17,8 +17,8 @@ def district_price_growth(sales: DataFrame, baseline: tuple[int, int] = BASELINE
     """Median price per district in the baseline and recent periods, and the
     percentage growth between them (2 places, half to even).
 
-    Only districts with sales in both periods are kept. The year filter sits
-    ahead of the conditional medians so that it reaches the scan; the exact
+    Only districts with sales in both periods are kept; growth from a median of 0
+    is null. The year filter sits ahead of the conditional medians; the exact
     median aggregate keeps only each district's distinct prices with their
     counts, and merges them partially before the shuffle.
     """
@@ -30,7 +30,7 @@ def district_price_growth(sales: DataFrame, baseline: tuple[int, int] = BASELINE
         F.median(F.when(in_base, F.col("price"))).alias("baseline_median"),
         F.median(F.when(in_recent, F.col("price"))).alias("recent_median"),
     ).where(F.col("baseline_median").isNotNull() & F.col("recent_median").isNotNull())
-    growth = (F.col("recent_median") - F.col("baseline_median")) / F.col("baseline_median") * 100.0
+    growth = F.try_divide(F.col("recent_median") - F.col("baseline_median"), F.col("baseline_median")) * 100.0
     return med.withColumn("price_growth_pct", round_half_even(growth, 2))
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.functions import geometry as G
+from riskatlas.functions.bands import erosion_band
+from riskatlas.functions.numbers import parse_double
 from riskatlas.functions.projection import bng_to_wgs84
 from riskatlas.operators.polygons import clean_polygons, geometry_extent, meets_box
 from riskatlas.operators.profiling import shares
@@ -28,23 +30,22 @@ def locate_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_flood_feature_pages(spark: SparkSession, template: str, layers: dict[str, str],
-                              boxes: dict[str, tuple[float, float, float, float]] | None = None,
+                              boxes: dict[str, tuple[float, float, float, float]],
                               **options) -> DataFrame:
     """Every flood feature a remote service returns, per layer and request box.
 
     ``layers`` maps a layer label (``zone_2``, ``zone_3``) to the service's
     type name; ``options`` go to :func:`riskatlas.sources.features.fetch_features`
     (page size, attempts, waits, opener, tasks). The rows have the shape of
-    the ``flood_features`` table. The download is checkpointed when the
-    session names a checkpoint folder, so it runs once, and a job that gets
-    no feature at all fails.
+    the ``flood_features`` table. The download is kept, in the checkpoint folder
+    if the session names one, so it runs once, and a job that gets no feature
+    for one of the layers fails.
     """
-    requests = remote.request_frame(spark, layers, boxes or remote.ENGLAND_BOXES)
+    requests = remote.request_frame(spark, layers, boxes)
     raw = remote.fetch_features(requests, template, **options)
     fetched = remote.parse_properties(raw, FLOOD_FEATURE_SCHEMA["properties"].dataType)
-    if checkpoint_dir(spark):
-        fetched = fetched.checkpoint()
-    return remote.require_rows(fetched, "flood features")
+    fetched = fetched.checkpoint() if checkpoint_dir(spark) else fetched.persist()
+    return remote.require_layers(fetched, layers)
 
 
 def ingest_flood_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +116,14 @@ def erosion_risk_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).erosion_risk
 
 
+def erosion_risk_2105(spark: SparkSession, folder: str) -> DataFrame:
+    """Worst erosion band of every spine postcode for 2055 and for 2105."""
+    layers = Layers(spark, folder)
+    later = layers.erosion_zones.withColumn("erosion_risk", erosion_band(parse_double("nfi2105_95")))
+    return (layers.erosion_risk.select("postcode", F.col("erosion_risk").alias("risk_2055"))
+            .join(layers.worst_erosion(later).select("postcode", F.col("erosion_risk").alias("risk_2105")), "postcode"))
+
+
 def erosion_risk_shares(spark: SparkSession, folder: str) -> DataFrame:
     return shares(Layers(spark, folder).erosion_risk, "erosion_risk", "postcodes")
 

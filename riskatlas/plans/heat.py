@@ -46,6 +46,11 @@ def heat_days_by_cell(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).cell_heat
 
 
+def heat_days_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """The heat trend: hot days per climate cell and decade."""
+    return climate.heat_days_by_decade(Layers(spark, folder).heat_cube)
+
+
 def locate_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).grid_cells
 

@@ -4,8 +4,8 @@
 postcode spine, hazard layers, migration, growth, scores) as a DataFrame
 property. Each property is built once per ``Layers`` object and composed
 from the ones it depends on, so a query plan holds exactly the operators it
-needs, and Spark can reuse identical exchanges inside one plan. Nothing here
-triggers a job.
+needs, and Spark can reuse identical exchanges inside one plan. With a
+checkpoint folder, layers that others reuse are computed when first needed.
 """
 
 from __future__ import annotations
@@ -188,7 +188,11 @@ class Layers:
 
     @cached_property
     def erosion_risk(self) -> DataFrame:
-        polys = self.erosion_zones.select("objectid", "erosion_risk", "geometry")
+        return self._keep(self.worst_erosion(self.erosion_zones))
+
+    def worst_erosion(self, zones: DataFrame) -> DataFrame:
+        """Highest ``erosion_risk`` of ``zones`` around each spine postcode, or ``none``."""
+        polys = zones.select("objectid", "erosion_risk", "geometry")
         pairs = point_in_polygon_join(self.spine.select("postcode", "x", "y"), polys, ["objectid", "erosion_risk"],
                                       cell_size=EROSION_CELL_M)
         rank = map_label(F.col("erosion_risk"), EROSION_RANKS, -1)
@@ -197,11 +201,11 @@ class Layers:
         for label, r in EROSION_RANKS.items():
             by_rank = (F.when if by_rank is None else by_rank.when)(F.col("__rank") == r, F.lit(label))
         joined = self.spine.select("postcode").join(best, "postcode", "left")
-        return self._keep(joined.select(
+        return joined.select(
             "postcode",
             F.coalesce(by_rank.otherwise(F.lit(None)), F.lit("none")).alias("erosion_risk"),
             F.coalesce(F.col("__n"), F.lit(0)).cast("int").alias("matched_zones"),
-        ))
+        )
 
     # -- areas --------------------------------------------------------------
 

@@ -93,7 +93,7 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     dropped = rows_in - F.col("rows_out")
     return out.select(
         rows_in.alias("rows_in"), "rows_out", dropped.alias("rows_dropped"),
-        round_half_even(dropped.cast("double") / rows_in.cast("double") * 100.0, 1).alias("pct_dropped"),
+        round_half_even(F.try_divide(dropped.cast("double"), rows_in.cast("double")) * 100.0, 1).alias("pct_dropped"),
         "first_transfer", "last_transfer", "distinct_postcodes", "distinct_towns",
     )
 

@@ -109,6 +109,15 @@ def area_yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_median(sales, ["area_code", "year"], "price", "sales", "median_price")
 
 
+def area_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How much an area's yearly median prices spread around their mean, in
+    percent: a price risk beside growth. Null for a single year."""
+    price = F.col("median_price")
+    return area_yearly_prices(spark, folder).groupBy("area_code").agg(
+        F.count(F.lit(1)).alias("years"), F.min(price).alias("min_median"), F.max(price).alias("max_median"),
+        F.avg(price).alias("mean_median"), (F.try_divide(F.stddev_samp(price), F.avg(price)) * 100.0).alias("volatility_pct"))
+
+
 def flood_zone_yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     sales = layers.sales.select("postcode", "year", "price").join(

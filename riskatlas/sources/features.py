@@ -13,9 +13,11 @@ per request box. The download runs as Spark jobs, never in the driver:
 4. each page task fetches its page, with retries and waits, and yields one
    row per feature: id, properties as JSON text and geometry as GeoJSON text.
 
-When the service does not report a total, that request falls back to one
-task reading pages in order until a short or empty page. A page whose
-retries run out fails the job rather than silently ending its box.
+A service may send fewer features than a page asks for; the task then asks for
+the rest until all have arrived. When the service does not report a total, that
+request falls back to one task reading on until an empty answer. A page whose
+retries run out, or a service that sends fewer features than it announced,
+fails the job rather than silently ending its box.
 
 The address is a URL template with the placeholders ``{type_name}``,
 ``{region}``, ``{min_x}``, ``{min_y}``, ``{max_x}``, ``{max_y}``,
@@ -26,30 +28,16 @@ The address is a URL template with the placeholders ``{type_name}``,
 from __future__ import annotations
 
 import json
+import math
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# England request boxes in WGS84 degrees (min lon, min lat, max lon, max lat):
-# north east, north west, Yorkshire, East Midlands, West Midlands, east of
-# England, London, south east, south west. Neighbouring boxes overlap.
-ENGLAND_BOXES = {
-    "box_1": (-2.5, 54.2, 0.1, 55.9),
-    "box_2": (-3.7, 53.2, -1.8, 54.9),
-    "box_3": (-2.7, 53.2, -0.5, 54.6),
-    "box_4": (-2.0, 52.1, 0.8, 53.5),
-    "box_5": (-3.3, 51.8, -1.0, 53.2),
-    "box_6": (-0.6, 51.4, 1.9, 53.1),
-    "box_7": (-0.6, 51.2, 0.4, 51.8),
-    "box_8": (-1.8, 50.7, 1.5, 51.8),
-    "box_9": (-5.8, 49.8, -1.5, 51.8),
-}
-
 # Service limits: features per request, attempts per page, seconds to wait
 # before the second and third attempt, seconds before a request times out.
 PAGE_SIZE = 5000
@@ -57,11 +45,11 @@ ATTEMPTS = 3
 RETRY_WAITS = (5.0, 10.0)
 TIMEOUT_S = 60.0
 
-# An OGC WFS 2.0 GetFeature request for one page of one box, as GeoJSON.
+# An OGC WFS 2.0 GetFeature request for one page of one box, as GeoJSON in National Grid metres.
 WFS_GEOJSON_TEMPLATE = (
     "{base}?SERVICE=WFS&VERSION=2.0.0&REQUEST=GetFeature&TYPENAMES={type_name}"
     "&BBOX={min_y},{min_x},{max_y},{max_x},urn:ogc:def:crs:EPSG::4326"
-    "&COUNT={count}&STARTINDEX={start_index}&OUTPUTFORMAT=application/json"
+    "&SRSNAME=EPSG:27700&COUNT={count}&STARTINDEX={start_index}&OUTPUTFORMAT=application/json"
 )
 
 REQUEST_SCHEMA = T.StructType([
@@ -155,22 +143,22 @@ def fetch_features(requests: DataFrame, template: str, page_size: int = PAGE_SIZ
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 start = int(row.start_index)
-                while True:
-                    doc = fetch_json(_url(template, row, start, page_size), opener, attempts, waits, timeout)
+                end = None if row.follow else min(start + page_size, int(row.matched))
+                while end is None or start < end:
+                    count = page_size if end is None else end - start
+                    doc = fetch_json(_url(template, row, start, count), opener, attempts, waits, timeout)
                     time.sleep(pause)
                     features = doc.get("features") or []
-                    for feature in features:
-                        fid = feature.get("id")
-                        out.append((None if fid is None else str(fid), row.layer, row.region, start,
-                                    _json_or_null(feature.get("properties")),
-                                    _json_or_null(feature.get("geometry"))))
-                    if not row.follow or len(features) < page_size:
-                        break
-                    start += page_size
-            yield pd.DataFrame(out, columns=RAW_FEATURE_SCHEMA.fieldNames())
+                    if not features:
+                        if end is None:
+                            break
+                        raise FetchError(f"{row.layer}, {row.region}: no features from {start} on, though {row.matched} were announced")
+                    yield pd.DataFrame([(None if f.get("id") is None else str(f["id"]), row.layer, row.region, start,
+                                         _json_or_null(f.get("properties")), _json_or_null(f.get("geometry"))) for f in features],
+                                       columns=RAW_FEATURE_SCHEMA.fieldNames())
+                    start += len(features)
 
     requests = requests.select(*REQUEST_SCHEMA.fieldNames())
     n_requests = requests.count()
@@ -182,7 +170,7 @@ def fetch_features(requests: DataFrame, template: str, page_size: int = PAGE_SIZ
                          F.sequence(F.lit(0).cast("long"), F.col("matched") - 1, F.lit(page_size).cast("long")))
                   .when(known, F.array().cast("array<long>"))
                   .otherwise(F.array(F.lit(0).cast("long")))).alias("start_index"),
-        (~known).alias("follow"),
+        (~known).alias("follow"), F.coalesce("matched", F.lit(0)).alias("matched"),
     )
     tasks = tasks or requests.sparkSession.sparkContext.defaultParallelism
     spread = pages.repartition(max(tasks, 1), "layer", "region", "start_index")
@@ -195,8 +183,17 @@ def parse_properties(raw: DataFrame, properties_schema: T.StructType) -> DataFra
                       F.from_json("properties_json", properties_schema).alias("properties"), "geometry")
 
 
-def require_rows(df: DataFrame, what: str) -> DataFrame:
-    """``df`` unchanged, or a FetchError when it holds no rows."""
-    if df.isEmpty():
-        raise FetchError(f"the service returned no {what}")
+def require_layers(df: DataFrame, layers: Iterable[str]) -> DataFrame:
+    """``df`` unchanged, or a FetchError when one of ``layers`` has no rows in it."""
+    missing = set(layers) - {r.layer for r in df.select("layer").distinct().collect()}
+    if missing:
+        raise FetchError(f"the service returned no features for {', '.join(sorted(missing))}")
     return df
+
+
+def request_boxes(extent: tuple[float, float, float, float], step: float) -> dict[str, tuple[float, float, float, float]]:
+    """Boxes of at most ``step`` degrees a side that cover ``extent`` (min lon, min lat, max lon, max lat)."""
+    min_x, min_y, max_x, max_y = extent
+    corners = [(min_x + i * step, min_y + j * step)
+               for j in range(math.ceil((max_y - min_y) / step)) for i in range(math.ceil((max_x - min_x) / step))]
+    return {f"box_{k}": (x, y, min(x + step, max_x), min(y + step, max_y)) for k, (x, y) in enumerate(corners, 1)}

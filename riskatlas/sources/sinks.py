@@ -105,6 +105,10 @@ class _Committed(WriterCommitMessage):
         self.rows = rows
 
 
+#: PROJJSON type and name of the coordinate systems that the jobs write.
+CRS_NAMES = {"EPSG:27700": ("ProjectedCRS", "OSGB36 / British National Grid"), "EPSG:4326": ("GeographicCRS", "WGS 84")}
+
+
 class GeoParquetWriter(DataSourceArrowWriter):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"].rstrip("/")
@@ -116,9 +120,10 @@ class GeoParquetWriter(DataSourceArrowWriter):
 
     def _geo_metadata(self, kind: str) -> bytes:
         authority, code = self.crs.split(":")
+        kind_of_crs, name = CRS_NAMES.get(self.crs, ("ProjectedCRS", self.crs))
         meta = {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": {
             "encoding": "WKB", "geometry_types": [kind],
-            "crs": {"id": {"authority": authority, "code": int(code)}}}}}
+            "crs": {"type": kind_of_crs, "name": name, "id": {"authority": authority, "code": int(code)}}}}}
         return json.dumps(meta).encode("utf-8")
 
     def _encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:

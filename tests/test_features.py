@@ -33,7 +33,7 @@ LAYERS = {"zone_2": "t2", "zone_3": "t3"}
 TEMPLATE = "mem://{type_name}/{region}/{start_index}/{count}"
 
 
-def serve(report_total: bool, flaky: bool = False, broken: str | None = None):
+def serve(report_total: bool, flaky: bool = False, broken: str | None = None, limit: int = 10**6):
     seen: dict[str, int] = {}
 
     def opener(url: str, timeout: float) -> bytes:
@@ -44,7 +44,7 @@ def serve(report_total: bool, flaky: bool = False, broken: str | None = None):
             raise ConnectionError("made-up outage")
         type_name, region, start, count = url[len("mem://"):].split("/")
         feats = CATALOG[(type_name, region)]
-        doc = {"type": "FeatureCollection", "features": feats[int(start):int(start) + int(count)]}
+        doc = {"type": "FeatureCollection", "features": feats[int(start):int(start) + min(int(count), limit)]}
         if report_total:
             doc["numberMatched"] = len(feats)
         return json.dumps(doc).encode()
@@ -99,6 +99,16 @@ def test_properties_parse_and_empty_result_fails(spark):
     raw = remote.fetch_features(requests, TEMPLATE, page_size=5, opener=serve(True))
     props = remote.parse_properties(raw, "struct<flood_zone:string,type:string,source_ref:string>")
     assert sorted(r.properties.source_ref for r in props.collect()) == ["200", "201"]
-    empty = remote.request_frame(spark, {"zone_2": "t2"}, {"empty": BOXES["empty"]})
-    with pytest.raises(remote.FetchError):
-        remote.require_rows(remote.fetch_features(empty, TEMPLATE, page_size=5, opener=serve(True)), "features")
+    with pytest.raises(remote.FetchError, match="zone_3"):
+        remote.require_layers(raw, ["zone_2", "zone_3"])
+
+
+@pytest.mark.parametrize("report_total", [True, False])
+def test_service_that_sends_less_than_a_page(spark, report_total):
+    rows, _ = fetched(spark, serve(report_total, limit=3))
+    assert rows == expected()
+
+
+def test_boxes_cover_the_extent():
+    boxes = remote.request_boxes((0.0, 0.0, 5.0, 2.0), 2.0)
+    assert boxes == {"box_1": (0.0, 0.0, 2.0, 2.0), "box_2": (2.0, 0.0, 4.0, 2.0), "box_3": (4.0, 0.0, 5.0, 2.0)}
