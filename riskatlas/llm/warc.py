@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm.storage import shared_folder
+from riskatlas.llm.storage import shared_folder, stored
 
 MAGIC, END = "WARC/1.1\r\n", "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
@@ -41,8 +41,9 @@ def record_texts(pages: DataFrame, least_bytes: int, date: str) -> DataFrame:
     page_id is a response, and the others are revisits that name it.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    first = (pages.where(F.octet_length(payload) >= least_bytes).groupBy(sha1_base32(payload).alias("digest"))
-             .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"))
+    # Written out, so that its size is known and pages needn't move to meet a small table.
+    first = stored(pages.where(F.octet_length(payload) >= least_bytes).groupBy(sha1_base32(payload).alias("digest"))
+                   .agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").select("digest", "first_id"))
     rows = pages.select(F.col("page_id"), F.col("url"), payload.alias("payload"), sha1_base32(payload).alias("own"))
     rows = rows.join(first, (F.col("own") == F.col("digest")) & (F.octet_length("payload") >= least_bytes), "left")
     again = F.coalesce(F.col("page_id") != F.col("first_id"), F.col("page_id").isNull() & F.col("first_id").isNotNull())
