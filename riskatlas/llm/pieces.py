@@ -29,7 +29,7 @@ from pyspark.sql.types import StringType
 from riskatlas.llm.words import Texts, hash_spans, text_slices
 
 #: A process forgets its segments once it holds so many.
-KEPT_SEGMENTS = 1_000_000
+KEPT_SEGMENTS = 250_000
 ENCODED = ("doc_id long, ids array<int>, score double, "
            "alternatives array<struct<score: double, changes: array<struct<first: int, last: int, ids: array<int>>>>>")
 

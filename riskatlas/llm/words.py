@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 HASH_BYTES = 1 << 18
 
 WHITE = np.zeros(256, dtype=bool)
