@@ -50,6 +50,23 @@ def ensemble_daily_means(cube: DataFrame, value: str = "tas", units: str = "unit
     )
 
 
+def cube_from_slices(slices: DataFrame, prefix: str = "tas_") -> DataFrame:
+    """Gridded slices to a long cube: one row per cell, day and ensemble member.
+
+    A slice holds the axes of its grid and one list of values per member (the columns
+    that start with ``prefix``), latitude by latitude. ``cell_id`` is the cell's pair
+    of ``grid_latitude`` and ``grid_longitude``.
+    """
+    members = [c for c in slices.columns if c.startswith(prefix)]
+    cells = slices.select("year", "month", "day", "units", "grid_latitude", "grid_longitude",
+                          F.posexplode(F.arrays_zip(*members)).alias("at", "values"))
+    width = F.size("grid_longitude")
+    return cells.select(
+        F.named_struct(F.lit("grid_latitude"), F.get("grid_latitude", F.floor(F.col("at") / width).cast("int")),
+                       F.lit("grid_longitude"), F.get("grid_longitude", F.col("at") % width)).alias("cell_id"),
+        "year", "month", "day", "units", F.explode(F.array(*[F.col("values")[m] for m in members])).alias("tas"))
+
+
 def heat_days_by_cell(daily: DataFrame, threshold: float = HOT_THRESHOLD_C, years: int = WINDOW_YEARS) -> DataFrame:
     """Hot days per cell (mean strictly above ``threshold``), per year, and band."""
     hot = F.coalesce(F.col("mean_c") > F.lit(threshold), F.lit(False))

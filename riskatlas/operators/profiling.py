@@ -64,9 +64,12 @@ def describe(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def yearly_median(df: DataFrame, keys: Sequence[str], value: str, count_name: str, median_name: str) -> DataFrame:
-    """Row count and exact median (mean of the middle two for even counts) per key."""
+def yearly_median(df: DataFrame, keys: Sequence[str], value: str, count_name: str, median_name: str,
+                  times: str | None = None) -> DataFrame:
+    """Row count and exact median (mean of the middle two for even counts) per key.
+    A row counts as often as its column ``times`` says."""
+    n = F.col(times) if times else F.lit(1).cast("long")
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(count_name),
-        F.median(F.col(value).cast("double")).alias(median_name),
+        F.sum(n).alias(count_name),
+        F.percentile(F.col(value).cast("double"), 0.5, n).alias(median_name),
     )

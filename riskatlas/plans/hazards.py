@@ -11,8 +11,9 @@ from riskatlas.functions.numbers import parse_double
 from riskatlas.functions.projection import bng_to_wgs84
 from riskatlas.operators.polygons import clean_polygons, geometry_extent, meets_box
 from riskatlas.operators.profiling import shares
+from riskatlas.operators.spatial import point_in_polygon_join
 from riskatlas.operators.validity import with_validity
-from riskatlas.plans.layers import Layers
+from riskatlas.plans.layers import FLOOD_CELL_M, Layers
 from riskatlas.session import checkpoint_dir
 from riskatlas.sources import features as remote
 from riskatlas.sources.tables import FLOOD_FEATURE_SCHEMA
@@ -166,3 +167,16 @@ def area_vertices(areas: DataFrame, geom_col: str = "raw_geometry") -> DataFrame
 def areas_to_wgs84(spark: SparkSession, folder: str) -> DataFrame:
     verts = area_vertices(Layers(spark, folder).areas)
     return bng_to_wgs84(verts, "x", "y").select("area_code", "part", "ring", "vertex", "lon", "lat")
+
+
+def flood_zone_by_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """The highest flood zone of every spine postcode by the layer that polygons
+    were fetched from, beside the zone by the labels that the service sent. They differ
+    where labels are missing or wrong."""
+    layers = Layers(spark, folder)
+    zone = F.when(F.col("layer") == "zone_3", "FZ3").when(F.col("layer") == "zone_2", "FZ2")
+    polygons = layers.flood_zones.select("feature_id", zone.alias("layer_zone"), "geometry").where("layer_zone is not null")
+    best = (point_in_polygon_join(layers.spine.select("postcode", "x", "y"), polygons, ["feature_id", "layer_zone"], cell_size=FLOOD_CELL_M)
+            .groupBy("postcode").agg(F.max("layer_zone").alias("layer_zone")))
+    return layers.flood_risk.join(best, "postcode", "left").select(
+        "postcode", F.coalesce("layer_zone", F.lit("none")).alias("layer_zone"), F.col("flood_zone").alias("sent_zone"))

@@ -73,3 +73,8 @@ def hot_postcodes_by_area(spark: SparkSession, folder: str) -> DataFrame:
         F.col("area_code").isNotNull())
     return joined.groupBy("area_code", "heat_risk").agg(
         F.count(F.lit(1)).alias("postcodes"), F.avg("heat_days_per_year").alias("mean_heat_days"))
+
+
+def gridded_heat_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat days and band of every spine postcode from the gridded projection."""
+    return Layers(spark, folder).gridded_heat

@@ -294,6 +294,23 @@ class Layers:
             F.coalesce(F.col("heat_risk"), F.lit("unknown")).alias("heat_risk"),
         )
 
+    @cached_property
+    def grid_heat(self) -> DataFrame:
+        """Hot days of each cell of the gridded projection that has values (sea cells have none)."""
+        cube = climate.cube_from_slices(tables.read_table(self.spark, self.folder, "heat_grid"))
+        return self._keep(climate.heat_days_by_cell(climate.ensemble_daily_means(cube).where("members > 0")))
+
+    @cached_property
+    def gridded_heat(self) -> DataFrame:
+        """Heat figures of the nearest gridded cell for every spine postcode."""
+        unknown = F.lit(None).cast("double")
+        cells = self.grid_heat.select("cell_id", "cell_id.*", unknown.alias("latitude"), unknown.alias("longitude"))
+        best = nearest_join(self.spine, self._keep(climate.locate_grid_cells(cells)), "postcode", "cell_id")
+        found = best.join(self.grid_heat, "cell_id")
+        return self._keep(self.spine.select("postcode").join(found, "postcode", "left").select(
+            "postcode", "cell_id.grid_longitude", "cell_id.grid_latitude", "distance_m", "heat_days_per_year",
+            F.coalesce("heat_risk", F.lit("unknown")).alias("heat_risk")))
+
     # -- scores -------------------------------------------------------------
 
     @cached_property

@@ -102,11 +102,16 @@ def district_growth_flood_exposure(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def counted_sales(layers: Layers) -> DataFrame:
+    """Equal prices of a postcode and year as one row with their number ``n``, so that a
+    postcode with very many sales is small before it is joined."""
+    return layers.sales.groupBy("postcode", "year", "price").agg(F.count("*").alias("n"))
+
+
 def area_yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     placed = layers.assignment.where(F.col("area_code").isNotNull()).select("postcode", "area_code")
-    sales = layers.sales.select("postcode", "year", "price").join(placed, "postcode")
-    return yearly_median(sales, ["area_code", "year"], "price", "sales", "median_price")
+    return yearly_median(counted_sales(layers).join(placed, "postcode"), ["area_code", "year"], "price", "sales", "median_price", "n")
 
 
 def area_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,17 +125,16 @@ def area_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def flood_zone_yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
-    sales = layers.sales.select("postcode", "year", "price").join(
-        layers.flood_risk.select("postcode", "flood_zone"), "postcode")
-    return yearly_median(sales, ["flood_zone", "year"], "price", "sales", "median_price")
+    sales = counted_sales(layers).join(layers.flood_risk.select("postcode", "flood_zone"), "postcode")
+    return yearly_median(sales, ["flood_zone", "year"], "price", "sales", "median_price", "n")
 
 
 def erosion_exposed_sales(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     exposed = layers.erosion_risk.where(F.col("erosion_risk") != "none").select("postcode", "erosion_risk")
-    sales = layers.sales.select("postcode", "price").join(exposed, "postcode")
-    return sales.groupBy("erosion_risk").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum("price").cast("bigint").alias("total_price"),
+    sales = layers.sales.groupBy("postcode").agg(F.count("*").alias("n"), F.sum("price").alias("total"))
+    return sales.join(exposed, "postcode").groupBy("erosion_risk").agg(
+        F.sum("n").alias("sales"), F.sum("total").cast("bigint").alias("total_price"),
         F.count_distinct("postcode").alias("postcodes"))
 
 
@@ -157,3 +161,38 @@ def spine_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
         spine_n.alias("spine_postcodes"), unlocated.alias("unlocated_sold_postcodes"),
         F.coalesce(unassigned, F.lit(0)).cast("bigint").alias("unassigned_postcodes"),
         without_flows.alias("areas_without_flows"), max_dist.alias("max_cell_distance_m"))
+
+
+def rank_by(score: str | F.Column) -> F.Column:
+    """Rank of an area, best first, ties by code. Areas are few, so one window holds them."""
+    return F.row_number().over(Window.orderBy(F.desc(score) if isinstance(score, str) else score.desc(), F.asc("area_code"))).cast("int")
+
+
+def area_heat_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Area scores and ranks with the neutral heat term, and with the heat days of
+    the gridded projection in its place; the hottest postcodes score 0."""
+    layers = Layers(spark, folder)
+    heat = layers.gridded_heat.select("postcode", F.col("heat_days_per_year").alias("days"))
+    bounds = heat.agg(F.min("days").alias("lo"), F.max("days").alias("hi")).select(F.struct("*")).scalar()
+    heat = heat.withColumn("range", bounds).select("postcode", F.coalesce(
+        1.0 - scoring.min_max_scale(F.col("days"), F.col("range.lo"), F.col("range.hi")), F.lit(scoring.NEUTRAL_HEAT)).alias("heat"))
+    hot = scoring.postcode_scores(layers.merged.join(heat, "postcode"), heat_score=F.col("heat"))
+    areas = scoring.area_scores(layers.areas.select("area_code", "area_name"), hot, layers.assignment)
+    means = hot.join(layers.assignment, "postcode").groupBy("area_code").agg(F.avg("heat_score").alias("heat_score"))
+    return (layers.area_scores.where("climate_score is not null").select("area_code", F.col("climate_score").alias("published_score"))
+            .join(means, "area_code").join(areas.select("area_code", F.col("climate_score").alias("new_score")), "area_code")
+            .withColumns({"published_rank": rank_by("published_score"), "new_rank": rank_by("new_score")}))
+
+
+def area_rank_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far an area's rank moves when one scoring factor is left out, and which
+    factor moves it most. Published component scores are blended as exact decimals."""
+    factors = [f for f in scoring.WEIGHTS if f != "heat"]
+    parts = {f: F.col(f"{f}_score").cast("decimal(9,2)") * int(round(100 * scoring.WEIGHTS[f])) for f in factors}
+    total = sum(parts.values())
+    ranked = Layers(spark, folder).area_scores.where("climate_score is not null").select(
+        "area_code", rank_by(total).alias("base_rank"), *[rank_by(total - parts[f]).alias(f) for f in factors])
+    moves = F.array(*[F.struct(F.abs(F.col(f) - F.col("base_rank")).alias("by"), F.lit(-k).alias("order"), F.lit(f).alias("factor"))
+                      for k, f in enumerate(factors)])
+    return ranked.select("area_code", "base_rank", F.least(*factors).alias("best_rank"), F.greatest(*factors).alias("worst_rank"),
+                         F.array_max(moves)["factor"].alias("main_factor"))
