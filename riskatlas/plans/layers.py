@@ -57,8 +57,9 @@ class Layers:
     be recovered from the written files. Without it every layer stays lazy.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, materialize: bool | None = None):
+    def __init__(self, spark: SparkSession, folder: str, materialize: bool | None = None, last_file: str | None = None):
         self.spark = spark
+        self.last_file = last_file
         self.folder = folder
         self.materialize = checkpoint_dir(spark) is not None if materialize is None else materialize
 
@@ -82,7 +83,9 @@ class Layers:
 
     @cached_property
     def raw_sales(self) -> DataFrame:
-        return tables.read_price_paid(self.spark, self.folder)
+        """All sales lines, or those of files named up to ``last_file``."""
+        lines = tables.read_price_paid(self.spark, self.folder)
+        return lines if self.last_file is None else lines.where(F.col("source_file") <= self.last_file)
 
     @cached_property
     def directory(self) -> DataFrame:

@@ -87,7 +87,7 @@ def full_score_run(spark: SparkSession, folder: str, out_root: str) -> DataFrame
 
 
 def publish_layers(spark: SparkSession, out_root: str, target: str) -> DataFrame:
-    """Publish the latest run's silver and gold datasets under ``<target>/<layer>/<name>``;
+    """Publish the latest run's silver and gold datasets under ``<target>/run=<id>/<layer>/<name>``;
     returns files and bytes sent per dataset."""
     datasets = {}
     for layer, names in PUBLISHED.items():
@@ -95,4 +95,5 @@ def publish_layers(spark: SparkSession, out_root: str, target: str) -> DataFrame
         for name in names:
             src = sinks.latest_path(spark, out_root, name)
             datasets[layer][name] = spark.read.text(src) if name.endswith("_geojson") else spark.read.parquet(src)
-    return sinks.publish(spark, datasets, target, formats={"la_scores_geojson": "geojson"})
+    return sinks.publish(spark, datasets, target, formats={"la_scores_geojson": "geojson"},
+                         partitions={"land_registry_clean": ["year"]})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskatlas.functions.bands import score_band
-from riskatlas.functions.numbers import exact_mean_half_even, round_decimal_half_up
+from riskatlas.functions.numbers import exact_mean_half_even, round_decimal_half_up, round_half_even
 from riskatlas.functions.text import postcode_district
 from riskatlas.operators import scoring
 from riskatlas.operators.profiling import shares, two_sided, yearly_median
@@ -196,3 +196,16 @@ def area_rank_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
                       for k, f in enumerate(factors)])
     return ranked.select("area_code", "base_rank", F.least(*factors).alias("best_rank"), F.greatest(*factors).alias("worst_rank"),
                          F.array_max(moves)["factor"].alias("main_factor"))
+
+
+def postcode_score_changes(spark: SparkSession, folder: str, last_file: str = "pp-2023-12.csv") -> DataFrame:
+    """Postcodes whose score band moved since the sales file ``last_file``: scores by the
+    files up to it against scores by all files. Both runs share the cleaned polygons."""
+    later, earlier = Layers(spark, folder), Layers(spark, folder, last_file=last_file)
+    earlier.flood_zones, earlier.erosion_zones, earlier.areas = later.flood_zones, later.erosion_zones, later.areas
+    runs = [layers.postcode_scores.select("postcode", F.col("climate_score").alias(f"{name}_score"),
+                                          score_band(F.col("climate_score")).alias(f"{name}_band"))
+            for name, layers in (("earlier", earlier), ("later", later))]
+    return runs[0].join(runs[1], "postcode").where("earlier_band != later_band").select(
+        "postcode", "earlier_score", "later_score", "earlier_band", "later_band",
+        round_half_even(F.col("later_score") - F.col("earlier_score"), 1).alias("change"))

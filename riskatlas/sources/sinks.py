@@ -14,6 +14,7 @@ driver then moves the files of successful tasks into place.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from datetime import datetime, timezone
 
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskatlas.functions.geometry import to_geojson_coordinates
 from riskatlas.functions.projection import bng_to_wgs84_struct
@@ -110,19 +113,25 @@ CRS_NAMES = {"EPSG:27700": ("ProjectedCRS", "OSGB36 / British National Grid"), "
 
 
 class GeoParquetWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict[str, str]):
-        self.path = options["path"].rstrip("/")
+    def __init__(self, options: dict[str, str], schema: StructType):
+        # Arrow knows S3 by one scheme only.
+        self.path = re.sub("^s3[an]:", "s3:", options["path"].rstrip("/"))
+        self.schema = schema
         self.geometry = options.get("geometry", "geometry")
         self.point_x = options.get("point_x")
         self.point_y = options.get("point_y")
         self.crs = options.get("crs", BNG)
         self.job = options.get("job", uuid.uuid4().hex)
 
-    def _geo_metadata(self, kind: str) -> bytes:
+    def _geo_metadata(self, batch: pa.RecordBatch) -> bytes:
+        if self.point_x:
+            kinds = ["Point"]
+        else:  # geometry that is WKB already may be of any type, which an empty list says
+            kinds = [] if pa.types.is_binary(batch.schema.field(self.geometry).type) else ["MultiPolygon"]
         authority, code = self.crs.split(":")
         kind_of_crs, name = CRS_NAMES.get(self.crs, ("ProjectedCRS", self.crs))
         meta = {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": {
-            "encoding": "WKB", "geometry_types": [kind],
+            "encoding": "WKB", "geometry_types": kinds,
             "crs": {"type": kind_of_crs, "name": name, "id": {"authority": authority, "code": int(code)}}}}}
         return json.dumps(meta).encode("utf-8")
 
@@ -135,6 +144,8 @@ class GeoParquetWriter(DataSourceArrowWriter):
             cols = [batch.column(i) for i in range(len(names))] + [geom]
             return pa.RecordBatch.from_arrays(cols, names=names + ["geometry"])
         i = names.index(self.geometry)
+        if pa.types.is_binary(batch.schema.field(i).type):
+            return batch.rename_columns([n if j != i else "geometry" for j, n in enumerate(names)])
         cols = [batch.column(j) if j != i else encode_wkb_array(batch.column(i)) for j in range(len(names))]
         out_names = [n if j != i else "geometry" for j, n in enumerate(names)]
         return pa.RecordBatch.from_arrays(cols, names=out_names)
@@ -148,12 +159,11 @@ class GeoParquetWriter(DataSourceArrowWriter):
         fs, base = pafs.FileSystem.from_uri(self.path)
         staged = f"{base}/_staging-{self.job}/part-{ctx.partitionId():05d}-{ctx.attemptNumber()}.parquet"
         fs.create_dir(f"{base}/_staging-{self.job}", recursive=True)
-        kind = "Point" if self.point_x else "MultiPolygon"
         writer, rows = None, 0
         for batch in iterator:
             enc = self._encode(batch)
             if writer is None:
-                schema = enc.schema.with_metadata({b"geo": self._geo_metadata(kind)})
+                schema = enc.schema.with_metadata({b"geo": self._geo_metadata(batch)})
                 writer = pq.ParquetWriter(staged, schema, filesystem=fs)
             writer.write_batch(enc)
             rows += enc.num_rows
@@ -164,11 +174,17 @@ class GeoParquetWriter(DataSourceArrowWriter):
 
     def commit(self, messages) -> None:
         import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
 
         fs, base = pafs.FileSystem.from_uri(self.path)
-        for m in messages:
-            for staged in m.staged:
-                fs.move(staged, f"{base}/{staged.rsplit('/', 1)[1]}")
+        staged_files = [staged for m in messages if m for staged in m.staged]
+        for staged in staged_files:
+            fs.move(staged, f"{base}/{staged.rsplit('/', 1)[1]}")
+        if not staged_files:  # a layer without rows still has its columns
+            fs.create_dir(base, recursive=True)
+            batch = pa.RecordBatch.from_pylist([], schema=to_arrow_schema(self.schema))
+            table = pa.Table.from_batches([self._encode(batch)]).replace_schema_metadata({b"geo": self._geo_metadata(batch)})
+            pq.write_table(table, f"{base}/part-00000-{self.job}.parquet", filesystem=fs)
         with fs.open_output_stream(f"{base}/_SUCCESS") as out:
             out.write(b"")
 
@@ -189,7 +205,7 @@ class GeoParquetSource(DataSource):
         return "geoparquet"
 
     def writer(self, schema, overwrite: bool) -> GeoParquetWriter:
-        return GeoParquetWriter(self.options)
+        return GeoParquetWriter(self.options, schema)
 
 
 def write_geoparquet(df: DataFrame, path: str, geometry: str = "geometry", crs: str = BNG,
@@ -252,23 +268,31 @@ def write_feature_collection(features: DataFrame, path: str) -> str:
 
 
 def publish(spark: SparkSession, datasets: dict[str, dict[str, DataFrame]], target: str,
-            formats: dict[str, str] | None = None) -> DataFrame:
-    """Write each dataset to ``<target>/<layer>/<name>`` and report files and bytes.
+            formats: dict[str, str] | None = None, partitions: dict[str, list[str]] | None = None) -> DataFrame:
+    """Write each dataset to ``<target>/run=<id>/<layer>/<name>`` and report files and bytes.
 
+    Each call gets its own run folder, and ``<target>/LATEST.txt`` then names it, so
+    publishing again replaces the datasets for readers and deletes nothing. Datasets
+    with a ``geometry`` column are written as GeoParquet; ``partitions`` names the
+    columns by which others are split into folders.
     The manifest is aggregated from the written files' lengths (the
     ``binaryFile`` source reads only metadata when content is not selected).
     """
-    formats = formats or {}
+    formats, partitions = formats or {}, partitions or {}
+    run_id = new_run_id()
     rows = []
     for layer, named in datasets.items():
         for name, df in named.items():
-            out = f"{target.rstrip('/')}/{layer}/{name}"
+            out = run_path(target, run_id, f"{layer}/{name}")
             fmt = formats.get(name, "parquet")
             if fmt == "geojson":
                 df.coalesce(1).write.mode("errorifexists").text(out)
+            elif "geometry" in df.columns:
+                write_geoparquet(df, out)
             else:
-                df.write.mode("errorifexists").parquet(out)
+                write_parquet(df, out, partitions.get(name))
             rows.append((layer, name, out))
+    mark_latest(spark, target, run_id)
     listing = None
     for layer, name, out in rows:
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out).select(

@@ -101,3 +101,11 @@ def test_flood_zone_by_layer_and_gridded_heat_cover_the_spine(spark, small):
     assert by_layer.where("layer_zone = 'none' and sent_zone != 'none'").count() == 0
     gridded = heat.gridded_heat_by_postcode(spark, small)
     assert gridded.count() == spine and gridded.where(F.col("distance_m").isNull()).count() == 0
+
+
+def test_score_changes_between_two_runs(spark, small):
+    got = scores.postcode_score_changes(spark, small).collect()
+    later = {r.postcode: r.climate_score for r in scores.postcode_scores(spark, small).collect()}
+    assert got and all(r.later_score == later[r.postcode] and r.earlier_band != r.later_band for r in got)
+    assert all(r.change == pytest.approx(r.later_score - r.earlier_score, abs=0.01) for r in got)
+    assert scores.postcode_score_changes(spark, small, last_file="pp-9999-12.csv").count() == 0

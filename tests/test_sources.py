@@ -2,8 +2,11 @@ import json
 import os
 import tempfile
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from riskatlas.functions.geometry import from_geojson
-from riskatlas.sources.sinks import write_geoparquet
+from riskatlas.sources.sinks import latest_path, publish, write_geoparquet
 from riskatlas.sources.tables import (read_flows_csv, read_geojson, read_geoparquet, read_postcode_directory_csv,
                                       read_price_paid_csv)
 
@@ -73,3 +76,27 @@ def test_geoparquet_round_trip(spark):
     back = read_geoparquet(spark, path).collect()
     assert [r.k for r in back] == ["a"]
     assert [(v.x, v.y) for v in back[0].geometry[0][0]] == [tuple(p) for p in SQUARE]
+
+
+def test_geoparquet_without_rows_keeps_its_columns(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="riskatlas-gpq-"), "layer")
+    src = spark.createDataFrame([("a", json.dumps({"type": "Polygon", "coordinates": [SQUARE]}))], "k string, gj string")
+    write_geoparquet(src.select("k", from_geojson("gj").alias("geometry")).where("k = 'b'"), path)
+    back = spark.read.parquet(path)
+    assert back.columns == ["k", "geometry"] and back.count() == 0
+
+
+def test_publish_twice_keeps_geometry_metadata_and_partitions(spark):
+    root = tempfile.mkdtemp(prefix="riskatlas-publish-")
+    src = spark.createDataFrame([("a", json.dumps({"type": "Polygon", "coordinates": [SQUARE]}))], "k string, gj string")
+    write_geoparquet(src.select("k", from_geojson("gj").alias("geometry")), f"{root}/areas")
+    for k in (1, 2):
+        sets = {"gold": {"areas": spark.read.parquet(f"{root}/areas")}, "silver": {"sales": spark.range(k).withColumn("year", F.lit(2020))}}
+        sent = {(r.layer, r.name): r.files for r in publish(spark, sets, f"{root}/out", partitions={"sales": ["year"]}).collect()}
+        assert sent.keys() == {("gold", "areas"), ("silver", "sales")}
+        sales = latest_path(spark, f"{root}/out", "silver/sales")
+        assert spark.read.parquet(sales).count() == k and os.path.isdir(f"{sales}/year=2020")
+        areas = latest_path(spark, f"{root}/out", "gold/areas")
+        [name] = [n for n in os.listdir(areas) if n.endswith(".parquet")]
+        assert json.loads(pq.read_metadata(f"{areas}/{name}").metadata[b"geo"])["columns"]["geometry"]["crs"]["id"]["code"] == 27700
+        assert len(read_geoparquet(spark, areas).first().geometry[0][0]) == 5
