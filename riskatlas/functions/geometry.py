@@ -127,6 +127,13 @@ def ring_twice_area(ring: Column) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
 
 
+def twice_surface(geom: Column | str) -> Column:
+    """Twice the surface of all parts: shells less their holes."""
+    return F.aggregate(_as_col(geom), F.lit(0.0), lambda total, part: total + F.aggregate(
+        F.transform(part, lambda r, k: F.abs(ring_twice_area(r)) * F.when(k == 0, 1.0).otherwise(-1.0)),
+        F.lit(0.0), lambda acc, a: acc + a))
+
+
 def ring_is_usable(ring: Column) -> Column:
     """A closed, collapsed ring is kept with four or more vertices and a non-zero area."""
     return (F.size(ring) >= 4) & (ring_twice_area(ring) != F.lit(0.0))

@@ -9,6 +9,7 @@ from riskatlas.functions import geometry as G
 from riskatlas.functions.bands import erosion_band
 from riskatlas.functions.numbers import parse_double
 from riskatlas.functions.projection import bng_to_wgs84
+from riskatlas.operators.coverage import covered_area
 from riskatlas.operators.polygons import clean_polygons, geometry_extent, meets_box
 from riskatlas.operators.profiling import shares
 from riskatlas.operators.spatial import point_in_polygon_join
@@ -180,3 +181,12 @@ def flood_zone_by_layer(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("postcode").agg(F.max("layer_zone").alias("layer_zone")))
     return layers.flood_risk.join(best, "postcode", "left").select(
         "postcode", F.coalesce("layer_zone", F.lit("none")).alias("layer_zone"), F.col("flood_zone").alias("sent_zone"))
+
+
+def area_flood_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each area's land lies in flood zone 3; land under several flood polygons counts once."""
+    layers = Layers(spark, folder)
+    zone = layers.flood_zones.where("flood_zone = 'FZ3'").select("feature_id", "geometry")
+    cover = covered_area(layers.areas.select("area_code", "geometry"), "area_code", zone, "feature_id")
+    return cover.select("area_code", "area_km2", F.col("covered_km2").alias("flooded_km2"),
+                        F.try_divide(F.col("covered_km2") * 100, "area_km2").alias("flooded_pct"))
