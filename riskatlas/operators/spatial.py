@@ -1,17 +1,17 @@
 """Spatial joins written as ordinary Spark plans.
 
 Point in polygon
-    Polygons are exploded to the grid cells their parts' bounding boxes
-    cover. Each (polygon, cell) row carries only the edges that reach the
-    cell's horizontal strip, tagged with their part. A point has exactly one
-    cell, so the join is an equi-join on (cx, cy) that Spark can hash-shuffle
-    (or broadcast, when adaptive execution measures the polygon side as
-    small). After a bounding-box filter, the exact even-odd test runs in array
-    functions on the carried edges: a ray to +x crosses an edge when
+    Every polygon becomes one row per grid cell that its parts' bounding boxes
+    cover. The row carries only the edges that can matter for a point in that
+    cell: those of parts that reach the cell, at the cell's height and not left of
+    it. Edges are dealt to the grid once, so a polygon with thousands of parts costs
+    no more than as many polygons. A point has exactly one cell, so the join is an
+    equi-join on (cx, cy) that Spark can hash-shuffle (or broadcast, when adaptive
+    execution measures the polygon side as small). The exact even-odd test
+    runs in array functions on the carried edges: a ray to +x crosses an edge when
     ``(y1 > y) != (y2 > y)`` and the crossing lies to the right, decided with
     a cross product instead of a division. A point on any edge or vertex is
-    not inside. A point matches when some part is crossed an odd number of
-    times. Each point meets each polygon in at most one cell row, so no
+    not inside. Each point meets each polygon in at most one row, so no
     post-join de-duplication (and no second shuffle) is needed.
 
 Nearest neighbour
@@ -27,59 +27,78 @@ Nearest neighbour
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskatlas.functions import geometry as G
 
-
-def _edges_with_part(geom: Column) -> Column:
-    """All edges of all rings, as structs (part, x1, y1, x2, y2)."""
-    return F.flatten(F.transform(geom, lambda p, k: F.flatten(F.transform(
-        p, lambda r: F.transform(G.ring_edges(r), lambda e: F.struct(
-            k.alias("part"), e.x1.alias("x1"), e.y1.alias("y1"), e.x2.alias("x2"), e.y2.alias("y2")))))))
-
-
-def _part_cells(part: Column, c: Column) -> Column:
-    vs = F.flatten(part)
-    xs = F.transform(vs, lambda v: v.x)
-    ys = F.transform(vs, lambda v: v.y)
-    cx0, cx1 = F.floor(F.array_min(xs) / c), F.floor(F.array_max(xs) / c)
-    cy0, cy1 = F.floor(F.array_min(ys) / c), F.floor(F.array_max(ys) / c)
-    return F.flatten(F.transform(F.sequence(cy0, cy1), lambda cy: F.transform(
-        F.sequence(cx0, cx1), lambda cx: F.struct(cx.alias("cx"), cy.alias("cy")))))
-
-
-def typical_part_side(polygons: DataFrame, geom_col: str = "geometry") -> DataFrame:
-    """Median bounding-box side of the polygon parts (one row, ``side``).
-
-    A guide for choosing ``cell_size``: cells close to the typical part size
-    keep both the number of cells per polygon and the candidates per point low.
-    """
-    sides = polygons.select(F.explode(geom_col).alias("p")).select(
-        F.transform(F.flatten("p"), lambda v: v.x).alias("xs"),
-        F.transform(F.flatten("p"), lambda v: v.y).alias("ys"),
-    ).select(F.greatest(F.array_max("xs") - F.array_min("xs"), F.array_max("ys") - F.array_min("ys")).alias("side"))
-    return sides.agg(F.percentile_approx("side", 0.5, 1000).alias("side"))
-
-
-def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell: Column) -> DataFrame:
-    """One row per (polygon, grid cell) with the edges of that cell's strip."""
-    # The cell size may be a scalar subquery, which array lambdas cannot
-    # reference; it is bound to a column first.
-    base = polygons.select(*key_cols, F.col(geom_col).alias("__g"), cell.alias("__c")).where(F.size("__g") > 0)
-    c = F.col("__c")
-    base = base.withColumns({
-        "__edges": _edges_with_part(F.col("__g")),
-        "__nparts": F.size("__g"),
-        "__cells": F.array_distinct(F.flatten(F.transform(F.col("__g"), lambda p: _part_cells(p, c)))),
-        **{f"__b{k}": v for k, v in G.extent("__g").items()},
-    })
-    cells = base.select(*key_cols, "__c", "__edges", "__nparts", "__bmin_x", "__bmax_x", "__bmin_y", "__bmax_y",
-                        F.inline("__cells"))
-    lo, hi = F.col("cy") * c, (F.col("cy") + 1) * c
-    return cells.withColumn("__edges", F.filter(
-        "__edges", lambda e: (F.least(e.y1, e.y2) <= hi) & (F.greatest(e.y1, e.y2) >= lo))).drop("__c")
+#: Edges held in memory before the rows that carry them are handed on.
+EDGES_AT_ONCE = 1 << 18
+
+
+def _part_cells(edges: np.ndarray, cell: float) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Each grid cell under a part's bounding box, with the edges (rows of x1, y1, x2, y2)
+    that share a height with the cell and don't lie left of it."""
+    grid = np.floor(edges / cell).astype(np.int64)
+    right = np.maximum(grid[:, 0], grid[:, 2])
+    low, high = np.minimum(grid[:, 1], grid[:, 3]), np.maximum(grid[:, 1], grid[:, 3])
+    n = high - low + 1
+    edge = np.repeat(np.arange(len(edges)), n)
+    strip = low[edge] + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n)
+    order = np.lexsort((-right[edge], strip))
+    edge, strip = edge[order], strip[order]
+    first = min(grid[:, 0].min(), grid[:, 2].min())
+    strips, starts = np.unique(strip, return_index=True)
+    for cy, here in zip(strips.tolist(), np.split(edge, starts[1:]), strict=True):
+        for cx in range(first, right[here[0]] + 1):
+            yield cx, cy, edges[here[:np.searchsorted(-right[here], -cx, side="right")]]
+
+
+def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell: float) -> DataFrame:
+    """One row per polygon and grid cell: ``key_cols``, ``cx``, ``cy`` and ``__parts``, the edges of
+    each part whose bounding box reaches the cell."""
+    keys = polygons.select(*key_cols).schema.fields
+    schema = T.StructType([*keys, T.StructField("cx", T.LongType()), T.StructField("cy", T.LongType()),
+                           T.StructField("__parts", T.ArrayType(T.ArrayType(G.EDGE)))])
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(batch: pa.RecordBatch, held: list[tuple[int, tuple[int, int], list[np.ndarray]]]) -> pa.RecordBatch:
+            parts = [edges for _, _, cell_parts in held for edges in cell_parts]
+            edges = np.concatenate(parts)
+            values = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in edges.T], names=G.EDGE.names)
+            lists = pa.ListArray.from_arrays(_offsets(map(len, parts)), values)
+            source = pa.array([row for row, _, _ in held])
+            return pa.RecordBatch.from_arrays(
+                [*(batch.column(k).take(source) for k in range(len(keys))), pa.array([c[0] for _, c, _ in held]),
+                 pa.array([c[1] for _, c, _ in held]), pa.ListArray.from_arrays(_offsets(len(p) for _, _, p in held), lists)],
+                names=schema.names)
+
+        for batch in batches:
+            held, size = [], 0
+            for row in range(batch.num_rows):
+                cells: dict[tuple[int, int], list[np.ndarray]] = {}
+                for part in batch.column(len(keys))[row].values or []:
+                    rings = [np.column_stack([ring.values.field(c).to_numpy() for c in ("x", "y")]) for ring in part.values]
+                    for cx, cy, edges in _part_cells(np.concatenate([np.hstack([r[:-1], r[1:]]) for r in rings]), cell):
+                        cells.setdefault((cx, cy), []).append(edges)
+                        size += len(edges)
+                held += [(row, at, parts) for at, parts in cells.items()]
+                if size >= EDGES_AT_ONCE:
+                    yield rows(batch, held)
+                    held, size = [], 0
+            if held:
+                yield rows(batch, held)
+
+    return polygons.select(*key_cols, geom_col).mapInArrow(index, schema)
+
+
+def _offsets(lengths: Iterable[int]) -> pa.Array:
+    return pa.array(np.cumsum([0, *lengths]).astype(np.int32))
 
 
 def _cross(e: Column, px: Column, py: Column) -> Column:
@@ -96,13 +115,10 @@ def _on_edge(e: Column, px: Column, py: Column) -> Column:
             & (py >= F.least(e.y1, e.y2)) & (py <= F.greatest(e.y1, e.y2)))
 
 
-def strictly_inside(edges: Column, nparts: Column, px: Column, py: Column) -> Column:
-    """Even-odd containment over the strip's edges; boundary points are outside."""
-    on_boundary = F.exists(edges, lambda e: _on_edge(e, px, py))
-    single = (F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2) == 1
-    any_part = F.exists(F.sequence(F.lit(0), nparts - 1), lambda k: (
-        F.size(F.filter(edges, lambda e: (e.part == k) & _crosses_ray(e, px, py))) % 2) == 1)
-    return ~on_boundary & F.when(nparts == 1, single).otherwise(any_part)
+def strictly_inside(parts: Column, px: Column, py: Column) -> Column:
+    """Even-odd containment in one of the parts; points on any edge are outside."""
+    return (F.exists(parts, lambda edges: F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2 == 1)
+            & ~F.exists(parts, lambda edges: F.exists(edges, lambda e: _on_edge(e, px, py))))
 
 
 def point_in_polygon_join(
@@ -118,16 +134,13 @@ def point_in_polygon_join(
 
     Returns the point columns plus ``poly_keys``, one row per matching
     (point, polygon) pair. Points on an edge, on a vertex or in a hole do not
-    match. ``cell_size`` (metres) only affects speed, never the result; see
-    ``typical_part_side`` for choosing it.
+    match. ``cell_size`` (metres) only affects speed, never the result: cells near the typical
+    size of a part keep both the cells per polygon and the candidates per point few.
     """
+    index = polygon_cells(polygons, poly_keys, geom_col, float(cell_size))
     cell = F.lit(float(cell_size))
-    index = polygon_cells(polygons, poly_keys, geom_col, cell)
     pts = points.withColumns({"cx": F.floor(F.col(x) / cell), "cy": F.floor(F.col(y) / cell)})
-    px, py = F.col(x), F.col(y)
-    joined = pts.join(index, ["cx", "cy"], "inner").where(
-        (px >= F.col("__bmin_x")) & (px <= F.col("__bmax_x")) & (py >= F.col("__bmin_y")) & (py <= F.col("__bmax_y")))
-    matched = joined.where(strictly_inside(F.col("__edges"), F.col("__nparts"), px, py))
+    matched = pts.join(index, ["cx", "cy"]).where(strictly_inside(F.col("__parts"), F.col(x), F.col(y)))
     return matched.select(*points.columns, *[c for c in poly_keys if c not in points.columns])
 
 

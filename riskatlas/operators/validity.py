@@ -1,10 +1,10 @@
 """Ring self-intersection check, run on executors over Arrow batches.
 
 A ring is invalid when two non-adjacent edges share a point (a crossing, a
-touch, or a collinear overlap). Candidate edge pairs come from a sweep over
-edges sorted by their least x: an edge is compared only with edges whose
-x-range overlaps its own, which keeps long boundaries near O(n log n)
-instead of all n^2 pairs. The tests themselves are vectorised with NumPy.
+touch, or a collinear overlap). Edges are dealt to horizontal strips, and in each
+strip an edge is compared only with edges whose x-range overlaps its own. That
+keeps long, winding boundaries near O(n log n) instead of all n^2 pairs. Pairs are
+tested with NumPy in blocks of bounded size, and the first crossing ends the search.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+#: Candidate pairs held in memory at once.
+PAIRS_AT_ONCE = 1 << 20
+
+
 def _orient(ax, ay, bx, by, cx, cy):
     return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
@@ -36,36 +40,52 @@ def ring_self_intersects(x: np.ndarray, y: np.ndarray) -> bool:
     y = y - y[0]
     ax, ay, bx, by = x[:-1], y[:-1], x[1:], y[1:]
     xmin, xmax = np.minimum(ax, bx), np.maximum(ax, bx)
-    order = np.argsort(xmin, kind="stable")
-    sorted_min = xmin[order]
-    hi = np.searchsorted(sorted_min, xmax[order], side="right")
-    counts = np.maximum(hi - np.arange(m) - 1, 0)
-    total = int(counts.sum())
-    if total == 0:
-        return False
-    ks = np.repeat(np.arange(m), counts)
-    starts = np.cumsum(counts) - counts
-    js = np.arange(total) - np.repeat(starts, counts) + ks + 1
-    i, j = order[ks], order[js]
-    gap = np.abs(i - j)
-    keep = (gap > 1) & (gap != m - 1)
     ymin, ymax = np.minimum(ay, by), np.maximum(ay, by)
-    keep &= (ymin[i] <= ymax[j]) & (ymin[j] <= ymax[i])
-    i, j = i[keep], j[keep]
-    if len(i) == 0:
-        return False
-    p1x, p1y, p2x, p2y = ax[i], ay[i], bx[i], by[i]
-    p3x, p3y, p4x, p4y = ax[j], ay[j], bx[j], by[j]
-    d1 = _orient(p3x, p3y, p4x, p4y, p1x, p1y)
-    d2 = _orient(p3x, p3y, p4x, p4y, p2x, p2y)
-    d3 = _orient(p1x, p1y, p2x, p2y, p3x, p3y)
-    d4 = _orient(p1x, p1y, p2x, p2y, p4x, p4y)
-    proper = (((d1 > 0) & (d2 < 0)) | ((d1 < 0) & (d2 > 0))) & (((d3 > 0) & (d4 < 0)) | ((d3 < 0) & (d4 > 0)))
-    touch = (((d1 == 0) & _on_segment(p3x, p3y, p4x, p4y, p1x, p1y))
-             | ((d2 == 0) & _on_segment(p3x, p3y, p4x, p4y, p2x, p2y))
-             | ((d3 == 0) & _on_segment(p1x, p1y, p2x, p2y, p3x, p3y))
-             | ((d4 == 0) & _on_segment(p1x, p1y, p2x, p2y, p4x, p4y)))
-    return bool(np.any(proper | touch))
+
+    # Strips as high as the mean edge: an edge is in two or three of them on average.
+    height = float(np.mean(ymax - ymin)) or 1.0
+    low = np.floor(ymin / height).astype(np.int64)
+    n = np.floor(ymax / height).astype(np.int64) - low + 1
+    edge = np.repeat(np.arange(m), n)
+    strip = low[edge] + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n)
+    # Strips are laid side by side on one axis, so one sort serves all of them. Rounding
+    # there can only add candidates, which the exact test then settles.
+    width = 2.0 * float(xmax.max() - xmin.min()) + 1.0
+    base = (strip - strip.min()) * width - xmin.min()
+    slack = 4 * np.spacing(np.abs(base).max() + width)
+    order = np.argsort(base + xmin[edge], kind="stable")
+    edge, begin, end = edge[order], (base + xmin[edge])[order], (base + xmax[edge] + slack)[order]
+    counts = np.searchsorted(begin, end, side="right") - np.arange(len(edge)) - 1
+    reached = np.cumsum(counts)
+
+    def cross(i: np.ndarray, j: np.ndarray) -> bool:
+        gap = np.abs(i - j)
+        keep = (gap > 1) & (gap != m - 1) & (ymin[i] <= ymax[j]) & (ymin[j] <= ymax[i])
+        i, j = i[keep], j[keep]
+        p1x, p1y, p2x, p2y = ax[i], ay[i], bx[i], by[i]
+        p3x, p3y, p4x, p4y = ax[j], ay[j], bx[j], by[j]
+        d1 = _orient(p3x, p3y, p4x, p4y, p1x, p1y)
+        d2 = _orient(p3x, p3y, p4x, p4y, p2x, p2y)
+        d3 = _orient(p1x, p1y, p2x, p2y, p3x, p3y)
+        d4 = _orient(p1x, p1y, p2x, p2y, p4x, p4y)
+        proper = (((d1 > 0) & (d2 < 0)) | ((d1 < 0) & (d2 > 0))) & (((d3 > 0) & (d4 < 0)) | ((d3 < 0) & (d4 > 0)))
+        touch = (((d1 == 0) & _on_segment(p3x, p3y, p4x, p4y, p1x, p1y))
+                 | ((d2 == 0) & _on_segment(p3x, p3y, p4x, p4y, p2x, p2y))
+                 | ((d3 == 0) & _on_segment(p1x, p1y, p2x, p2y, p3x, p3y))
+                 | ((d4 == 0) & _on_segment(p1x, p1y, p2x, p2y, p4x, p4y)))
+        return bool(np.any(proper | touch))
+
+    start = 0
+    while start < len(edge):
+        done = reached[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(reached, done + PAIRS_AT_ONCE, side="right")))
+        some = counts[start:stop]
+        first = np.repeat(np.arange(start, stop), some)
+        second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(some) - some, some)
+        if cross(edge[first], edge[second]):
+            return True
+        start = stop
+    return False
 
 
 def _lengths(arr: pa.Array) -> np.ndarray:

@@ -105,3 +105,11 @@ def test_nearest_cell_has_every_spine_postcode(spark, medium):
     got = layers.nearest_cell
     assert got.count() == layers.spine.count()
     assert got.where(F.col("cell_id").isNull()).count() == 0
+
+
+def test_polygon_of_thousands_of_parts(spark):
+    parts = [[[[x, y], [x + 6, y], [x + 6, y + 6], [x, y + 6], [x, y]]] for x in range(0, 600, 10) for y in range(0, 600, 10)]
+    polys = polygons(spark, {"p": {"type": "MultiPolygon", "coordinates": parts}})
+    pts = [(f"{x},{y}", float(x), float(y)) for x in range(-3, 610, 7) for y in range(1, 610, 11)]
+    inside = sorted((n, "p") for n, x, y in pts if 0 < x < 596 and y < 596 and 0 < x % 10 < 6 and 0 < y % 10 < 6)
+    assert matches(spark, pts, polys, 50.0) == inside
