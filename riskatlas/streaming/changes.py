@@ -10,10 +10,14 @@ lines. The reduction is associative and commutative: merging file by file,
 in several runs, or all at once gives the same table.
 
 Each merge runs as a micro-batch of a Structured Streaming query over the
-landing folder. Batch ``n`` writes state version ``n`` from version ``n-1``;
-the checkpoint fixes the files of each batch, so after a stop the query
-resumes with the first file not yet merged and a re-run batch rewrites its
-own version.
+landing folder. Batch ``n`` writes version ``n`` of the state; the checkpoint
+fixes the files of each batch, so after a stop the query resumes with the first
+file not yet merged and a re-run batch rewrites its own version.
+
+A version holds only some of the latest batches: of the first ``k`` batches, the
+last one's version covers as many as the lowest set bit of ``k`` says (1, 2, 1, 4, 1, 2, 1, 8
+and so on). So most batches write little more than their own lines, a line is rewritten
+about log2(batches) times in all, and readers merge about as many versions.
 """
 
 from __future__ import annotations
@@ -75,8 +79,8 @@ def _version_path(root: str, n: int) -> str:
     return f"{root}/v={n:012d}"
 
 
-def _latest_version(spark: SparkSession, root: str, below: int) -> int | None:
-    """Greatest committed version under ``root`` less than ``below``."""
+def _latest_version(spark: SparkSession, root: str) -> int | None:
+    """Greatest committed version under ``root``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -87,24 +91,32 @@ def _latest_version(spark: SparkSession, root: str, below: int) -> int | None:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name[2:])
-            if n < below:
-                found.append(n)
+            found.append(int(name[2:]))
     return max(found) if found else None
 
 
+def versions_of(batches: int, after: int = 0) -> list[int]:
+    """Versions that together hold the batches from number ``after`` up to the first ``batches``."""
+    found = []
+    while batches > after:
+        found.append(batches - 1)
+        batches &= batches - 1
+    return found
+
+
+def _read_versions(spark: SparkSession, root: str, versions: list[int]) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(*[_version_path(root, n) for n in versions])
+
+
 def start_change_merge(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                        max_files_per_trigger: int | None = None, glob: str | None = None) -> StreamingQuery:
     """Merge the files not yet applied into the persistent state, as upserts."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev_n = _latest_version(spark, state_root, batch_id)
-        new_lines = change_lines(batch).select(*LINE_COLUMNS, "__rank")
-        if prev_n is None:
-            merged = reduce_changes(new_lines)
-        else:
-            prev = spark.read.schema(STATE_SCHEMA).parquet(_version_path(state_root, prev_n))
-            merged = reduce_changes(prev.unionByName(new_lines))
-        merged.write.mode("overwrite").parquet(_version_path(state_root, batch_id))
+        lines = change_lines(batch).select(*LINE_COLUMNS, "__rank")
+        absorbed = versions_of(batch_id, after=batch_id & (batch_id + 1))
+        if absorbed:
+            lines = lines.unionByName(_read_versions(spark, state_root, absorbed))
+        reduce_changes(lines).write.mode("overwrite").parquet(_version_path(state_root, batch_id))
 
     stream = read_landing(spark, landing, max_files_per_trigger, glob)
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge).trigger(
@@ -112,9 +124,8 @@ def start_change_merge(spark: SparkSession, landing: str, state_root: str, check
 
 
 def read_current_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest committed state, deletes removed."""
-    n = _latest_version(spark, state_root, 2**62)
-    if n is None:
+    """The state after the latest committed batch, deletes removed."""
+    last = _latest_version(spark, state_root)
+    if last is None:
         return spark.createDataFrame([], SALES_TEXT_SCHEMA)
-    state = spark.read.schema(STATE_SCHEMA).parquet(_version_path(state_root, n))
-    return current_state(state)
+    return current_state(reduce_changes(_read_versions(spark, state_root, versions_of(last + 1))))
