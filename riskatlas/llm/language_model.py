@@ -1,172 +1,152 @@
 """How usual a document's wording is: stupid-backoff scores from the corpus itself.
 
-Each word is scored by the word before it. If the pair also occurs in the rest of the
-corpus, the score is the pair's share of all that follows its first word. Otherwise it
-is 0.4 times the second word's share of all words. Pairs are counted without the
-document's own, or else every document would know itself.
-
-The pair table is as large as the corpus, so it is never collected: pairs of all
-documents are partitioned by hash, each gets its count where it lands, and the scores
-go back summed by document. Only what has a size bound is broadcast: the words that
-make up at least a millionth of the corpus (all others are one unknown word), and the pairs
-of its most common words, which would overload single partitions.
+Each word is scored by the words before it. If the run of words also occurs in the rest
+of the corpus, the score is the run's share of all that follows its beginning. Otherwise
+it is 0.4 times the score by one word less, and at last the word's share of all words.
+Runs are counted without the document's own, or else every document would know itself.
+
+Every word and run counts, however rare, so the table of counts is as large as the corpus
+and is never collected or broadcast. The texts are cut into slices of a few megabytes. A
+slice sends the hashes of its distinct runs, sorted and packed, to buckets by hash. A bucket
+adds up the counts of all slices and sends each slice its totals back in the same order,
+and there the slice's text meets them. A very common run reaches its bucket once for each
+slice, so it doesn't overload it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskatlas.llm.storage import stored
-from riskatlas.llm.words import Texts, hash_spans, mix, text_slices
+from riskatlas.llm.words import Texts, hash_spans, text_slices, windows
 
 BACKOFF = 0.4
-#: A word with at least one in so many of the corpus is known; at most this many are.
-KNOWN_SHARE = 1 << 20
-#: A word with at least one in so many is common; pairs of two common words are counted beforehand.
-COMMON_SHARE = 1000
-WIDTH = np.int64(1 << 21)
+#: Bytes of text in a slice, and about how many runs of words meet in a bucket.
+SLICE = 1 << 22
+BUCKET_RUNS = 1 << 22
+PACKED = "bucket long, slice long, data binary"
 
 
-def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    starts, ends, rows = texts.words()
-    return hash_spans(texts.data, starts, ends).view(np.int64), rows
-
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit integers, compressed with all first bytes first, then all second bytes and so on."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in text_slices(batch.column("text"), lower=True):
-            words, n = np.unique(word_hashes(texts)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], names=["word", "n"])
-
-
-@dataclass
-class Vocabulary:
-    """Known words, sorted by hash, with their counts. Number 0 is the unknown word."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-    total: int
-    common: np.ndarray
-
-    def numbers(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(words), dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, at + 1, 0)
-
-    def pairs(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct pairs of each text as (row, pair, count), then the first word of
-        each text that has one as (row, word)."""
-        words, rows = word_hashes(texts)
-        numbers = self.numbers(words)
-        inside = rows[1:] == rows[:-1]
-        keys = (numbers[:-1] * WIDTH + numbers[1:])[inside]
-        own = rows[:-1][inside]
-        order = np.lexsort((keys, own))
-        keys, own = keys[order], own[order]
-        new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (own[1:] != own[:-1]))[:len(keys)])
-        first = np.flatnonzero(np.append(True, ~inside)[:len(words)])
-        return own[new], keys[new], np.diff(np.append(new, len(keys))), rows[first], numbers[first]
-
-    def are_common(self, keys: np.ndarray) -> np.ndarray:
-        return self.common[keys // WIDTH] & self.common[keys % WIDTH]
-
-    def scores(self, keys: np.ndarray, own: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
-        """Log scores of pairs that occur ``own`` times in a document, summed over these."""
-        elsewhere = everywhere - own
-        seen = np.log(np.maximum(elsewhere, 1) / self.counts[keys // WIDTH])
-        return own * np.where(elsewhere > 0, seen, np.log(BACKOFF) + self.word_scores(keys % WIDTH))
-
-    def word_scores(self, numbers: np.ndarray) -> np.ndarray:
-        return np.log(self.counts[numbers] / self.total)
-
-
-def learn(texts: DataFrame) -> Vocabulary:
-    counts = stored(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    known = counts.where(F.col("n") >= max(2, total / KNOWN_SHARE)).toArrow().sort_by("word")
-    n = known["n"].to_numpy()
-    n = np.concatenate(([max(1, total - n.sum())], n))
-    return Vocabulary(known["word"].to_numpy(), n, total, n >= max(2, total / COMMON_SHARE))
-
-
-def count_common_pairs(vocabulary: Vocabulary):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in text_slices(batch.column("text"), lower=True):
-                _, keys, n, _, _ = vocabulary.pairs(texts)
-                common = vocabulary.are_common(keys)
-                keys, at = np.unique(keys[common], return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys), pa.array(np.bincount(at, weights=n[common], minlength=len(keys)).astype(np.int64))], names=["pair", "n"])
 
-    return count
+def unpack(data: bytes) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=8 * n, codec="zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).ravel()
 
 
-def spread_pairs(vocabulary: Vocabulary, common_pairs: np.ndarray, common_counts: np.ndarray):
-    """For each document its other pairs, and one row with its words and the score of
-    all that is known here. That row has a negative pair made from the id, so these
-    rows are spread as well."""
+def runs(texts: Texts, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Hashes of all runs of 1 to ``order`` words, shorter ones first; for each length the
+    index of each run's first word; and the row of each word."""
+    starts, ends, rows = texts.words()
+    words = hash_spans(texts.data, starts, ends)
+    found = [windows(words, rows, size) for size in range(1, order + 1)]
+    return np.concatenate([keys for keys, _ in found]), [at for _, at in found], rows
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = np.asarray(batch.column("doc_id"))
-            for texts in text_slices(batch.column("text"), lower=True):
-                rows, keys, n, with_words, first = vocabulary.pairs(texts)
-                common = vocabulary.are_common(keys)
-                everywhere = common_counts[np.searchsorted(common_pairs, keys[common])] if common.any() else n[:0]
-                here = np.bincount(rows[common], weights=vocabulary.scores(keys[common], n[common], everywhere), minlength=len(texts)).astype(np.float64)
-                here[with_words] += vocabulary.word_scores(first)
-                sizes = np.bincount(texts.words()[2], minlength=len(texts))
-                own = ids[texts.first:texts.first + len(texts)]
-                marks = -1 - (mix(own.astype(np.uint64)) >> np.uint64(2)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate((own, own[rows[~common]]))), pa.array(np.concatenate((marks, keys[~common]))),
-                     pa.array(np.concatenate((sizes, n[~common])).astype(np.int32)),
-                     pa.array(np.concatenate((here, np.zeros((~common).sum()))), mask=np.arange(len(own) + (~common).sum()) >= len(own))],
-                    names=["doc_id", "pair", "n", "known"])
 
-    return spread
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n = sum(len(texts.words()[0]) for texts in text_slices(batch.column("text")))
+        yield pa.RecordBatch.from_arrays([pa.array([n])], names=["n"])
 
 
-def score_pairs(vocabulary: Vocabulary):
-    """Words and scores of counted pairs, summed by document batch by batch."""
+def send_runs(order: int, buckets: int):
+    """For each slice its rows, in a bucket of their own, and its distinct runs with their
+    counts, packed for each bucket."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, keys, n, everywhere = (np.asarray(batch.column(c)) for c in ("doc_id", "pair", "n", "everywhere"))
-            scores, pairs = np.array(batch.column("known").fill_null(0.0)), keys >= 0
-            scores[pairs] = vocabulary.scores(keys[pairs], n[pairs].astype(np.int64), everywhere[pairs])
-            own, at = np.unique(ids, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(own), pa.array(np.bincount(at, weights=np.where(pairs, 0, n), minlength=len(own)).astype(np.int64)),
-                 pa.array(np.bincount(at, weights=scores, minlength=len(own)))], names=["doc_id", "n_words", "log_score"])
+            for texts in text_slices(batch.column("text"), lower=True, size=SLICE):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.slice(texts.first, len(texts)))
+                to, data = [-1 - number], [sink.getvalue().to_pybytes()]
+                keys = np.sort(runs(texts, order)[0])
+                new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+                n, keys = np.diff(np.append(new, len(keys))), keys[new]
+                places = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+                cuts = np.flatnonzero(np.append(True, places[1:] != places[:-1])[:len(keys)])
+                for a, b in zip(cuts, np.append(cuts[1:], len(keys)), strict=True):
+                    to.append(int(places[a]))
+                    data.append(pack(np.concatenate((np.diff(keys[a:b], prepend=np.uint64(0)), n[a:b].astype(np.uint64)))))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(to, pa.int64()), pa.array(np.full(len(to), number)), pa.array(data, pa.binary())], names=["bucket", "slice", "data"])
+                number += 1
+
+    return send
+
+
+def add_up(bucket: pa.Table) -> pa.Table:
+    """Each slice's runs in this bucket replaced by their counts in all slices."""
+    if bucket["bucket"][0].as_py() < 0:
+        return bucket
+    sent = [np.split(unpack(data.as_py()), 2) for data in bucket["data"]]
+    _, at = np.unique(np.concatenate([np.cumsum(gaps, dtype=np.uint64) for gaps, _ in sent]), return_inverse=True)
+    everywhere = np.bincount(at, weights=np.concatenate([n for _, n in sent])).astype(np.uint64)[at]
+    back = np.split(everywhere, np.cumsum([len(n) for _, n in sent])[:-1])
+    return bucket.set_column(2, "data", pa.array([pack(n) for n in back], pa.binary()))
+
+
+def score_slice(order: int, total: int):
+    """Words and log score of each row of a slice, from its text and the counts of its runs."""
+
+    def score(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by("bucket")
+        rows = pa.ipc.open_stream(parts["data"][0].as_py()).read_all().combine_chunks().to_batches()[0]
+        texts, = text_slices(rows.column("text"), lower=True, size=SLICE)
+        keys, starts, row = runs(texts, order)
+        log_scores = np.zeros(len(row))
+        if len(row):
+            everywhere = np.concatenate([unpack(data.as_py()) for data in parts["data"][1:]]).astype(np.int64)
+            by_key = np.argsort(keys, kind="stable")
+            keys, own_row = keys[by_key], np.concatenate([row[at] for at in starts])[by_key]
+            other = np.append(True, keys[1:] != keys[:-1])
+            counts, elsewhere = np.empty(len(keys), dtype=np.int64), np.empty(len(keys), dtype=np.int64)
+            counts[by_key] = everywhere[np.cumsum(other) - 1]
+            first = np.flatnonzero(other | np.append(True, own_row[1:] != own_row[:-1]))
+            own = np.diff(np.append(first, len(keys)))
+            elsewhere[by_key] = counts[by_key] - np.repeat(own, own)
+            bounds = np.cumsum([len(at) for at in starts])[:-1]
+            counts, elsewhere = np.split(counts, bounds), np.split(elsewhere, bounds)
+            log_scores = np.log(counts[0] / total)
+            beginning = counts[0]
+            for size in range(2, order + 1):
+                at, seen = starts[size - 1], elsewhere[size - 1]
+                last = at + size - 1
+                log_scores[last] = np.where(seen > 0, np.log(np.maximum(seen, 1) / beginning[at]), np.log(BACKOFF) + log_scores[last])
+                beginning = np.zeros(len(row), dtype=np.int64)
+                beginning[at] = counts[size - 1]
+        return pa.table({"doc_id": rows.column("doc_id"), "n_words": np.bincount(row, minlength=len(texts)),
+                         "log_score": np.bincount(row, weights=log_scores, minlength=len(texts)).astype(np.float64)})
 
     return score
 
 
-def language_scores(docs: DataFrame) -> DataFrame:
+def language_scores(docs: DataFrame, order: int = 2) -> DataFrame:
     """``doc_id, n_words, log_score, perplexity`` for each doc_id of ``docs`` (``doc_id``,
-    ``text``; other columns are ignored).
+    ``text``; other columns are ignored), by runs of up to ``order`` words.
 
     Words are runs outside ASCII white space, A-Z lower-cased; the first one is scored by
     its share alone. ``perplexity`` is the inverse of the words' geometric mean score. Both
     scores are null where there are no words, as in null texts. Rows that repeat an id are
-    parts of one document, though each has a first word and its own pairs; rows
+    parts of one document, though each has a first word and its own runs; rows
     without an id can't be reported and are left out.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    vocabulary = learn(texts)
-    common = texts.mapInArrow(count_common_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow().sort_by("pair")
-    pairs = texts.mapInArrow(spread_pairs(vocabulary, common["pair"].to_numpy(), common["n"].to_numpy()), "doc_id long, pair long, n int, known double")
-    counted = pairs.withColumn("everywhere", F.sum("n").over(Window.partitionBy("pair")))
-    return (counted.mapInArrow(score_pairs(vocabulary), "doc_id long, n_words long, log_score double")
+    total = texts.mapInArrow(count_words, "n long").agg(F.sum("n")).first()[0] or 0
+    sent = texts.mapInArrow(send_runs(order, total * order // BUCKET_RUNS + 1), PACKED)
+    counted = sent.groupBy("bucket").applyInArrow(add_up, PACKED)
+    return (counted.groupBy("slice").applyInArrow(score_slice(order, total), "doc_id long, n_words long, log_score double")
             .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))
             .select("doc_id", "n_words", F.when(F.col("n_words") > 0, F.col("log_score")).alias("log_score"),
                     F.when(F.col("n_words") > 0, F.exp(-F.col("log_score") / F.col("n_words"))).alias("perplexity")))

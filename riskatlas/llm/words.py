@@ -107,8 +107,8 @@ class Texts:
         return self.spans(WHITE[self.data])
 
 
-def text_slices(column: pa.Array, lower: bool = False) -> Iterator[Texts]:
-    """The rows of a string column (null counts as empty), a few megabytes at a
+def text_slices(column: pa.Array, lower: bool = False, size: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The rows of a string column (null counts as empty), ``size`` bytes at a
     time. A longer text comes alone. ``lower`` turns A-Z into a-z."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     _, offsets, data = column.buffers()
@@ -116,7 +116,7 @@ def text_slices(column: pa.Array, lower: bool = False) -> Iterator[Texts]:
     data = np.frombuffer(data, dtype=np.uint8) if data else np.empty(0, dtype=np.uint8)
     i = 0
     while i < len(column):
-        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, side="right")) - 1)
+        j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, side="right")) - 1)
         part = data[offsets[i]:offsets[j]]
         yield Texts(i, LOWER[part] if lower else part, offsets[i:j + 1] - offsets[i])
         i = j
