@@ -15,9 +15,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Site rules: a host (with its subdomains), then the beginning of the path.
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
-#: Patterns for URLs that no site rule fits: the words of each match, and the regular expression.
+#: Patterns for URLs that no site rule fits: the words that every match has, and the regular expression.
+#: Spellings with other words, such as "free-bets" and "freebets", are patterns of their own.
 PATTERNS = [("block", "pills", r"\bpills\b"), ("block", "casino", r"\bcasino\b"), ("block", "spam", r"\bspam\b"),
-            ("block", "adult", r"\badult\b"), ("block", "ads track", r"\bads-track\b"), ("block", "free bets", r"\bfree-?bets\b")]
+            ("block", "adult", r"\badult\b"), ("block", "ads track", r"\bads-track\b"), ("block", "free bets", r"\bfree-bets\b"), ("block", "freebets", r"\bfreebets\b")]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -41,7 +42,7 @@ def rule_table(spark: SparkSession, site_rules: list[tuple[str, str]], patterns:
     rows = [(rule, verdict, True, None) for verdict, rule in site_rules] + [(regex, verdict, False, text) for verdict, text, regex in patterns]
     site = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?\Q"), F.col("rule"), F.lit(r"\E"))
     return spark.createDataFrame(rows, "rule string, verdict string, is_site boolean, whole string").select(
-        "rule", "verdict", "is_site", F.when(F.col("is_site"), site).otherwise(F.col("rule")).alias("regex"),
+        "rule", "verdict", "is_site", F.when(F.col("is_site"), site).otherwise(F.concat(F.lit("(?i)"), "rule")).alias("regex"),
         F.coalesce("whole", F.regexp_replace("rule", r"[A-Za-z0-9]+\z", "")).alias("whole"))
 
 
@@ -62,8 +63,8 @@ def judged(pages: DataFrame, site_rules: list[tuple[str, str]] = SITE_RULES, pat
     (``page_id``, ``url``; other columns are ignored).
 
     The longest site rule that fits decides. Where none does, ``rule`` is null and a URL
-    that matches a pattern gets that pattern's verdict, block before allow; all
-    others are allowed. Null and malformed URLs have an empty host and path and are allowed.
+    that matches a pattern, in upper or lower case, gets that pattern's verdict, block
+    before allow; all others are allowed. Null and malformed URLs have an empty host and path and are allowed.
     """
     host, path = url_parts(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))

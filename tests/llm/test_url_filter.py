@@ -32,6 +32,12 @@ def test_rules_equal_brute_force(spark):
                        "http://spam-farm.com/en/1"} - {u for u in URLS if brute_force(u)[2]}
 
 
+def test_patterns_match_every_spelling_and_case(spark):
+    urls = ["http://freebets.com/", "http://free-bets.com/", "http://a.net/Casino/", "http://a.net/FreeBets", "http://a.net/free/bets", "http://a.net/freebet"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [r.verdict for r in judged(pages).orderBy("page_id").collect()] == ["block"] * 4 + ["allow"] * 2
+
+
 def test_empty_table_and_rules_without_words(spark):
     pages = spark.createDataFrame([(1, "http://a.org/b")], "page_id long, url string")
     assert judged(pages.limit(0)).count() == 0
