@@ -11,14 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskatlas.llm.unwanted_sites import PATTERNS
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 #: Site rules: a host (with its subdomains), then the beginning of the path.
 SITE_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
-#: Patterns for URLs that no site rule fits: the words that every match has, and the regular expression.
-#: Spellings with other words, such as "free-bets" and "freebets", are patterns of their own.
-PATTERNS = [("block", "pills", r"\bpills\b"), ("block", "casino", r"\bcasino\b"), ("block", "spam", r"\bspam\b"),
-            ("block", "adult", r"\badult\b"), ("block", "ads track", r"\bads-track\b"), ("block", "free bets", r"\bfree-bets\b"), ("block", "freebets", r"\bfreebets\b")]
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -64,7 +62,9 @@ def judged(pages: DataFrame, site_rules: list[tuple[str, str]] = SITE_RULES, pat
 
     The longest site rule that fits decides. Where none does, ``rule`` is null and a URL
     that matches a pattern, in upper or lower case, gets that pattern's verdict, block
-    before allow; all others are allowed. Null and malformed URLs have an empty host and path and are allowed.
+    before allow; all others are allowed. Each of ``patterns`` is a verdict, the words that
+    every match has, and the regular expression; a spelling with other words, such as
+    "freebets" for "free-bets", is a pattern of its own. Null and malformed URLs have an empty host and path and are allowed.
     """
     host, path = url_parts(F.col("url"))
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))

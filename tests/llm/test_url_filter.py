@@ -33,11 +33,19 @@ def test_rules_equal_brute_force(spark):
 
 
 def test_patterns_match_every_spelling_and_case(spark):
-    urls = ["http://freebets.com/", "http://free-bets.com/", "http://a.net/Casino/", "http://a.net/FreeBets", "http://a.net/free/bets", "http://a.net/freebet"]
+    urls = ["http://freebets.com/", "http://free-bets.com/", "http://a.net/Casino/", "http://a.net/FreeBets", "http://a.net/free/bets", "http://a.net/freebetsy"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     assert [r.verdict for r in judged(pages).orderBy("page_id").collect()] == ["block"] * 4 + ["allow"] * 2
 
 
+def test_unwanted_sites_of_many_names_are_blocked(spark):
+    # Made-up addresses.
+    blocked = ["http://payday-loans.net/", "http://best.viagra4u-viagra.com/", "http://a.net/warez/x", "http://ads.b.com/1", "http://replicawatches.net/", "http://bet.c.com/"]
+    allowed = ["http://a.net/classified/ads/7", "http://a.net/betting-shop-to-let", "http://downloads.b.com/", "http://homes.net/loans/guide"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    assert [r.verdict for r in judged(pages).orderBy("page_id").collect()] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_empty_table_and_rules_without_words(spark):
     pages = spark.createDataFrame([(1, "http://a.org/b")], "page_id long, url string")
     assert judged(pages.limit(0)).count() == 0
