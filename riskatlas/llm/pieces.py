@@ -30,7 +30,7 @@ from riskatlas.llm.words import Texts, hash_spans, text_slices
 
 #: A process forgets its segments once it holds so many.
 KEPT_SEGMENTS = 250_000
-ENCODED = ("doc_id long, ids array<int>, score double, "
+ENCODED = ("doc_id long, ids array<int>, exact boolean, score double, "
            "alternatives array<struct<score: double, changes: array<struct<first: int, last: int, ids: array<int>>>>>")
 
 
@@ -56,6 +56,22 @@ def vocabulary(model_file: str) -> tuple[tuple[bytes, int, int], ...]:
     return tuple((piece, *v) for piece, v in found.items())
 
 
+class Speller:
+    """The bytes of every piece, one after the other, and where each id's begin."""
+
+    def __init__(self, pieces: tuple[tuple[bytes, int, int], ...]):
+        by_id = {k: piece for piece, k, _ in pieces}
+        every = [by_id.get(k, b"") for k in range(max(by_id) + 1)]
+        self.data = np.frombuffer(b"".join(every), dtype=np.uint8)
+        self.starts = np.concatenate(([0], np.cumsum([len(piece) for piece in every])))
+
+    def spelled(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that ``ids`` stand for, and the offsets of the ids in them."""
+        sizes = self.starts[ids + 1] - self.starts[ids]
+        upto = np.concatenate(([0], np.cumsum(sizes)))
+        return self.data[np.repeat(self.starts[ids] - upto[:-1], sizes) + np.arange(upto[-1])], upto
+
+
 class Segmenter:
     """Best paths of segments, kept by the segments' hashes."""
 
@@ -155,14 +171,14 @@ def encoder(pieces: tuple[tuple[bytes, int, int], ...], n_best: int):
         [("first", pa.int32()), ("last", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = segmenter(pieces)
+        own, speller = segmenter(pieces), Speller(pieces)
         for batch in batches:
             text = pc.fill_null(batch.column("text"), "")
             text = pc.if_else(pc.equal(text, ""), "", pc.binary_join_element_wise("", text, " "))
             for part in text_slices(text):
-                yield encode_slice(own, part, batch.column("doc_id").slice(part.first, len(part)))
+                yield encode_slice(own, speller, part, batch.column("doc_id").slice(part.first, len(part)))
 
-    def encode_slice(own: Segmenter, part: Texts, doc_ids: pa.Array) -> pa.RecordBatch:
+    def encode_slice(own: Segmenter, speller: Speller, part: Texts, doc_ids: pa.Array) -> pa.RecordBatch:
         data, offsets = part.data, part.offsets
         cut = np.ones(len(data), dtype=bool)
         cut[1:] = ~own.joined[data[:-1].astype(np.int64) * 256 + data[1:]]
@@ -174,6 +190,10 @@ def encoder(pieces: tuple[tuple[bytes, int, int], ...], n_best: int):
         upto = np.concatenate(([0], np.cumsum(sizes)))
         ids = own.ids[np.repeat(own.starts[rows] - upto[:-1], sizes) + np.arange(upto[-1])] if len(rows) else rows
         bounds = np.searchsorted(starts, offsets)
+        back, places = speller.spelled(ids)
+        places = places[upto[bounds]]
+        exact = [np.array_equal(back[places[k]:places[k + 1]], data[offsets[k]:offsets[k + 1]]) for k in range(len(part))]
+        del back
         totals = np.concatenate(([0], np.cumsum(own.scores[rows]))) if len(rows) else np.zeros(1)
         losses, others = own.losses[rows] if len(rows) else rows, []
         for a, b, best in zip(bounds[:-1], bounds[1:], totals[bounds[1:]] - totals[bounds[:-1]], strict=True):
@@ -185,18 +205,19 @@ def encoder(pieces: tuple[tuple[bytes, int, int], ...], n_best: int):
                 {"first": upto[k] - upto[a], "last": upto[k + 1] - upto[a], "ids": new} for k, new in sorted(changes.items())]}
                 for loss, changes in merged(lists, n_best)[1:]])
         return pa.RecordBatch.from_arrays(
-            [doc_ids, pa.ListArray.from_arrays(upto[bounds].astype(np.int32), ids.astype(np.int32)),
+            [doc_ids, pa.ListArray.from_arrays(upto[bounds].astype(np.int32), ids.astype(np.int32)), pa.array(exact, pa.bool_()),
              pa.array((totals[bounds[1:]] - totals[bounds[:-1]]) / 10_000), pa.array(others, type=kind)],
-            names=["doc_id", "ids", "score", "alternatives"])
+            names=["doc_id", "ids", "exact", "score", "alternatives"])
 
     return encode
 
 
 def encoded(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
-    """``doc_id, ids, score, alternatives`` for each row of ``docs`` (``doc_id``, ``text``;
+    """``doc_id, ids, exact, score, alternatives`` for each row of ``docs`` (``doc_id``, ``text``;
     other columns are ignored).
 
-    ``ids`` is the best segmentation and ``score`` its total. ``alternatives`` holds the
+    ``ids`` is the best segmentation and ``score`` its total. The ids of every text are decoded
+    again, and ``exact`` tells whether that gave the same bytes. ``alternatives`` holds the
     next ``n_best - 1``, fewer if the text has no more, each as the changes that lead
     to it: pieces ``first`` to before ``last`` of ``ids`` become the given ones. Null and
     empty texts have no pieces. As in SentencePiece, a space is put before the
@@ -209,13 +230,13 @@ def encoded(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
 
 def decoded(model_file: str):
     """A column function from piece ids back to the text."""
-    by_id = {k: piece for piece, k, _ in vocabulary(model_file)}
+    speller = Speller(vocabulary(model_file))
 
     @F.arrow_udf(StringType())
     def decode(ids: pa.Array) -> pa.Array:
         out = []
         for own in ids:
-            text = b"".join([by_id[k] for k in own.as_py() or ()])
+            text = speller.spelled(own.values.to_numpy())[0].tobytes() if own.is_valid else b""
             out.append(text[1:].decode("utf-8", "replace"))
         return pa.array(out, type=pa.string())
 

@@ -1,9 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskatlas.llm.pieces import decoded, default_model, document_pieces, encoded, vocabulary
+from riskatlas.llm.pieces import decoded, default_model, document_pieces, encoded, encoder, vocabulary
 
 TEXTS = [None, "", " ", "a", "The house, the house.", "  two  spaces ", "tab\tnew\nline", "naïve 漢字 😀 ѣ", "x.y-z", "=" * 700,
          "z" * 3000, "▁ literal", "The house, the house."]
@@ -47,6 +48,14 @@ def test_exact_round_trip(spark):
     assert encoded(docs.limit(0), default_model()).count() == 0
 
 
+def test_every_text_is_decoded_and_compared(spark, small):
+    assert [r.exact for r in document_pieces(spark, small).select("exact").distinct().collect()] == [True]
+    # A vocabulary made up for the test: a second entry for an id spells "b" wrongly.
+    pieces = ((b" ", 0, -1), (b"a", 1, -1), (b"b", 2, -1), (b"c", 2, -1))
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": ["a a", "ab", None, "aca"]})
+    assert [x for b in encoder(pieces, 1)(iter([batch])) for x in b["exact"].to_pylist()] == [True, False, True, True]
+
+
 def test_whole_corpus_round_trip(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     back = document_pieces(spark, medium).select("doc_id", decoded(default_model())("ids").alias("back"))
