@@ -58,7 +58,7 @@ def assigned(batch: pa.RecordBatch, codebooks: np.ndarray, scale: int) -> Iterat
     parts, _, size = codebooks.shape
     for first in range(0, batch.num_rows, BLOCK):
         numbers = whole_numbers(batch.column("vector").slice(first, BLOCK), parts * size, scale)
-        numbers = numbers.reshape(-1, parts, size)
+        numbers = numbers.reshape(len(numbers), parts, size)
         found = [nearest(numbers[:, p], codebooks[p]) for p in range(parts)]
         yield first, numbers, np.stack([f[0] for f in found], axis=1), np.stack([f[1] for f in found], axis=1)
 
@@ -106,7 +106,7 @@ def trained(vectors: DataFrame, parts: int, entries: int, rounds: int, scale: in
     start = (vectors.join(F.broadcast(smallest), "vec_id").groupBy("vec_id").agg(F.min("vector").alias("vector"))
              .orderBy("vec_id").select("vector").toArrow())
     first = whole_numbers(start["vector"].combine_chunks(), parts * size, scale) if len(start) else np.zeros((1, parts * size), np.int64)
-    codebooks = np.ascontiguousarray(first.reshape(-1, parts, size).transpose(1, 0, 2))
+    codebooks = np.ascontiguousarray(first.reshape(len(first), parts, size).transpose(1, 0, 2))
     for _ in range(rounds):
         sums = (vectors.select("vector").mapInArrow(entry_sums(codebooks, scale), "place long, n long, total long")
                 .groupBy("place").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).toArrow())
