@@ -1,7 +1,10 @@
 import random
+from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from riskatlas.llm.pieces import decoded, default_model, document_pieces, encoded, encoder, vocabulary
@@ -25,17 +28,35 @@ def changed(row, alternative):
     return ids
 
 
-def test_n_best_equal_all_paths_in_order(spark):
+def test_runners_up_equal_all_paths_in_order(spark):
+    """Each text is given in the parts that no piece goes across."""
     pieces = {p: (k, s) for p, k, s in vocabulary(default_model())}
-    texts = ["ab", "the.", "to be", "a.b.c", "houses"]
-    got = encoded(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), default_model(), n_best=6).collect()
-    for row in got:
-        want = sorted((s for s, _ in every_path(f" {texts[row.doc_id]}".encode(), pieces)), reverse=True)[:6]
-        scores = [row.score, *[a.score for a in row.alternatives]]
-        assert scores == pytest.approx([s / 10_000 for s in want])
-        score = {k: s for k, s in pieces.values()}
-        every = [list(row.ids), *[changed(row, a) for a in row.alternatives]]
-        assert [sum(score[k] for k in ids) for ids in every] == want and len({tuple(x) for x in every}) == len(every)
+    score = {k: s for k, s in pieces.values()}
+    texts = [["ab"], ["the", "."], ["to", " be"], ["a", ".", "b", ".", "c"], ["houses"], ["Reorea"]]
+    docs = spark.createDataFrame([(k, "".join(parts)) for k, parts in enumerate(texts)], "doc_id long, text string")
+    for row in encoded(docs, default_model(), n_best=6).collect():
+        own = tuple(row.ids)
+        choices = []
+        for k, part in enumerate(texts[row.doc_id]):
+            paths = every_path(f"{' ' if k == 0 else ''}{part}".encode(), pieces)
+            best = max(s for s, _ in paths)
+            choices.append([(best - s, tuple(ids)) for s, ids in paths])
+        joined = lambda path: sum((ids for _, ids in path), ())
+        first = next(path for path in product(*choices) if joined(path) == own)
+        # What the tokenizer chose costs nothing.
+        costs = {joined(path): sum(c for (c, ids), (_, chosen) in zip(path, first, strict=True) if ids != chosen) for path in product(*choices)}
+        others = [tuple(changed(row, a)) for a in row.alternatives]
+        assert own not in others and len(set(others)) == len(others)
+        assert [costs[x] for x in others] == sorted(c for ids, c in costs.items() if ids != own)[:5]
+        assert [a.score for a in row.alternatives] == pytest.approx([sum(score[k] for k in x) / 10_000 for x in others])
+
+
+def test_ids_are_those_of_the_tokenizer(spark, medium):
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").collect()}
+    docs |= {-1 - k: t for k, t in enumerate(TEXTS) if "▁" not in (t or "")}
+    rows = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    assert {r.doc_id: r.ids for r in encoded(rows, default_model()).select("doc_id", "ids").collect()} == {k: tokenizer.encode(t or "") for k, t in docs.items()}
 
 
 def test_exact_round_trip(spark):
@@ -44,16 +65,16 @@ def test_exact_round_trip(spark):
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate(texts)], "doc_id long, text string, ids int")
     got = encoded(docs, default_model()).withColumn("back", decoded(default_model())("ids")).collect()
     assert {r.doc_id: r.back for r in got} == {k: t or "" for k, t in enumerate(texts)}
-    assert all(r.score >= a.score for r in got for a in r.alternatives)
     assert encoded(docs.limit(0), default_model()).count() == 0
 
 
 def test_every_text_is_decoded_and_compared(spark, small):
     assert [r.exact for r in document_pieces(spark, small).select("exact").distinct().collect()] == [True]
-    # A vocabulary made up for the test: a second entry for an id spells "b" wrongly.
-    pieces = ((b" ", 0, -1), (b"a", 1, -1), (b"b", 2, -1), (b"c", 2, -1))
-    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": ["a a", "ab", None, "aca"]})
-    assert [x for b in encoder(pieces, 1)(iter([batch])) for x in b["exact"].to_pylist()] == [True, False, True, True]
+    # A vocabulary made up for the test: the piece "b" is spelled wrongly.
+    pieces = tuple((b"?" if piece == b"b" else piece, k, score) for piece, k, score in vocabulary(default_model()) if piece != b"?")
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "text": ["a a", "\nb", None, "aca"]})
+    model = Path(default_model()).read_bytes()
+    assert [x for b in encoder(pieces, model, 1)(iter([batch])) for x in b["exact"].to_pylist()] == [True, False, True, True]
 
 
 def test_whole_corpus_round_trip(spark, medium):
