@@ -81,6 +81,19 @@ def extent(geom: Column | str) -> dict[str, Column]:
     return {"min_x": F.array_min(xs), "max_x": F.array_max(xs), "min_y": F.array_min(ys), "max_y": F.array_max(ys)}
 
 
+def curve_position(x: Column, y: Column, least_x: float, least_y: float, side: float) -> Column:
+    """Place of a point along a Z-shaped curve that fills a square, so that near points are mostly near on it."""
+    def spread(value: Column, least: float) -> Column:
+        cell = F.floor((value - least) / side * float(1 << 20))
+        out = F.greatest(F.least(cell, F.lit((1 << 20) - 1)), F.lit(0)).cast("long")
+        for shift in (16, 8, 4, 2, 1):  # moves the bits apart, so that the other coordinate's fit between them
+            kept = sum(((1 << shift) - 1) << k for k in range(0, 40, 2 * shift))
+            out = out.bitwiseOR(F.shiftleft(out, shift)).bitwiseAND(F.lit(kept).cast("long"))
+        return out
+
+    return spread(x, least_x).bitwiseOR(F.shiftleft(spread(y, least_y), 1))
+
+
 def vertex_mean(geom: Column | str) -> dict[str, Column]:
     """Plain mean of all stored vertices, closing vertices and holes included."""
     vs = all_vertices(geom)

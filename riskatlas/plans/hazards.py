@@ -9,6 +9,7 @@ from riskatlas.functions import geometry as G
 from riskatlas.functions.bands import erosion_band
 from riskatlas.functions.numbers import parse_double
 from riskatlas.functions.projection import bng_to_wgs84
+from riskatlas.operators.boxes import BOX, bounding_box, in_boxes
 from riskatlas.operators.coverage import covered_area
 from riskatlas.operators.polygons import clean_polygons, geometry_extent, meets_box
 from riskatlas.operators.profiling import shares
@@ -21,6 +22,8 @@ from riskatlas.sources.tables import FLOOD_FEATURE_SCHEMA
 
 # Test request box of the feature service, National Grid metres.
 DEFAULT_BOX = (350000.0, 150000.0, 450000.0, 250000.0)
+# Side of the squares in which features are counted to plan requests.
+REQUEST_SQUARE_M = 10_000.0
 
 
 def project_directory_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,6 +94,18 @@ def flood_features_in_box(spark: SparkSession, folder: str, box: tuple[float, fl
     return ff.where(meets_box(xmin, ymin, xmax, ymax)).select("feature_id", "layer").distinct()
 
 
+def flood_features_by_square(spark: SparkSession, folder: str, side: float = REQUEST_SQUARE_M) -> DataFrame:
+    """Features of each flood layer in every square of a grid over the layers: how much a request for that square
+    returns, which tells how to page a download. A feature on a border counts in each square it meets."""
+    features = Layers(spark, folder).flood_features.select("feature_id", "layer", bounding_box("shape").alias("bbox")).distinct()
+    spanned = features.agg(*[(F.floor(limit(f"bbox.{c}") / side)).alias(c) for limit, c in zip((F.min, F.min, F.max, F.max), BOX, strict=True)])
+    squares = spanned.select(F.explode(F.sequence("xmin", "xmax")).alias("column"), "ymin", "ymax").select("column", F.explode(F.sequence("ymin", "ymax")).alias("line"))
+    corner = {"xmin": F.col("column") * side, "ymin": F.col("line") * side}
+    squares = squares.select(*[v.alias(k) for k, v in corner.items()], F.struct(
+        corner["xmin"].alias("xmin"), corner["ymin"].alias("ymin"), (corner["xmin"] + side).alias("xmax"), (corner["ymin"] + side).alias("ymax")).alias("bbox"))
+    return in_boxes(features, squares).groupBy("layer", "xmin", "ymin").agg(F.count("*").alias("features"))
+
+
 def _layer_extent(df: DataFrame, geom_col: str, name: str) -> DataFrame:
     ext = geometry_extent(df.select(geom_col), geom_col)
     return ext.agg(

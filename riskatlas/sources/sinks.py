@@ -8,7 +8,9 @@ run stopped part way is never named as latest.
 GeoParquet is written by a Python data source: every task encodes its Arrow
 batches' geometry as WKB on the executor and writes one Parquet file with
 the ``geo`` footer key (encoding, geometry type and coordinate system); the
-driver then moves the files of successful tasks into place.
+driver then moves the files of successful tasks into place. Rows are laid out along a
+space-filling curve and carry their extents, so a reader that asks for a box skips
+most row groups.
 """
 
 from __future__ import annotations
@@ -26,13 +28,12 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskatlas.functions.geometry import to_geojson_coordinates
+from riskatlas.functions.geometry import curve_position, to_geojson_coordinates
 from riskatlas.functions.projection import bng_to_wgs84_struct
+from riskatlas.operators.boxes import BOX, bounding_box
+from riskatlas.sources.crs import BNG, COVERED, projjson
 from riskatlas.sources.wkb import encode_wkb_array
 
-BNG = "EPSG:27700"
-WGS84 = "EPSG:4326"
-
 
 def new_run_id() -> str:
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -108,10 +109,6 @@ class _Committed(WriterCommitMessage):
         self.rows = rows
 
 
-#: PROJJSON type and name of the coordinate systems that the jobs write.
-CRS_NAMES = {"EPSG:27700": ("ProjectedCRS", "OSGB36 / British National Grid"), "EPSG:4326": ("GeographicCRS", "WGS 84")}
-
-
 class GeoParquetWriter(DataSourceArrowWriter):
     def __init__(self, options: dict[str, str], schema: StructType):
         # Arrow knows S3 by one scheme only.
@@ -128,11 +125,10 @@ class GeoParquetWriter(DataSourceArrowWriter):
             kinds = ["Point"]
         else:  # geometry that is WKB already may be of any type, which an empty list says
             kinds = [] if pa.types.is_binary(batch.schema.field(self.geometry).type) else ["MultiPolygon"]
-        authority, code = self.crs.split(":")
-        kind_of_crs, name = CRS_NAMES.get(self.crs, ("ProjectedCRS", self.crs))
-        meta = {"version": "1.0.0", "primary_column": "geometry", "columns": {"geometry": {
-            "encoding": "WKB", "geometry_types": kinds,
-            "crs": {"type": kind_of_crs, "name": name, "id": {"authority": authority, "code": int(code)}}}}}
+        column = {"encoding": "WKB", "geometry_types": kinds, "crs": projjson(self.crs)}
+        if "bbox" in batch.schema.names:
+            column["covering"] = {"bbox": {c: ["bbox", c] for c in BOX}}
+        meta = {"version": "1.1.0", "primary_column": "geometry", "columns": {"geometry": column}}
         return json.dumps(meta).encode("utf-8")
 
     def _encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -210,7 +206,20 @@ class GeoParquetSource(DataSource):
 
 def write_geoparquet(df: DataFrame, path: str, geometry: str = "geometry", crs: str = BNG,
                      point_xy: tuple[str, str] | None = None) -> str:
-    """Write polygons (nested geometry column) or points (x, y columns) as GeoParquet."""
+    """Write polygons (nested geometry column) or points (x, y columns) as GeoParquet.
+
+    Each row gets its extent as ``bbox``, and rows are sorted by the place of its middle on a space-filling
+    curve. Each Arrow batch becomes a row group, whose statistics then cover a small area. Geometry that is
+    WKB already is written as it comes.
+    """
+    if point_xy:
+        x, y = (F.col(c).cast("double") for c in point_xy)
+        df = df.withColumn("bbox", F.when(x.isNotNull() & y.isNotNull(), F.struct(*[v.alias(c) for v, c in zip((x, y, x, y), BOX, strict=True)])))
+    elif df.schema[geometry].dataType.typeName() == "array":
+        df = df.withColumn("bbox", bounding_box(geometry))
+    if point_xy or df.schema[geometry].dataType.typeName() == "array":
+        middle = ((F.col("bbox")[f"{c}min"] + F.col("bbox")[f"{c}max"]) / 2 for c in "xy")
+        df = df.withColumn("__place", curve_position(*middle, *COVERED[crs])).repartitionByRange("__place").sortWithinPartitions("__place").drop("__place")
     df.sparkSession.dataSource.register(GeoParquetSource)
     writer = df.write.format("geoparquet").mode("append").option("path", path).option("crs", crs).option(
         "job", uuid.uuid4().hex)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskatlas.functions.geometry import from_geojson
+from riskatlas.operators.boxes import meets
 from riskatlas.sources.wkb import with_wkb_geometry
 
 SALES_COLUMNS = (
@@ -138,9 +139,15 @@ def read_flows_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select("outla", "inla", *extra, F.col("moves").try_cast("double").alias("moves"))
 
 
-def read_geoparquet(spark: SparkSession, path: str, geometry: str = "geometry") -> DataFrame:
-    """A GeoParquet dataset with its WKB geometry decoded to arrays on the executors."""
-    return with_wkb_geometry(spark.read.parquet(path), geometry, geometry)
+def read_geoparquet(spark: SparkSession, path: str, geometry: str = "geometry",
+                    box: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """A GeoParquet dataset with its WKB geometry decoded to arrays on the executors.
+
+    ``box`` (least x and y, greatest x and y) keeps the rows whose extents meet it. It needs the ``bbox``
+    column of :func:`riskatlas.sources.sinks.write_geoparquet`, by which Spark skips row groups elsewhere.
+    """
+    layer = spark.read.parquet(path)
+    return with_wkb_geometry(layer if box is None else layer.where(meets(F.col("bbox"), *box)), geometry, geometry)
 
 
 GEOJSON_FEATURE_SCHEMA = T.StructType([

@@ -83,7 +83,7 @@ def test_geoparquet_without_rows_keeps_its_columns(spark):
     src = spark.createDataFrame([("a", json.dumps({"type": "Polygon", "coordinates": [SQUARE]}))], "k string, gj string")
     write_geoparquet(src.select("k", from_geojson("gj").alias("geometry")).where("k = 'b'"), path)
     back = spark.read.parquet(path)
-    assert back.columns == ["k", "geometry"] and back.count() == 0
+    assert back.columns == ["k", "geometry", "bbox"] and back.count() == 0
 
 
 def test_publish_twice_keeps_geometry_metadata_and_partitions(spark):
