@@ -10,11 +10,16 @@ driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Bins in which a pass of the search for exact quantiles counts.
+BINS = 4096
+
 
 def shares(df: DataFrame, label_col: str, count_name: str, pct_name: str = "pct",
            keep_null_label: bool = False) -> DataFrame:
@@ -49,19 +54,51 @@ def two_sided(df: DataFrame, value: str, key: str, k: int, high: str, low: str,
             .unionByName(bottom.withColumn(side_name, F.lit(low)).select(*cols)))
 
 
+def exact_quantiles(values: DataFrame, fractions: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of the one double column of ``values``, interpolated between neighbours; null and NaN don't count.
+
+    Each pass counts the values around every wanted rank in ``BINS`` equal bins, and the next one looks only
+    into the bin that holds the rank, until that has a single value. So no task and no process holds more than the
+    bins, however many distinct values there are. A handful of passes suffices for most columns.
+    """
+    v = F.col(values.columns[0])
+    values = values.where(v.isNotNull() & ~F.isnan(v))
+    n, least, most = values.agg(F.count("*"), F.min(v), F.max(v)).first()
+    if not n:
+        return [None] * len(fractions)
+    places = [q * (n - 1) for q in fractions]
+    # For each rank the values it lies between, and how many rows are below them.
+    around = {rank: (least, most, 0) for place in places for rank in (math.floor(place), math.ceil(place))}
+    while spans := sorted({(lo, hi) for lo, hi, _ in around.values() if lo < hi}):
+        # Halves first, since the difference of two large numbers may not be a number.
+        inside = [F.when(v.between(lo, hi), F.struct(F.lit(k).alias("span"), F.least(F.floor(
+            (v / 2 - lo / 2) / (hi / 2 - lo / 2) * BINS), F.lit(BINS - 1)).alias("bin"))) for k, (lo, hi) in enumerate(spans)]
+        bins = (values.select(v.alias("v"), F.coalesce(*inside).alias("at")).where("at is not null").groupBy("at")
+                .agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("at").collect())
+        for rank, (lo, hi, below) in around.items():
+            for b in bins if lo < hi else []:
+                if spans[b["at"]["span"]] == (lo, hi):
+                    if rank < below + b["n"]:
+                        around[rank] = (b["lo"], b["hi"], below)
+                        break
+                    below += b["n"]
+    between = lambda place, lower, upper: lower if lower == upper else (math.ceil(place) - place) * lower + (place - math.floor(place)) * upper
+    return [between(place, around[math.floor(place)][0], around[math.ceil(place)][0]) for place in places]
+
+
 def describe(df: DataFrame, col: str) -> DataFrame:
-    """Count, mean, sample deviation, min, exact interpolated quartiles, max."""
-    v = F.col(col).cast("double")
-    return df.agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("p25"),
-        F.percentile(v, 0.5).alias("p50"),
-        F.percentile(v, 0.75).alias("p75"),
-        F.max(v).alias("max"),
-    )
+    """Count, mean, sample deviation, min, exact interpolated quartiles, max.
+
+    The column is held while the quartiles are searched, so ``df`` is computed once."""
+    values = df.select(F.col(col).cast("double").alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quartiles = exact_quantiles(values, [0.25, 0.5, 0.75])
+        count, mean, std, least, most = values.agg(F.count("v"), F.avg("v"), F.stddev_samp("v"), F.min("v"), F.max("v")).first()
+    finally:
+        values.unpersist()
+    return df.sparkSession.createDataFrame(
+        [(count, mean, std, least, *quartiles, most)],
+        "count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double")
 
 
 def yearly_median(df: DataFrame, keys: Sequence[str], value: str, count_name: str, median_name: str,

@@ -15,7 +15,7 @@ from riskatlas.operators.polygons import clean_polygons, geometry_extent, meets_
 from riskatlas.operators.profiling import shares
 from riskatlas.operators.spatial import point_in_polygon_join
 from riskatlas.operators.validity import with_validity
-from riskatlas.plans.layers import FLOOD_CELL_M, Layers
+from riskatlas.plans.layers import FLOOD_CELL_M, FLOOD_LAYERS, Layers
 from riskatlas.session import checkpoint_dir
 from riskatlas.sources import features as remote
 from riskatlas.sources.tables import FLOOD_FEATURE_SCHEMA
@@ -54,8 +54,11 @@ def fetch_flood_feature_pages(spark: SparkSession, template: str, layers: dict[s
 
 
 def ingest_flood_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """One cleaned polygon per distinct (layer, zone, coordinates), with counts and validity."""
-    return Layers(spark, folder).flood_zones.select(
+    """One cleaned polygon per distinct (layer, zone, coordinates), with counts and validity. Fails
+    when one of the flood layers has no features."""
+    layers = Layers(spark, folder)
+    remote.require_layers(layers.flood_features, FLOOD_LAYERS)
+    return layers.flood_zones.select(
         "feature_id", "layer", "flood_zone", "region", "parts", "rings", "vertices", "valid")
 
 

@@ -46,6 +46,10 @@ EROSION_CELL_M = 2000.0
 AREA_CELL_M = 10000.0
 
 
+#: Flood layers that a download must have brought.
+FLOOD_LAYERS = ("zone_2", "zone_3")
+
+
 class Layers:
     """Datasets over the raw tables in ``folder``.
 
@@ -122,6 +126,11 @@ class Layers:
         """Clean typed sales."""
         return clean_sales(self.raw_sales)
 
+    @cached_property
+    def report_sales(self) -> DataFrame:
+        """The columns of clean sales that reports need, computed once."""
+        return self._keep(self.sales.select("transaction_id", "price", "property_type", "year", "town_city", "postcode"))
+
     @cached_property
     def quality_log(self) -> DataFrame:
         return quality_log(self.raw_sales)

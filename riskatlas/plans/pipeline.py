@@ -1,23 +1,27 @@
 """The whole scoring job: every stage from raw inputs to published scores.
 
-Stages run after the stages they read (each layer is built from the layers it
-depends on and, with a checkpoint folder, materialised once). Every dataset
-of a run is written under ``<out_root>/run=<id>/``; ``LATEST.txt`` is written
-last, so readers only ever see complete runs and a rerun after a stop
-replaces the datasets without deleting anything.
+Each stage reads what the stages before it wrote, so no layer is computed twice: raw sales are cleaned
+once, for instance. Every dataset of a run is written under ``<out_root>/run=<id>/``; ``LATEST.txt`` is written
+last, so readers only ever see complete runs. A run that was stopped goes on after its last finished dataset.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskatlas.plans.layers import Layers
-from riskatlas.sources import sinks
-from riskatlas.sources.tables import table_path
+from riskatlas.plans.layers import FLOOD_LAYERS, Layers
+from riskatlas.sources import publishing, sinks
+from riskatlas.sources.features import require_layers
+from riskatlas.sources.runs import Run, input_state, latest_dataset
+from riskatlas.sources.tables import read_geoparquet, table_path
 
 REQUIRED_TABLES = ("price_paid", "postcode_directory", "flood_features", "erosion_zones", "migration_flows",
                    "area_boundaries", "climate_cells", "heat_cube")
 
+# Datasets that a run reports; others are only steps on the way.
+REPORTED = ("land_registry_clean", "validation_log", "flood_zones", "postcodes_flood_risk", "coastal_erosion", "postcodes_coastal_risk",
+            "cell_heat", "postcodes_heat_risk", "postcodes_migration", "postcode_scores", "la_scores")
+
 # Published datasets per layer (silver: cleaned and joined, gold: scored areas).
 PUBLISHED = {
     "silver": ("postcodes_flood_risk", "postcodes_coastal_risk", "postcodes_migration", "postcode_scores",
@@ -32,68 +36,75 @@ def check_inputs(spark: SparkSession, folder: str, names: tuple[str, ...] = REQU
         raise FileNotFoundError(f"required inputs missing under {folder}: {', '.join(missing)}")
 
 
-def _with_points(layer: DataFrame, spine: DataFrame) -> DataFrame:
-    return layer.join(spine.select("postcode", "x", "y"), "postcode", "left")
-
-
 def scored_areas(layers: Layers) -> DataFrame:
     """Area scores with the cleaned boundary geometry of every area."""
     return layers.area_scores.join(layers.areas.select("area_code", "geometry"), "area_code", "left")
 
 
-def export_area_geojson(layers: Layers, path: str) -> str:
-    """Scored areas as one GeoJSON FeatureCollection in WGS84 longitude/latitude."""
-    props = ["area_code", "area_name", "climate_score", "flood_score", "erosion_score", "migration_score",
+def export_area_geojson(areas: DataFrame, path: str) -> str:
+    """Scored areas as one GeoJSON FeatureCollection in WGS84 longitude/latitude. Code and name have
+    the names that the web map looks for."""
+    props = ["LAD23CD", "LAD23NM", "climate_score", "flood_score", "erosion_score", "migration_score",
              "price_score", "postcode_count", "score_band"]
-    features = sinks.geojson_features(scored_areas(layers), "geometry", "area_code", props, to_wgs84=True)
-    return sinks.write_feature_collection(features, path)
+    named = areas.withColumnsRenamed({"area_code": "LAD23CD", "area_name": "LAD23NM"})
+    return sinks.write_feature_collection(sinks.geojson_features(named, "geometry", "LAD23CD", props, to_wgs84=True), path)
 
 
 def full_score_run(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
-    """Run every stage and write every dataset; one row per dataset with its row count."""
+    """Run every stage and write every dataset; one row per reported dataset with its row count."""
     check_inputs(spark, folder)
-    run_id = sinks.new_run_id()
-    layers = Layers(spark, folder)
-
-    def path(name: str) -> str:
-        return sinks.run_path(out_root, run_id, name)
-
-    written: list[tuple[str, str, str]] = []  # (dataset, path, format)
-
-    def parquet(name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        written.append((name, sinks.write_parquet(df, path(name), partition_by), "parquet"))
-
-    def geo(name: str, df: DataFrame, **kw) -> None:
-        written.append((name, sinks.write_geoparquet(df, path(name), **kw), "parquet"))
-
-    parquet("land_registry_clean", layers.sales, ["year"])
-    parquet("validation_log", layers.quality_log)
-    sinks.write_audit_csv(layers.quality_log, path("validation_log_csv"))
-    geo("flood_zones", layers.flood_zones)
-    geo("postcodes_flood_risk", layers.flood_risk, point_xy=("x", "y"))
-    geo("coastal_erosion", layers.erosion_zones.select("objectid", "smp_ref", "erosion_metres", "erosion_risk",
-                                                       "geometry"))
-    geo("postcodes_coastal_risk", _with_points(layers.erosion_risk, layers.spine), point_xy=("x", "y"))
-    parquet("cell_heat", layers.cell_heat)
-    geo("postcodes_heat_risk", _with_points(layers.heat_risk, layers.spine), point_xy=("x", "y"))
-    geo("postcodes_migration", _with_points(layers.migration, layers.spine), point_xy=("x", "y"))
-    parquet("postcode_scores", layers.postcode_scores)
-    geo("la_scores", scored_areas(layers))
-    export_area_geojson(layers, path("la_scores_geojson"))
-
-    counts = [(name, spark.read.parquet(p).count()) for name, p, _fmt in written]
-    sinks.mark_latest(spark, out_root, run_id)
+    run = Run(spark, out_root, input_state(spark, [table_path(folder, name) for name in REQUIRED_TABLES]))
+    layers = Layers(spark, folder, materialize=False)
+
+    def table(name: str, layer: str, partition_by: list[str] | None = None) -> None:
+        """Write a layer, and have all later ones read what was written."""
+        columns: list[str] = getattr(layers, layer).columns
+        setattr(layers, layer, run.kept(name, lambda: getattr(layers, layer), lambda df, path: sinks.write_parquet(df, path, partition_by),
+                                        lambda spark, path: spark.read.parquet(path).select(*columns)))
+
+    def points(name: str, layer: str) -> None:
+        """The same for a layer of postcodes, written with their places."""
+        columns = getattr(layers, layer).columns
+
+        def placed() -> DataFrame:
+            df = getattr(layers, layer)
+            return df if "x" in columns else df.join(layers.spine.select("postcode", "x", "y"), "postcode", "left")
+
+        setattr(layers, layer, run.kept(name, placed, lambda df, path: sinks.write_geoparquet(df, path, point_xy=("x", "y")),
+                                        lambda spark, path: spark.read.parquet(path).select(*columns)))
+
+    def polygons(name: str, layer: str, columns: list[str]) -> None:
+        setattr(layers, layer, run.kept(name, lambda: getattr(layers, layer).select(*columns), sinks.write_geoparquet,
+                                        lambda spark, path: read_geoparquet(spark, path).select(*columns)))
+
+    table("land_registry_clean", "sales", ["year"])
+    table("validation_log", "quality_log")
+    run.kept("validation_log_csv", lambda: layers.quality_log, sinks.write_audit_csv, lambda spark, path: spark.read.csv(path, header=True))
+    points("postcodes", "spine")
+    require_layers(layers.flood_features, FLOOD_LAYERS)
+    polygons("flood_zones", "flood_zones", layers.flood_zones.columns)
+    points("postcodes_flood_risk", "flood_risk")
+    polygons("coastal_erosion", "erosion_zones", ["objectid", "smp_ref", "erosion_metres", "erosion_risk", "geometry"])
+    points("postcodes_coastal_risk", "erosion_risk")
+    table("cell_heat", "cell_heat")
+    table("nearest_cells", "nearest_cell")
+    points("postcodes_heat_risk", "heat_risk")
+    polygons("areas", "areas", ["area_code", "area_name", "geometry"])
+    table("postcode_areas", "assignment")
+    points("postcodes_migration", "migration")
+    table("district_growth", "district_growth")
+    table("merged_layers", "merged")
+    table("postcode_scores", "postcode_scores")
+    scored = run.kept("la_scores", lambda: scored_areas(layers), sinks.write_geoparquet, read_geoparquet)
+    run.kept("la_scores_geojson", lambda: scored, lambda df, path: export_area_geojson(df, f"{path}.geojson"), lambda spark, path: spark.read.text(f"{path}.geojson"))
+    run.complete()
+    counts = [(name, spark.read.parquet(run.written[name]).count()) for name in REPORTED]
     return spark.createDataFrame(counts, "dataset string, rows bigint")
 
 
 def publish_layers(spark: SparkSession, out_root: str, target: str) -> DataFrame:
-    """Publish the latest run's silver and gold datasets under ``<target>/run=<id>/<layer>/<name>``;
-    returns files and bytes sent per dataset."""
-    datasets = {}
-    for layer, names in PUBLISHED.items():
-        datasets[layer] = {}
-        for name in names:
-            src = sinks.latest_path(spark, out_root, name)
-            datasets[layer][name] = spark.read.text(src) if name.endswith("_geojson") else spark.read.parquet(src)
-    return sinks.publish(spark, datasets, target, formats={"la_scores_geojson": "geojson"},
-                         partitions={"land_registry_clean": ["year"]})
+    """Publish the latest run's silver and gold datasets under ``<target>/<layer>/<name>``, sending only files that changed;
+    returns files and bytes per dataset, in all and sent now."""
+    found = {layer: {name: latest_dataset(spark, out_root, name) for name in names} for layer, names in PUBLISHED.items()}
+    found["gold"]["la_scores_geojson"] = found["gold"]["la_scores_geojson"] and f"{found['gold']['la_scores_geojson']}.geojson"
+    return publishing.publish(spark, found, target)

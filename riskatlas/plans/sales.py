@@ -110,16 +110,19 @@ def yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
     return yearly_median(Layers(spark, folder).sales, ["year"], "price", "transactions", "median_price")
 
 
-def recent_yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly counts and medians from the latest year minus ten onwards."""
-    sales = Layers(spark, folder).sales
+def recent_prices(sales: DataFrame) -> DataFrame:
+    """Yearly counts and medians from the latest year minus ten onwards. Of a table that is
+    split into folders by year, only the folders of those years are read."""
     latest = sales.agg(F.max("year")).scalar()
-    recent = sales.where(F.col("year") >= latest - RECENT_YEAR_SPAN)
-    return yearly_median(recent, ["year"], "price", "transactions", "median_price")
+    return yearly_median(sales.where(F.col("year") >= latest - RECENT_YEAR_SPAN), ["year"], "price", "transactions", "median_price")
 
 
-def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    sales = Layers(spark, folder).sales
+def recent_yearly_prices(spark: SparkSession, folder: str) -> DataFrame:
+    return recent_prices(Layers(spark, folder).sales)
+
+
+def coverage_of_keys(sales: DataFrame) -> DataFrame:
+    """Distinct and missing postcodes, and distinct postcode districts."""
     return sales.agg(
         F.count_distinct("postcode").alias("distinct_postcodes"),
         F.sum(F.when(F.col("postcode").isNull(), 1).otherwise(0)).cast("bigint").alias("missing_postcodes"),
@@ -127,12 +130,20 @@ def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def top_towns(spark: SparkSession, folder: str) -> DataFrame:
-    sales = Layers(spark, folder).sales.where(F.col("town_city").isNotNull())
-    counts = sales.groupBy("town_city").agg(F.count("transaction_id").alias("transactions"))
+def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return coverage_of_keys(Layers(spark, folder).sales)
+
+
+def towns_by_sales(sales: DataFrame) -> DataFrame:
+    """The towns with most sales, ties by name."""
+    counts = sales.where(F.col("town_city").isNotNull()).groupBy("town_city").agg(F.count("transaction_id").alias("transactions"))
     return ranked_top(counts, [F.col("transactions").desc(), F.col("town_city").asc()], TOP_TOWNS)
 
 
+def top_towns(spark: SparkSession, folder: str) -> DataFrame:
+    return towns_by_sales(Layers(spark, folder).sales)
+
+
 def district_price_growth(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).district_growth
 
@@ -182,8 +193,8 @@ def approx_distinct_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 def explore_price_paid(spark: SparkSession, folder: str) -> DataFrame:
     """Exploration report as long rows (section, item, value): price
     description, property type counts, yearly medians, top towns and postcode
-    coverage."""
-    sales = Layers(spark, folder).sales
+    coverage. The sales are cleaned once for all sections."""
+    sales = Layers(spark, folder).report_sales
     desc = describe(sales, "price")
     price = desc.select(F.lit("price").alias("section"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in desc.columns])))
@@ -193,10 +204,10 @@ def explore_price_paid(spark: SparkSession, folder: str) -> DataFrame:
     years = yearly_median(sales, ["year"], "price", "transactions", "median_price").select(
         F.lit("yearly_median_price").alias("section"), F.col("year").cast("string").alias("item"),
         F.col("median_price").alias("value"))
-    towns = top_towns(spark, folder).select(
+    towns = towns_by_sales(sales).select(
         F.lit("top_towns").alias("section"), F.col("town_city").alias("item"),
         F.col("transactions").cast("double").alias("value"))
-    cov = key_coverage(spark, folder)
+    cov = coverage_of_keys(sales)
     coverage = cov.select(F.lit("coverage").alias("section"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in cov.columns])))
     return price.unionByName(types).unionByName(years).unionByName(towns).unionByName(coverage)

@@ -1,4 +1,4 @@
-"""Sinks: Parquet and GeoParquet datasets, GeoJSON export and a publish manifest.
+"""Sinks: Parquet and GeoParquet datasets, and GeoJSON export.
 
 Datasets of a run are written under ``<root>/run=<id>/<name>``; a small
 ``LATEST.txt`` file at the root names the last complete run. A rerun therefore
@@ -262,50 +262,17 @@ def write_feature_collection(features: DataFrame, path: str) -> str:
 
     A FeatureCollection is a single document, so it is assembled in one task;
     use it for area-sized layers (hundreds of features). Larger layers belong
-    in GeoParquet or line-delimited output.
+    in GeoParquet or line-delimited output. The file is written in a folder of its own first, then moved to ``path``.
     """
     ordered = features.select(F.lit(1).alias("__k"), "__id", "feature")
     doc = ordered.groupBy("__k").agg(F.sort_array(F.collect_list(F.struct("__id", "feature"))).alias("fs")).select(
         F.concat(F.lit('{"type":"FeatureCollection","features":['),
                  F.array_join(F.transform("fs", lambda s: s["feature"]), ","), F.lit("]}")).alias("value"))
-    doc.coalesce(1).write.mode("errorifexists").text(path)
+    spark, made = features.sparkSession, f"{path}.{uuid.uuid4().hex[:8]}"
+    doc.coalesce(1).write.mode("errorifexists").text(made)
+    fs, folder, jvm = _fs(spark, made)
+    [part] = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    if not fs.rename(part, jvm.org.apache.hadoop.fs.Path(path)):
+        raise FileExistsError(f"can't move the features to {path}")
+    fs.delete(folder, True)
     return path
-
-
-# ---------------------------------------------------------------------------
-# Publish manifest
-
-
-def publish(spark: SparkSession, datasets: dict[str, dict[str, DataFrame]], target: str,
-            formats: dict[str, str] | None = None, partitions: dict[str, list[str]] | None = None) -> DataFrame:
-    """Write each dataset to ``<target>/run=<id>/<layer>/<name>`` and report files and bytes.
-
-    Each call gets its own run folder, and ``<target>/LATEST.txt`` then names it, so
-    publishing again replaces the datasets for readers and deletes nothing. Datasets
-    with a ``geometry`` column are written as GeoParquet; ``partitions`` names the
-    columns by which others are split into folders.
-    The manifest is aggregated from the written files' lengths (the
-    ``binaryFile`` source reads only metadata when content is not selected).
-    """
-    formats, partitions = formats or {}, partitions or {}
-    run_id = new_run_id()
-    rows = []
-    for layer, named in datasets.items():
-        for name, df in named.items():
-            out = run_path(target, run_id, f"{layer}/{name}")
-            fmt = formats.get(name, "parquet")
-            if fmt == "geojson":
-                df.coalesce(1).write.mode("errorifexists").text(out)
-            elif "geometry" in df.columns:
-                write_geoparquet(df, out)
-            else:
-                write_parquet(df, out, partitions.get(name))
-            rows.append((layer, name, out))
-    mark_latest(spark, target, run_id)
-    listing = None
-    for layer, name, out in rows:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("name"), "length")
-        listing = files if listing is None else listing.unionByName(files)
-    return listing.groupBy("layer", "name").agg(
-        F.count(F.lit(1)).alias("files"), F.sum("length").cast("bigint").alias("bytes"))
