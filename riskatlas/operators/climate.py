@@ -7,6 +7,8 @@ threshold; hot days are divided by the nominal number of years.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,25 @@ def cube_from_slices(slices: DataFrame, prefix: str = "tas_") -> DataFrame:
         "year", "month", "day", "units", F.explode(F.array(*[F.col("values")[m] for m in members])).alias("tas"))
 
 
+def temperature_variable(columns: list[str]) -> str:
+    """Name of the temperature variable among columns named ``<variable>_<member>``: the first one with
+    "tas" or "temp" in it, in any letter case, or else the first variable."""
+    variables = list(dict.fromkeys(m[1] for c in columns if (m := re.fullmatch(r"(.+)_[0-9]+", c))))
+    if not variables:
+        raise ValueError(f"no column of a variable and ensemble member among {columns}")
+    return next((v for v in variables if re.search("tas|temp", v, re.IGNORECASE)), variables[0])
+
+
+def cube_from_columns(wide: DataFrame) -> DataFrame:
+    """A cube with one column per variable and ensemble member to a long one of its temperature variable:
+    one row per cell, day and member."""
+    variable = temperature_variable(wide.columns)
+    members = [c for c in wide.columns if re.fullmatch(re.escape(variable) + "_[0-9]+", c)]
+    keys = ["cell_id", "year", "month", "day", "units"]
+    return wide.select(*keys, *[F.col(f"`{c}`").cast("double").alias(c) for c in members]).unpivot(keys, members, "member", "tas").withColumn(
+        "ensemble_member", F.regexp_extract("member", "([0-9]+)$", 1).cast("int")).drop("member")
+
+
 def heat_days_by_cell(daily: DataFrame, threshold: float = HOT_THRESHOLD_C, years: int = WINDOW_YEARS) -> DataFrame:
     """Hot days per cell (mean strictly above ``threshold``), per year, and band."""
     hot = F.coalesce(F.col("mean_c") > F.lit(threshold), F.lit(False))

@@ -3,6 +3,8 @@ the nearest-cell join to postcodes."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,11 @@ def hot_postcodes_by_area(spark: SparkSession, folder: str) -> DataFrame:
 def gridded_heat_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
     """Heat days and band of every spine postcode from the gridded projection."""
     return Layers(spark, folder).gridded_heat
+
+
+def heat_days_of_cubes(cubes: dict[str, DataFrame]) -> DataFrame:
+    """Heat days of every cell of delivered cubes, and the variable that was taken for the temperature."""
+    found = [climate.heat_days_by_cell(climate.ensemble_daily_means(climate.cube_from_columns(cube))).select(
+        F.lit(name).alias("cube"), "cell_id", F.lit(climate.temperature_variable(cube.columns)).alias("variable"),
+        "hot_days", "heat_days_per_year", "heat_risk") for name, cube in cubes.items()]
+    return reduce(DataFrame.unionByName, found)
