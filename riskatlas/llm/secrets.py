@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskatlas.functions.projection import let
 from riskatlas.llm.storage import stored
 
 #: Kind, pattern, group that holds the secret, its least length. The last kind depends on the corpus.
@@ -41,8 +42,21 @@ def spans(text: Column, kind: int) -> Column:
         (start(state, x) + F.coalesce(F.length(x["match"]), F.lit(0))).cast("long").alias("upto"),
         F.when(F.length(x["secret"]) >= least, F.concat(state["found"], F.array(one(state, x)))).otherwise(state["found"]).alias("found"))
     none = F.array().cast(f"array<{SPAN}>")
-    every = F.aggregate(found, F.struct(F.lit(0).cast("long").alias("upto"), none.alias("found")), step, lambda state: state["found"])
-    return F.when(text.rlike(pattern), every).otherwise(none)
+    begin = F.lit(0).cast("long")
+
+    def located(found: Column) -> Column:
+        """Adding to an array copies it. So matches are added up in blocks of about the square root
+        of their number, and then the blocks."""
+        size = F.ceil(F.sqrt(F.size(found))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(found), size), lambda first: F.aggregate(
+            F.slice(found, first, size), F.struct(begin.alias("upto"), none.alias("found")), step))
+        placed = F.aggregate(blocks, F.struct(begin.alias("upto"), F.array().cast(f"array<struct<upto: bigint, found: array<{SPAN}>>>").alias("blocks")), lambda state, b: F.struct(
+            (state["upto"] + b["upto"]).alias("upto"), F.concat(state["blocks"], F.array(F.struct(state["upto"].alias("upto"), b["found"].alias("found")))).alias("blocks")))
+        moved = lambda b: F.transform(b["found"], lambda s: F.struct(
+            (s["start"] + b["upto"]).alias("start"), s["kind"].alias("kind"), (s["stop"] + b["upto"]).alias("stop"), s["secret"].alias("secret")))
+        return F.flatten(F.transform(placed["blocks"], moved))
+
+    return F.when(text.rlike(pattern), let(found, located)).otherwise(none)
 
 
 def listed(found: Column) -> Column:
