@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.llm.storage import stored
@@ -80,10 +80,10 @@ def exact_copies(docs: DataFrame, share: int = FREQUENT_SHARE) -> DataFrame:
     digests = stored(docs.select("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256")))
     frequent = stored(frequent_texts(digests, share))
     marked = digests.join(F.broadcast(frequent), "text_sha256", "left")
-    group = Window.partitionBy("text_sha256")
-    rest = (marked.where(F.col("copies").isNull())
-            .withColumns({"first_id": F.min("doc_id").over(group), "copies": F.count("*").over(group)}))
-    return (marked.where(F.col("copies").isNotNull()).unionByName(rest)
+    rest = marked.where(F.col("copies").isNull()).select("doc_id", "text_sha256")
+    # Counted before the shuffle and joined back, so that no group has to fit one task.
+    groups = rest.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    return (marked.where(F.col("copies").isNotNull()).unionByName(rest.join(groups, "text_sha256"))
             .select("doc_id", F.col("first_id").alias("keep_id"), F.col("copies").alias("group_size"),
                     F.col("doc_id").eqNullSafe(F.col("first_id")).alias("kept"), "text_sha256"))
 
