@@ -11,9 +11,9 @@ ANYWHERE = {
     "gambling": """casino, casinos, slots online, online slots, slot machines, roulette, blackjack, baccarat, poker online, online poker,
         free spins, free bets, free bet, sports betting, sportsbook, bookmaker, bookmakers, bet online, betting tips, jackpot, jackpots,
         sportwetten, apuestas, paris sportifs, tragamonedas, spielautomaten""",
-    "adult": """adult, porn, porno, pornos, pornhub, xxx, xnxx, xvideos, hentai, nsfw, sex cam, sex cams, sex chat, sex shop, sex video, sex videos,
+    "adult": """porn, porno, pornos, pornhub, xxx, xnxx, xvideos, hentai, nsfw, sex cam, sex cams, sex chat, sex shop, sex video, sex videos,
         live sex, live cams, cam girls, webcam girls, escort girls, milf, milfs, nude girls, camgirl, onlyfans leaks""",
-    "medicine without prescription": """pills, viagra, cialis, levitra, kamagra, sildenafil, tadalafil, xanax, tramadol, phentermine, ambien,
+    "medicine without prescription": """viagra, cialis, levitra, kamagra, sildenafil, tadalafil, xanax, tramadol, phentermine, ambien,
         no prescription, without prescription, buy meds, cheap meds, online pharmacy, canadian pharmacy, diet pill, weight loss pill,
         male enhancement, penis enlargement, anabolic steroids, buy steroids, potenzmittel""",
     "loans and quick money": """payday loan, payday loans, instant loan, instant loans, fast cash, quick cash, easy money, get rich, make money fast,
@@ -23,20 +23,23 @@ ANYWHERE = {
         cheap jerseys, cheap oakleys, louis vuitton outlet, ugg outlet""",
     "copied software and films": """warez, serial key, serial keys, cracked software, crack download, nulled, torrent download,
         free movies online, watch free movies, putlocker, 123movies, thepiratebay, pirate bay""",
-    "spam": """spam, link farm, buy backlinks, cheap backlinks, buy followers, buy likes, free followers, free iphone, free gift card, free gift cards,
+    "spam": """link farm, buy backlinks, cheap backlinks, buy followers, buy likes, free followers, free iphone, free gift card, free gift cards,
         free vbucks, free robux, claim prize, you won, essay writing service, buy essay, buy essays, article spinner""",
     "malware": "account hacker, password hacker, ddos for hire, buy botnet",
 }
-#: Phrases that mark a site if its host has them; in paths they are often harmless.
+#: Phrases that mark a site if its host has them; in paths they are often harmless, as in "/adult-social-care".
 IN_HOST = {
     "advertising and tracking": """ad, ads, adserver, ad server, adservice, adclick, ad click, adtrack, adtracker, adtech, popunder, popads, doubleclick,
-        googlesyndication, clicktrack, click track, tracking, affiliates""",
+        googlesyndication, clicktrack, click track, affiliates""",
     "gambling": "bet, bets, betting, wetten, lotto, lottery, slots, poker, bingo, gambling",
-    "adult": "sex, sexy, nude, erotic, erotik, fetish, cams, escort, escorts, hookup, hookups, nudes",
-    "medicine and loans": "pharmacy, meds, steroids, loans, replica, replicas",
-    "malware and copied software": "malware, phishing, spyware, adware, botnet, stresser, booter, keygen, keygens",
+    "adult": "adult, sex, sexy, nude, erotic, erotik, fetish, cams, escort, escorts, hookup, hookups, nudes",
+    "medicine and loans": "pills, pharmacy, meds, steroids, loans, replica, replicas",
+    "spam, malware and copied software": "spam, malware, phishing, spyware, adware, botnet, stresser, booter, keygen, keygens",
 }
 
+#: The beginning of a URL up to a word in its host. Public bodies use some of these words too, and are left alone.
+HOST = r"\A(?![^/]*\.(?:gov|edu|ac|nhs|police)\b)[^/]*"
+
 
 def spellings(phrase: str, before: str = "") -> list[tuple[str, str, str]]:
     """Patterns for a phrase with hyphens and in one word."""
@@ -49,4 +52,4 @@ def phrases(topics: dict[str, str]) -> list[str]:
 
 
 #: Verdict, words that every match has, and regular expression.
-PATTERNS = sorted({p for phrase in phrases(ANYWHERE) for p in spellings(phrase)} | {p for phrase in phrases(IN_HOST) for p in spellings(phrase, r"\A[^/]*")})
+PATTERNS = sorted({p for phrase in phrases(ANYWHERE) for p in spellings(phrase)} | {p for phrase in phrases(IN_HOST) for p in spellings(phrase, HOST)})

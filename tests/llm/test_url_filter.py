@@ -46,6 +46,14 @@ def test_unwanted_sites_of_many_names_are_blocked(spark):
     assert [r.verdict for r in judged(pages).orderBy("page_id").collect()] == ["block"] * len(blocked) + ["allow"] * len(allowed)
 
 
+def test_harmless_addresses_with_doubtful_words_are_allowed(spark):
+    # Made-up pages of public bodies, shops and charities.
+    urls = ["https://www.kent.gov.uk/adult-social-care", "https://www.kent.gov.uk/adult-education", "https://adult-education.kent.gov.uk/", "https://shop.uk/anti-spam-policy",
+            "https://tracking.royalmail.co.uk/", "https://www.nhs.uk/medicines/water-pills", "https://sexual-health.org.uk/clinics", "https://www.bristol.ac.uk/pharmacy"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.verdict for r in judged(pages, site_rules=[("block", "example.org/")]).collect()} == {"allow"}
+
+
 def test_empty_table_and_rules_without_words(spark):
     pages = spark.createDataFrame([(1, "http://a.org/b")], "page_id long, url string")
     assert judged(pages.limit(0)).count() == 0
