@@ -110,7 +110,7 @@ class Segmenter:
     def choices(self, text: bytes, own: tuple[int, ...], n: int) -> list[tuple[int, int, list[int]]]:
         """``own``, the tokenizer's ids, then the best other paths: cost, score and ids of each. The cost of a
         path is what its score lacks to that of the best one, and nothing for ``own``."""
-        paths = self.paths(text, n + 1)
+        paths = self.paths(text, n)
         others = [(paths[0][0] - score, score, ids) for score, ids in paths if tuple(ids) != own]
         return [(0, sum(self.score[k] for k in own), list(own)), *others][:n]
 
@@ -122,10 +122,10 @@ class Segmenter:
         for i in range(size):
             so_far = best[i]
             for j in range(i + 1, size + 1):
-                found = table.get(text[i:j], 0)
-                if found == 0:
+                part = text[i:j]
+                if part not in table:
                     break
-                if found:
+                if found := table[part]:
                     k, score = found
                     into[j].append((i, k, score))
                     if so_far + score > best[j]:
