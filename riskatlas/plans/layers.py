@@ -31,10 +31,10 @@ from riskatlas.sources import tables
 
 
 def first_column(columns: list[str], suffix: str, exclude_suffix: str | None = None) -> str:
-    """First column whose name ends in ``suffix`` (e.g. ``CD``), skipping names
+    """First column whose name ends in ``suffix`` (e.g. ``CD``) in any letter case, skipping names
     that end in ``exclude_suffix`` (e.g. ``NMW``)."""
     for c in columns:
-        if c.endswith(suffix) and not (exclude_suffix and c.endswith(exclude_suffix)):
+        if c.upper().endswith(suffix) and not (exclude_suffix and c.upper().endswith(exclude_suffix)):
             return c
     raise ValueError(f"no column ending in {suffix!r} among {columns}")
 

@@ -13,6 +13,7 @@ from riskatlas.functions.geometry import from_geojson
 from riskatlas.functions.numbers import parse_double
 from riskatlas.operators.polygons import dedupe_copies
 from riskatlas.plans import hazards, heat, migration, sales, scores
+from riskatlas.plans.layers import Layers, first_column
 
 
 @pytest.fixture(scope="module")
@@ -64,8 +65,6 @@ def test_highest_flood_zone(rows):
 
 def test_highest_erosion_band(spark, medium, rows):
     """Points tested against every zone, one edge at a time."""
-    from riskatlas.plans.layers import Layers
-
     zones = [(r.erosion_risk, r.geometry) for r in Layers(spark, medium).erosion_zones.select("erosion_risk", "geometry").collect()]
     boxed = [(label, shape, *(f(v[c] for part in shape for ring in part for v in ring) for c in "xy" for f in (min, max))) for label, shape in zones if shape]
 
@@ -229,3 +228,10 @@ def test_copies_of_a_feature_keep_the_smallest_id_and_box(spark):
     got = {(r.feature_id, r.layer, r.region) for r in dedupe_copies(features, ["layer"]).collect()}
     assert got == {("a", "zone_2", "box_9"), ("c", "zone_3", "box_1"), ("d", "zone_2", "box_2")}
     assert [r[0] for r in spark.createDataFrame([(" 7.5 ",), ("n/a",), ("",), (None,)], "t string").select(parse_double(F.col("t"))).collect()] == [7.5, None, None, None]
+
+
+def test_code_and_name_columns_are_found_in_any_letter_case():
+    assert first_column(["fid", "lad23nmw", "lad23nm", "lad23cd"], "CD") == "lad23cd"
+    assert first_column(["fid", "lad23nmw", "lad23nm", "lad23cd"], "NM", exclude_suffix="NMW") == "lad23nm"
+    with pytest.raises(ValueError, match="CD"):
+        first_column(["fid"], "CD")
