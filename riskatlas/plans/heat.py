@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskatlas.operators import climate
 from riskatlas.operators.profiling import shares
 from riskatlas.plans.layers import Layers
+from riskatlas.sources.sinks import write_parquet
 
 # What cube_profile returns, as DuckDB SQL over the raw table.
 CUBE_PROFILE_SQL = """
@@ -77,9 +78,12 @@ def hot_postcodes_by_area(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("postcodes"), F.avg("heat_days_per_year").alias("mean_heat_days"))
 
 
-def gridded_heat_by_postcode(spark: SparkSession, folder: str) -> DataFrame:
-    """Heat days and band of every spine postcode from the gridded projection."""
-    return Layers(spark, folder).gridded_heat
+def gridded_heat_by_postcode(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Heat days and band of every spine postcode from the gridded projection. The heat days of every
+    grid cell are written to ``out``."""
+    layers = Layers(spark, folder)
+    layers.grid_heat = spark.read.parquet(write_parquet(layers.grid_heat, out))
+    return layers.gridded_heat
 
 
 def heat_days_of_cubes(cubes: dict[str, DataFrame]) -> DataFrame:

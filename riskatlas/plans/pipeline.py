@@ -8,8 +8,10 @@ last, so readers only ever see complete runs. A run that was stopped goes on aft
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskatlas.plans.layers import FLOOD_LAYERS, Layers
+from riskatlas.plans.sales import summary_of
 from riskatlas.sources import publishing, sinks
 from riskatlas.sources.features import require_layers
 from riskatlas.sources.runs import Run, input_state, latest_dataset
@@ -80,6 +82,8 @@ def full_score_run(spark: SparkSession, folder: str, out_root: str) -> DataFrame
     table("land_registry_clean", "sales", ["year"])
     table("validation_log", "quality_log")
     run.kept("validation_log_csv", lambda: layers.quality_log, sinks.write_audit_csv, lambda spark, path: spark.read.csv(path, header=True))
+    # The log has the number of all lines, so the summary reads no raw sales again.
+    run.kept("ingest_summary", lambda: summary_of(F.coalesce(layers.quality_log.agg(F.sum("rows_in")).scalar(), F.lit(0)), layers.sales))
     points("postcodes", "spine")
     require_layers(layers.flood_features, FLOOD_LAYERS)
     polygons("flood_zones", "flood_zones", layers.flood_zones.columns)

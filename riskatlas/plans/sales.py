@@ -6,7 +6,7 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskatlas.functions.numbers import round_half_even
@@ -79,11 +79,9 @@ def sales_quality_log(spark: SparkSession, folder: str) -> DataFrame:
     return Layers(spark, folder).quality_log
 
 
-def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines in and out, share dropped, transfer date range, distinct postcodes and towns."""
-    layers = Layers(spark, folder)
-    rows_in = layers.raw_sales.agg(F.count(F.lit(1))).scalar()
-    out = layers.sales.agg(
+def summary_of(rows_in: Column, sales: DataFrame) -> DataFrame:
+    """One row on an ingest of ``rows_in`` lines that gave the clean ``sales``."""
+    out = sales.agg(
         F.count(F.lit(1)).alias("rows_out"),
         F.min("date_of_transfer").cast("date").alias("first_transfer"),
         F.max("date_of_transfer").cast("date").alias("last_transfer"),
@@ -98,6 +96,12 @@ def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines in and out, share dropped, transfer date range, distinct postcodes and towns."""
+    layers = Layers(spark, folder)
+    return summary_of(layers.raw_sales.agg(F.count(F.lit(1))).scalar(), layers.sales)
+
+
 def describe_price(spark: SparkSession, folder: str) -> DataFrame:
     return describe(Layers(spark, folder).sales, "price")
 

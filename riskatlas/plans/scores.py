@@ -11,6 +11,7 @@ from riskatlas.functions.text import postcode_district
 from riskatlas.operators import scoring
 from riskatlas.operators.profiling import shares, two_sided, yearly_median
 from riskatlas.plans.layers import Layers
+from riskatlas.sources.sinks import write_parquet
 
 SCORE_EXTREMES = 15
 MAP_RANKINGS = 10
@@ -198,12 +199,13 @@ def area_rank_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
                          F.array_max(moves)["factor"].alias("main_factor"))
 
 
-def postcode_score_changes(spark: SparkSession, folder: str, last_file: str = "pp-2023-12.csv") -> DataFrame:
+def postcode_score_changes(spark: SparkSession, folder: str, out: str, last_file: str = "pp-2023-12.csv") -> DataFrame:
     """Postcodes whose score band moved since the sales file ``last_file``: scores by the
-    files up to it against scores by all files. Both runs share the cleaned polygons."""
+    files up to it against scores by all files. Both runs share the cleaned polygons. Their postcode
+    scores are kept under ``out``, as ``earlier`` and ``later``."""
     later, earlier = Layers(spark, folder), Layers(spark, folder, last_file=last_file)
     earlier.flood_zones, earlier.erosion_zones, earlier.areas = later.flood_zones, later.erosion_zones, later.areas
-    runs = [layers.postcode_scores.select("postcode", F.col("climate_score").alias(f"{name}_score"),
+    runs = [spark.read.parquet(write_parquet(layers.postcode_scores, f"{out}/{name}")).select("postcode", F.col("climate_score").alias(f"{name}_score"),
                                           score_band(F.col("climate_score")).alias(f"{name}_band"))
             for name, layers in (("earlier", earlier), ("later", later))]
     return runs[0].join(runs[1], "postcode").where("earlier_band != later_band").select(

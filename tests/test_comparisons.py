@@ -1,5 +1,6 @@
 """Comparing jobs against plain Python over the layers they start from."""
 
+import tempfile
 from collections import defaultdict
 from statistics import median
 
@@ -99,13 +100,17 @@ def test_flood_zone_by_layer_and_gridded_heat_cover_the_spine(spark, small):
     assert by_layer.count() == spine
     # A sent label never ranks a postcode outside every polygon.
     assert by_layer.where("layer_zone = 'none' and sent_zone != 'none'").count() == 0
-    gridded = heat.gridded_heat_by_postcode(spark, small)
+    out = tempfile.mkdtemp(prefix="riskatlas-heat-") + "/cells"
+    gridded = heat.gridded_heat_by_postcode(spark, small, out)
+    assert {r.heat_days_per_year for r in gridded.collect()} <= {r.heat_days_per_year for r in spark.read.parquet(out).collect()} | {None}
     assert gridded.count() == spine and gridded.where(F.col("distance_m").isNull()).count() == 0
 
 
 def test_score_changes_between_two_runs(spark, small):
-    got = scores.postcode_score_changes(spark, small).collect()
+    out = tempfile.mkdtemp(prefix="riskatlas-changes-")
+    got = scores.postcode_score_changes(spark, small, f"{out}/a").collect()
     later = {r.postcode: r.climate_score for r in scores.postcode_scores(spark, small).collect()}
+    assert {r.postcode: r.climate_score for r in spark.read.parquet(f"{out}/a/later").collect()} == later
     assert got and all(r.later_score == later[r.postcode] and r.earlier_band != r.later_band for r in got)
     assert all(r.change == pytest.approx(r.later_score - r.earlier_score, abs=0.01) for r in got)
-    assert scores.postcode_score_changes(spark, small, last_file="pp-9999-12.csv").count() == 0
+    assert scores.postcode_score_changes(spark, small, f"{out}/b", last_file="pp-9999-12.csv").count() == 0

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskatlas.functions.geometry import from_geojson
 from riskatlas.plans import hazards, pipeline, scores
 from riskatlas.plans.layers import Layers
+from riskatlas.plans.sales import ingest_summary
 from riskatlas.sources import sinks
 from riskatlas.sources.features import FetchError
 from riskatlas.sources.publishing import publish, read_published
@@ -91,7 +92,7 @@ def test_a_stopped_score_run_keeps_its_datasets_and_ends_with_what_the_jobs_retu
 
     read = lambda name: spark.read.parquet(latest_dataset(spark, folder, name))
     for name, job in {"land_registry_clean": None, "postcodes": hazards.locate_postcodes, "postcodes_flood_risk": hazards.flood_risk_by_postcode,
-                      "postcode_scores": scores.postcode_scores, "la_scores": scores.area_scores}.items():
+                      "ingest_summary": ingest_summary, "postcode_scores": scores.postcode_scores, "la_scores": scores.area_scores}.items():
         want = Layers(spark, small).sales if job is None else job(spark, small)
         assert same(read(name).select(*want.columns), want), name
     with open(f"{latest_dataset(spark, folder, 'la_scores_geojson')}.geojson") as file:
