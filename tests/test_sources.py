@@ -3,7 +3,7 @@ import os
 import tempfile
 
 from riskatlas.functions.geometry import from_geojson
-from riskatlas.sources.sinks import write_geoparquet
+from riskatlas.sources.sinks import write_audit_csv, write_geoparquet
 from riskatlas.sources.tables import (read_flows_csv, read_geojson, read_geoparquet, read_postcode_directory_csv,
                                       read_price_paid_csv)
 
@@ -32,6 +32,22 @@ def test_price_paid_csv_lines(spark):
     assert {r.source_file for r in rows.values()} == {"pp-2020-01.csv"}
 
 
+def test_monthly_files_are_read_together(spark):
+    folder = tempfile.mkdtemp(prefix="riskatlas-csv-")
+    for month in ("01", "02", "03"):
+        with open(os.path.join(folder, f"pp-2021-{month}.csv"), "w") as fh:
+            fh.write("".join(line([f"{{{month}-{k}}}", *WHOLE[1:]]) for k in range(int(month))))
+    got = sorted((r.source_file, r.transaction_id) for r in read_price_paid_csv(spark, folder).collect())
+    assert got == [(f"pp-2021-{m}.csv", f"{{{m}-{k}}}") for m in ("01", "02", "03") for k in range(int(m))]
+
+
+def test_audit_log_is_written_with_its_column_names(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="riskatlas-csv-"), "log")
+    write_audit_csv(spark.createDataFrame([("pp-2021-01.csv", 3, None), (None, 0, 7)], "source_file string, rows_in long, null_price long"), path)
+    back = spark.read.csv(path, header=True, schema="source_file string, rows_in long, null_price long")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted([("pp-2021-01.csv", 3, None), (None, 0, 7)], key=str)
+
+
 def test_directory_and_flows_csv(spark):
     folder = tempfile.mkdtemp(prefix="riskatlas-csv-")
     # Made-up directory and flow rows, with a padded code and an unparseable coordinate.
