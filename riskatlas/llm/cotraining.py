@@ -1,29 +1,32 @@
 """A quality classifier for documents, co-trained on two views of each document.
 
 One classifier sees only the text (words, and binned statistics), the other only the
-metadata (source, language, length). Each labels documents that have no label;
-where one of them is confident, its verdict joins the training set of the other.
-After some rounds, both scores are calibrated and combined on labelled
+metadata (source, language, length). In each round both score every document that has
+no label; where one of them is confident, its verdict can join the training set of the
+other. After some rounds, both scores are calibrated and combined on labelled
 documents that took no part in training, and every document is scored.
 
-Training runs on bounded samples on the driver; scoring runs in tasks.
+Scoring runs in tasks, over all documents. Training runs on the driver, on a bounded
+sample of the labelled documents and of each view's confident verdicts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, LongType
 
 from riskatlas.llm.statistics import counts, shares
+from riskatlas.llm.storage import stored
 from riskatlas.llm.words import constants, hash_spans, mix, text_slices
 
-#: At most so many documents with a label, and so many without, are used for training.
-LABELLED_ROWS, UNLABELLED_ROWS = 12_000, 4_000
+#: At most so many documents with a label are used for training, and in each round about so many verdicts of each view.
+LABELLED_ROWS, TAUGHT_ROWS = 12_000, 4_000
 ROUNDS, CONFIDENT, STEPS = 3, 0.97, 150
 #: A text feature counts if its shares in good and bad documents differ by so many standard errors.
 LEAST_Z = 4.0
@@ -80,6 +83,11 @@ class Linear:
         """The distinct features that the model has, as (row, index)."""
         if not len(self.ids):
             return rows[:0], rows[:0]
+        # Most features are unknown; the first 16 bits of their ids show that without a search.
+        begins = np.zeros(1 << 16, dtype=bool)
+        begins[self.ids >> np.uint64(48)] = True
+        likely = begins[ids >> np.uint64(48)]
+        rows, ids = rows[likely], ids[likely]
         at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
         hit = self.ids[at] == ids
         pairs = np.unique(rows[hit] * len(self.ids) + at[hit])
@@ -145,6 +153,16 @@ class CoTrained:
 Features = tuple[np.ndarray, np.ndarray]
 
 
+@dataclass
+class Sample:
+    """Documents to learn from: each view's features, and a verdict (1 or 0, NaN for none) for each view to learn."""
+
+    text: Features
+    metadata: Features
+    text_good: np.ndarray
+    metadata_good: np.ndarray
+
+
 def part(features: Features, rows: np.ndarray) -> Features:
     """The features of some rows, which are numbered anew."""
     number = np.full(int(max(features[0].max(initial=0), rows.max(initial=0))) + 1, -1)
@@ -153,25 +171,34 @@ def part(features: Features, rows: np.ndarray) -> Features:
     return number[features[0][inside]], features[1][inside]
 
 
-def co_train(text: Features, metadata: Features, good: np.ndarray, rounds: int = ROUNDS) -> CoTrained:
-    """``good``: 1 or 0 for each document, NaN where there is no label. Every fifth
-    labelled document is held back for calibration."""
-    labelled, pool = np.flatnonzero(~np.isnan(good)), np.flatnonzero(np.isnan(good))
-    held, own = labelled[::5], np.delete(labelled, np.s_[::5])
-    views = {"text": (text, LEAST_Z), "metadata": (metadata, 2.0)}
-    taught = {name: (pool[:0], np.empty(0)) for name in views}
-    models: dict[str, Linear] = {}
-    for k in range(rounds + 1):
-        for name, (features, least_z) in views.items():
-            rows = np.concatenate((own, taught[name][0]))
-            models[name] = fit_linear(*part(features, rows), np.concatenate((good[own], taught[name][1])), least_z)
-        if k < rounds and len(pool):
-            for name, other in (("text", "metadata"), ("metadata", "text")):
-                p = 1 / (1 + np.exp(-models[name].score(*part(views[name][0], pool), len(pool))))
-                sure = np.maximum(p, 1 - p) >= CONFIDENT
-                taught[other] = pool[sure], (p[sure] > 0.5).astype(float)
-    scores = np.column_stack([models[name].score(*part(features, held), len(held)) for name, (features, _) in views.items()])
-    return CoTrained(models["text"], models["metadata"], combine(scores, good[held]))
+def joined(one: Features, n: int, other: Features) -> Features:
+    """The features of two samples, the first of ``n`` rows."""
+    return np.concatenate((one[0], other[0] + n)), np.concatenate((one[1], other[1]))
+
+
+def co_train(labelled: Sample, taught: Callable[[Linear, Linear], Sample], rounds: int = ROUNDS) -> CoTrained:
+    """``taught`` gives unlabelled documents of which the text or the metadata model is sure,
+    with its verdict for the other view to learn. Every fifth labelled document is held back for
+    calibration."""
+    n = len(labelled.text_good)
+    held, own = np.arange(n)[::5], np.delete(np.arange(n), np.s_[::5])
+    sample = Sample(part(labelled.text, own), part(labelled.metadata, own), labelled.text_good[own], labelled.metadata_good[own])
+
+    def fitted(extra: Sample | None) -> tuple[Linear, Linear]:
+        models = []
+        for features, good, least_z in (("text", "text_good", LEAST_Z), ("metadata", "metadata_good", 2.0)):
+            x, y = getattr(sample, features), getattr(sample, good)
+            if extra is not None:
+                learn = np.flatnonzero(~np.isnan(getattr(extra, good)))
+                x, y = joined(x, len(y), part(getattr(extra, features), learn)), np.concatenate((y, getattr(extra, good)[learn]))
+            models.append(fit_linear(*x, y, least_z))
+        return models[0], models[1]
+
+    text, metadata = fitted(None)
+    for _ in range(rounds):
+        text, metadata = fitted(taught(text, metadata))
+    scores = np.column_stack([text.score(*part(labelled.text, held), len(held)), metadata.score(*part(labelled.metadata, held), len(held))])
+    return CoTrained(text, metadata, combine(scores, labelled.text_good[held]))
 
 
 def metadata_ids():
@@ -182,48 +209,83 @@ def metadata_ids():
                    F.xxhash64(F.lit("length"), length))
 
 
-def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS,
+def log_odds(text: Linear, metadata: Linear) -> Column:
+    """Both views' scores of each document, as ``text`` and ``metadata``."""
+    @F.arrow_udf("text double, metadata double")
+    def scores(texts: pa.Array, values: pa.Array) -> pa.Array:
+        sizes = np.asarray(values.value_lengths())
+        rows, ids = np.repeat(np.arange(len(sizes)), sizes), np.asarray(values.flatten()).view(np.uint64)
+        second = metadata.score(rows, ids, len(sizes))
+        first = np.zeros(len(sizes))
+        for at, n, rows, ids in sliced_features(texts):
+            first[at:at + n] = text.score(rows, ids, n)
+        return pa.StructArray.from_arrays([pa.array(first), pa.array(second)], names=["text", "metadata"])
+
+    return scores("text", metadata_ids())
+
+
+def sampled(docs: DataFrame, chosen: DataFrame) -> Sample:
+    """The documents that ``chosen`` (``id, text_good, metadata_good``, few rows) names, in a
+    fixed order. Only their texts are looked at; of rows that repeat an id, one counts."""
+    rows = (docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+            .groupBy("id", "text_good", "metadata_good").agg(F.min(F.struct("text", "source", "lang", "n_chars")).alias("row"))
+            .select("id", "text_good", "metadata_good", "row.*")
+            .select("text_good", "metadata_good", feature_ids("text").alias("text_ids"), metadata_ids().alias("metadata_ids"),
+                    F.xxhash64("id").alias("spot"), "id").toArrow().sort_by([("spot", "ascending"), ("id", "ascending")]))
+
+    def features(name: str) -> Features:
+        column = rows[name].combine_chunks()
+        sizes = np.asarray(column.value_lengths())
+        return np.repeat(np.arange(len(sizes)), sizes), np.asarray(column.flatten()).view(np.uint64)
+
+    verdicts = [rows[name].to_numpy().astype(np.float64) for name in ("text_good", "metadata_good")]
+    return Sample(features("text_ids"), features("metadata_ids"), *verdicts)
+
+
+def confident(docs: DataFrame, verdicts: DataFrame, text: Linear, metadata: Linear, rows: int) -> Sample:
+    """Score all documents without a label, and draw about ``rows`` of those each view is sure of.
+
+    The draw takes the documents whose hashed ids lie below a bound, which follows from the number of sure
+    ones. So any document can be drawn, and nothing is sorted.
+    """
+    sure = -float(np.log(1 / CONFIDENT - 1))
+    # Repeated ids count once. The scores are small, so joining and counting them is cheap.
+    scored = stored(docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), log_odds(text, metadata).alias("s"))
+                    .groupBy("id").agg(F.min("s.text").alias("text"), F.min("s.metadata").alias("metadata"))
+                    .where((F.abs("text") >= sure) | (F.abs("metadata") >= sure)).join(verdicts, "id", "left_anti"))
+    found = scored.agg(F.count_if(F.abs("text") >= sure), F.count_if(F.abs("metadata") >= sure)).first()
+    spot = F.pmod(F.xxhash64("id", F.lit("draw")), F.lit(1 << 40))
+    verdict = lambda view, n: F.when((F.abs(view) >= sure) & (spot < int((1 << 40) * min(1.0, rows / max(n, 1)))), (F.col(view) > 0).cast("double"))
+    # What one view is sure of, the other one learns.
+    return sampled(docs, scored.select("id", verdict("metadata", found[1]).alias("text_good"), verdict("text", found[0]).alias("metadata_good"))
+                   .where("text_good is not null or metadata_good is not null"))
+
+
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, taught: int = TAUGHT_ROWS,
         rounds: int = ROUNDS) -> CoTrained | None:
-    """Train on bounded samples: the documents with the smallest hashes of their
-    ids, with and without a label. None if the labels don't show both classes.
+    """Train on the ``labelled`` documents with the smallest hashes of their ids, and in each
+    round on about ``taught`` confident verdicts of each view. None if the labels don't show both classes.
 
     A document is good if its quality is 1 and it isn't toxic.
     """
     verdicts = (labels.where("doc_id is not null and quality is not null")
                 .groupBy(F.col("doc_id").alias("id")).agg(F.min(((F.col("quality") > 0) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("double")).alias("good")))
-    with_label = verdicts.orderBy(F.xxhash64("id")).limit(labelled)
-    without = (docs.select(F.col("doc_id").alias("id")).where("id is not null").join(verdicts, "id", "left_anti")
-               .orderBy(F.xxhash64("id")).limit(unlabelled).withColumn("good", F.lit(None).cast("double")))
-    sample = (docs.select("doc_id", feature_ids("text").alias("text_ids"), metadata_ids().alias("metadata_ids"))
-              .join(F.broadcast(with_label.unionByName(without)), F.col("doc_id") == F.col("id"))
-              .select("good", "text_ids", "metadata_ids", F.xxhash64("id").alias("spot")).toArrow().sort_by("spot"))
-    good = sample["good"].to_numpy()
-    if len(np.unique(good[~np.isnan(good)])) < 2:
+    sample = sampled(docs, verdicts.orderBy(F.xxhash64("id")).limit(labelled).select("id", F.col("good").alias("text_good"), F.col("good").alias("metadata_good")))
+    if len(np.unique(sample.text_good)) < 2:
         return None
-
-    def features(name: str) -> Features:
-        column = sample[name].combine_chunks()
-        sizes = np.asarray(column.value_lengths())
-        return np.repeat(np.arange(len(sizes)), sizes), np.asarray(column.flatten()).view(np.uint64)
-
-    return co_train(features("text_ids"), features("metadata_ids"), good, rounds)
+    return co_train(sample, lambda text, metadata: confident(docs, verdicts, text, metadata, taught), rounds)
 
 
 def with_quality(docs: DataFrame, model: CoTrained | None) -> DataFrame:
     """``row`` (all columns of ``docs``) and ``probability`` that it is a good
     document; null without a model."""
-    @F.arrow_udf(DoubleType())
-    def probability(text: pa.Array, metadata: pa.Array) -> pa.Array:
-        sizes = np.asarray(metadata.value_lengths())
-        rows, ids = np.repeat(np.arange(len(sizes)), sizes), np.asarray(metadata.flatten()).view(np.uint64)
-        second = model.metadata.score(rows, ids, len(sizes))
-        first = np.zeros(len(sizes))
-        for at, n, rows, ids in sliced_features(text):
-            first[at:at + n] = model.text.score(rows, ids, n)
-        x = np.column_stack([np.clip(np.column_stack([first, second]), -15, 15), np.ones(len(sizes))])
-        return pa.array(1 / (1 + np.exp(-x @ model.weights)))
-
-    return docs.select(F.struct("*").alias("row"), (probability("text", metadata_ids()) if model else F.lit(None).cast("double")).alias("probability"))
+    row = F.struct("*").alias("row")
+    if model is None:
+        return docs.select(row, F.lit(None).cast("double").alias("probability"))
+    first, second, constant = (float(w) for w in model.weights)
+    within = lambda c: F.least(F.greatest(c, F.lit(-15.0)), F.lit(15.0))
+    return (docs.select(row, log_odds(model.text, model.metadata).alias("s"))
+            .select("row", (1 / (1 + F.exp(-(first * within(F.col("s.text")) + second * within(F.col("s.metadata")) + constant)))).alias("probability")))
 
 
 def classified(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:

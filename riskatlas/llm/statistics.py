@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from riskatlas.llm.words import WHITE, Texts, hash_spans, text_slices, windows
+from riskatlas.llm.words import WHITE, Texts, constants, hash_spans, mix, text_slices, windows
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_distinct_words"]
 
@@ -15,6 +15,11 @@ UPPER[65:91] = True
 MARK[list(b"!?#*$%&|<>=_~^@+{}[]\\/0123456789")] = True
 
 
+def keyed(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within one text, so that one sort groups what repeats there."""
+    return mix(hashes + rows.astype(np.uint64) * constants(1, 41)[0])
+
+
 def counts(texts: Texts) -> dict[str, np.ndarray]:
     """``COUNTS`` for each text.
 
@@ -25,15 +30,15 @@ def counts(texts: Texts) -> dict[str, np.ndarray]:
     data, n = texts.data, len(texts)
 
     def per_text(flags: np.ndarray) -> np.ndarray:
-        sums = np.concatenate(([0], np.cumsum(flags)))
-        return sums[texts.offsets[1:]] - sums[texts.offsets[:-1]]
+        return np.diff(np.searchsorted(np.flatnonzero(flags), texts.offsets))
 
     def distinct(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        order = np.lexsort((hashes, rows))
-        rows, hashes = rows[order], hashes[order]
+        keys = keyed(rows, hashes)
+        order = np.argsort(keys)
+        keys = keys[order]
         new = np.ones(len(rows), dtype=bool)
-        new[1:] = (rows[1:] != rows[:-1]) | (hashes[1:] != hashes[:-1])
-        return np.bincount(rows[new], minlength=n)
+        new[1:] = keys[1:] != keys[:-1]
+        return np.bincount(rows[order[new]], minlength=n)
 
     solid = ~WHITE[data]
     starts, ends, rows = texts.words()
@@ -41,9 +46,10 @@ def counts(texts: Texts) -> dict[str, np.ndarray]:
 
     repeated = np.zeros(len(hashes) + 1, dtype=np.int64)
     phrases, at = windows(hashes, rows, 3)
-    order = np.lexsort((phrases, rows[at]))
+    phrases = keyed(rows[at], phrases)
+    order = np.argsort(phrases)
     phrases, at = phrases[order], at[order]
-    same = (phrases[1:] == phrases[:-1]) & (rows[at[1:]] == rows[at[:-1]])
+    same = phrases[1:] == phrases[:-1]
     twice = np.zeros(len(at), dtype=bool)
     twice[1:] |= same
     twice[:-1] |= same

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskatlas.llm.cotraining import classified, co_train, good_documents
+from riskatlas.llm.cotraining import CONFIDENT, Linear, Sample, classified, co_train, confident, good_documents, part
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -34,10 +34,29 @@ def test_each_view_learns_from_the_other():
     truth = rng.random(n) < 0.5
     view = lambda size, noise: (np.arange(n), (rng.integers(0, size, n) * 2 + (truth ^ (rng.random(n) < noise))).astype(np.uint64) + 7)
     text, metadata = view(3, 0.0), view(40, 0.02)
-    good = np.where(np.arange(n) < 150, truth.astype(float), np.nan)
+    own, pool = np.arange(150), np.arange(150, n)
+    sample = Sample(part(text, own), part(metadata, own), *[truth[own].astype(float)] * 2)
+
+    def taught(*models):
+        """Each view learns what the other one is sure of."""
+        features = part(text, pool), part(metadata, pool)
+        chances = [1 / (1 + np.exp(-m.score(*f, len(pool)))) for m, f in zip(models, features, strict=True)]
+        by_text, by_metadata = (np.where(np.maximum(p, 1 - p) >= CONFIDENT, p > 0.5, np.nan) for p in chances)
+        return Sample(*features, by_metadata, by_text)
+
     rest = np.arange(n) >= 150
     right = lambda m: ((m.metadata.score(*metadata, n) > 0) == truth)[rest].mean()
-    assert right(co_train(text, metadata, good, rounds=3)) > max(0.95, right(co_train(text, metadata, good, rounds=0)))
+    assert right(co_train(sample, taught, rounds=3)) > max(0.95, right(co_train(sample, taught, rounds=0)))
+
+
+def test_every_unlabelled_document_can_be_drawn(spark):
+    """Of made-up documents, both views are sure; the draw is bounded, unless the bound allows for all."""
+    always = Linear(np.empty(0, np.uint64), np.empty(0), 9.0)
+    docs = spark.range(3000).selectExpr("id doc_id", "'a text' text", "'s' source", "'en' lang", "6L n_chars")
+    docs = docs.unionByName(docs.where("doc_id = 7")).unionByName(docs.selectExpr("null doc_id", "text", "source", "lang", "n_chars"))
+    labelled = spark.range(1000).selectExpr("id", "1D good")
+    drawn = lambda rows: len(confident(docs, labelled, always, always, rows).text_good)
+    assert drawn(5000) == 2000 and 120 < drawn(200) < 280
 
 
 def test_odd_rows(spark):
