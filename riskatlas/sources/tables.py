@@ -93,7 +93,7 @@ def read_climate_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Text that a CSV reader takes for a missing value (the usual pandas
-# defaults), compared after trimming.
+# defaults). A field of blanks is not missing.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
@@ -101,26 +101,30 @@ MISSING_TOKENS = (
 _OVERFLOW = "_extra"
 
 
-def read_price_paid_csv(spark: SparkSession, path: str) -> DataFrame:
+def price_paid_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """Monthly price-paid CSV files (headerless, 16 quoted columns) as text lines.
 
-    Spark splits the files across tasks. A line with more than 16 fields is
-    dropped, a short line is padded with nulls, and missing-value tokens become
-    null. ``source_file`` is the file's name, as in the Parquet table.
+    Spark splits the files across tasks. A short line is padded with nulls, and missing-value
+    tokens become null. ``source_file`` is the file's name, as in the Parquet table; ``overlong``
+    marks lines with more than 16 fields, whose values may stand in the wrong columns.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in SALES_COLUMNS]
                           + [T.StructField(_OVERFLOW, T.StringType())])
-    raw = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
-           .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
-    lines = raw.where(F.col(_OVERFLOW).isNull())
+    lines = (spark.read.schema(schema).option("header", False).option("mode", "PERMISSIVE")
+             .option("quote", '"').option("escape", '"').option("encoding", "UTF-8").csv(path))
     missing = F.array(*[F.lit(t) for t in MISSING_TOKENS])
     return lines.select(
-        *[F.when(F.array_contains(missing, F.trim(F.col(c))), F.lit(None)).otherwise(F.col(c)).alias(c)
+        *[F.when(F.array_contains(missing, F.col(c)), F.lit(None)).otherwise(F.col(c)).alias(c)
           for c in SALES_COLUMNS],
-        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_name").alias("source_file"), F.col(_OVERFLOW).isNotNull().alias("overlong"),
     )
 
 
+def read_price_paid_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of monthly price-paid files that have at most 16 fields."""
+    return price_paid_csv_lines(spark, path).where("not overlong").drop("overlong")
+
+
 def read_postcode_directory_csv(spark: SparkSession, path: str) -> DataFrame:
     """``pcds``, ``lat`` and ``long`` from the wide directory CSV (with header).
 
