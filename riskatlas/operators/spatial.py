@@ -7,8 +7,9 @@ Point in polygon
     it. Edges are dealt to the grid once, so a polygon with thousands of parts costs
     no more than as many polygons. A point has exactly one cell, so the join is an
     equi-join on (cx, cy) that Spark can hash-shuffle (or broadcast, when adaptive
-    execution measures the polygon side as small). The exact even-odd test
-    runs in array functions on the carried edges: a ray to +x crosses an edge when
+    execution measures one side as small). The points of a cell are joined in blocks, so the edges
+    are copied once for many points. The exact even-odd test
+    runs in NumPy on a block and the carried edges: a ray to +x crosses an edge when
     ``(y1 > y) != (y2 > y)`` and the crossing lies to the right, decided with
     a cross product instead of a division. A point on any edge or vertex is
     not inside. Each point meets each polygon in at most one row, so no
@@ -27,98 +28,148 @@ Nearest neighbour
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskatlas.functions import geometry as G
+from riskatlas.operators.validity import lengths
 
 #: Edges held in memory before the rows that carry them are handed on.
 EDGES_AT_ONCE = 1 << 18
+#: Points of one cell that are tested together, and pairs of edge and point held in memory at once.
+POINTS_AT_ONCE, PAIRS_AT_ONCE = 256, 1 << 20
 
 
-def _part_cells(edges: np.ndarray, cell: float) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Each grid cell under a part's bounding box, with the edges (rows of x1, y1, x2, y2)
-    that share a height with the cell and don't lie left of it."""
-    grid = np.floor(edges / cell).astype(np.int64)
-    right = np.maximum(grid[:, 0], grid[:, 2])
-    low, high = np.minimum(grid[:, 1], grid[:, 3]), np.maximum(grid[:, 1], grid[:, 3])
-    n = high - low + 1
-    edge = np.repeat(np.arange(len(edges)), n)
-    strip = low[edge] + np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n)
-    order = np.lexsort((-right[edge], strip))
-    edge, strip = edge[order], strip[order]
-    first = min(grid[:, 0].min(), grid[:, 2].min())
-    strips, starts = np.unique(strip, return_index=True)
-    for cy, here in zip(strips.tolist(), np.split(edge, starts[1:]), strict=True):
-        for cx in range(first, right[here[0]] + 1):
-            yield cx, cy, edges[here[:np.searchsorted(-right[here], -cx, side="right")]]
+def _edges(geoms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All edges (rows of x1, y1, x2, y2), with the geometry and the part that each belongs to."""
+    parts = geoms.flatten()
+    rings = parts.flatten()
+    vertices = rings.flatten()
+    xy = np.column_stack([vertices.field(c).to_numpy(zero_copy_only=False) for c in ("x", "y")])
+    part_of_ring = np.repeat(np.arange(len(parts)), lengths(parts))
+    ring = np.repeat(np.arange(len(rings)), lengths(rings))
+    joined = ring[:-1] == ring[1:]
+    part = part_of_ring[ring[:-1][joined]]
+    return np.hstack([xy[:-1], xy[1:]])[joined], np.repeat(np.arange(len(geoms)), lengths(geoms))[part], part
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins in sorted columns."""
+    changed = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.concatenate(([0], np.flatnonzero(changed) + 1))
 
 
 def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell: float) -> DataFrame:
     """One row per polygon and grid cell: ``key_cols``, ``cx``, ``cy`` and ``__parts``, the edges of
-    each part whose bounding box reaches the cell."""
+    each part whose bounding box reaches the cell. They share a height with the cell and don't lie left of it."""
     keys = polygons.select(*key_cols).schema.fields
     schema = T.StructType([*keys, T.StructField("cx", T.LongType()), T.StructField("cy", T.LongType()),
                            T.StructField("__parts", T.ArrayType(T.ArrayType(G.EDGE)))])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(batch: pa.RecordBatch, held: list[tuple[int, tuple[int, int], list[np.ndarray]]]) -> pa.RecordBatch:
-            parts = [edges for _, _, cell_parts in held for edges in cell_parts]
-            edges = np.concatenate(parts)
-            values = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in edges.T], names=G.EDGE.names)
-            lists = pa.ListArray.from_arrays(_offsets(map(len, parts)), values)
-            source = pa.array([row for row, _, _ in held])
-            return pa.RecordBatch.from_arrays(
-                [*(batch.column(k).take(source) for k in range(len(keys))), pa.array([c[0] for _, c, _ in held]),
-                 pa.array([c[1] for _, c, _ in held]), pa.ListArray.from_arrays(_offsets(len(p) for _, _, p in held), lists)],
-                names=schema.names)
-
         for batch in batches:
-            held, size = [], 0
-            for row in range(batch.num_rows):
-                cells: dict[tuple[int, int], list[np.ndarray]] = {}
-                for part in batch.column(len(keys))[row].values or []:
-                    rings = [np.column_stack([ring.values.field(c).to_numpy() for c in ("x", "y")]) for ring in part.values]
-                    for cx, cy, edges in _part_cells(np.concatenate([np.hstack([r[:-1], r[1:]]) for r in rings]), cell):
-                        cells.setdefault((cx, cy), []).append(edges)
-                        size += len(edges)
-                held += [(row, at, parts) for at, parts in cells.items()]
-                if size >= EDGES_AT_ONCE:
-                    yield rows(batch, held)
-                    held, size = [], 0
-            if held:
-                yield rows(batch, held)
+            edges, row, part = _edges(batch.column(len(keys)))
+            if not len(edges):
+                continue
+            grid = np.floor(edges / cell).astype(np.int64)
+            right = np.maximum(grid[:, 0], grid[:, 2])
+            low, high = np.minimum(grid[:, 1], grid[:, 3]), np.maximum(grid[:, 1], grid[:, 3])
+            begin = _starts(part)
+            first = np.repeat(np.minimum.reduceat(np.minimum(grid[:, 0], grid[:, 2]), begin), np.diff([*begin, len(part)]))
+            width = right - first + 1
+            copies = (high - low + 1) * width
+            reached = np.cumsum(copies)
+            ends = np.append(_starts(row)[1:], len(row))
+            start = 0
+            while start < len(edges):
+                done = reached[start - 1] if start else 0
+                # Whole polygons, as many as fit, but at least one.
+                left = ends[ends > start]
+                stop = left[max(np.searchsorted(reached[left - 1], done + EDGES_AT_ONCE, side="right") - 1, 0)]
+                n = copies[start:stop]
+                edge = np.repeat(np.arange(start, stop), n)
+                nth = np.arange(len(edge)) - np.repeat(np.cumsum(n) - n, n)
+                cx, cy = first[edge] + nth % width[edge], low[edge] + nth // width[edge]
+                order = np.lexsort((cx, cy, row[edge]))
+                edge, cx, cy = edge[order], cx[order], cy[order]
+                cells, parts = _starts(row[edge], cy, cx), _starts(row[edge], cy, cx, part[edge])
+                values = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(c)) for c in edges[edge].T], names=G.EDGE.names)
+                inner = pa.ListArray.from_arrays(np.append(parts, len(edge)).astype(np.int32), values)
+                outer = np.append(np.searchsorted(parts, cells), len(parts)).astype(np.int32)
+                source = pa.array(row[edge[cells]])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(k).take(source) for k in range(len(keys))), pa.array(cx[cells]), pa.array(cy[cells]),
+                     pa.ListArray.from_arrays(outer, inner)], names=schema.names)
+                start = stop
 
     return polygons.select(*key_cols, geom_col).mapInArrow(index, schema)
 
 
-def _offsets(lengths: Iterable[int]) -> pa.Array:
-    return pa.array(np.cumsum([0, *lengths]).astype(np.int32))
-
-
-def _cross(e: Column, px: Column, py: Column) -> Column:
-    return (e.x2 - e.x1) * (py - e.y1) - (px - e.x1) * (e.y2 - e.y1)
-
-
-def _crosses_ray(e: Column, px: Column, py: Column) -> Column:
-    return ((e.y1 > py) != (e.y2 > py)) & (_cross(e, px, py) * (e.y2 - e.y1) > 0)
-
-
-def _on_edge(e: Column, px: Column, py: Column) -> Column:
-    return ((_cross(e, px, py) == 0)
-            & (px >= F.least(e.x1, e.x2)) & (px <= F.greatest(e.x1, e.x2))
-            & (py >= F.least(e.y1, e.y2)) & (py <= F.greatest(e.y1, e.y2)))
-
-
-def strictly_inside(parts: Column, px: Column, py: Column) -> Column:
-    """Even-odd containment in one of the parts; points on any edge are outside."""
-    return (F.exists(parts, lambda edges: F.size(F.filter(edges, lambda e: _crosses_ray(e, px, py))) % 2 == 1)
-            & ~F.exists(parts, lambda edges: F.exists(edges, lambda e: _on_edge(e, px, py))))
+def point_blocks(points: DataFrame, x: str, y: str, cell: float) -> DataFrame:
+    """The points of each grid cell (``cx``, ``cy``) as lists ``__points`` of bounded length."""
+    placed = points.select(F.floor(F.col(x) / cell).alias("cx"), F.floor(F.col(y) / cell).alias("cy"),
+                           F.struct(F.col(x).alias("__x"), F.col(y).alias("__y"), F.struct(*points.columns).alias("__row")).alias("__point"))
+    nth = F.row_number().over(Window.partitionBy("cx", "cy").orderBy("cx"))
+    return (placed.where("cx is not null and cy is not null").withColumn("__block", F.floor((nth - 1) / POINTS_AT_ONCE))
+            .groupBy("cx", "cy", "__block").agg(F.collect_list("__point").alias("__points")).drop("__block"))
+
+
+def strictly_inside(edges: np.ndarray, part: np.ndarray, point: np.ndarray, px: np.ndarray, py: np.ndarray) -> np.ndarray:
+    """Which of the points ``0 .. len(px) - 1`` lie in one of their parts by the even-odd rule; points on any edge are
+    outside. ``edges`` are listed by ``point`` and ``part``, those of each point anew."""
+    x1, y1, x2, y2 = edges.T
+    x, y = px[point], py[point]
+    cross = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+    rays = ((y1 > y) != (y2 > y)) & (cross * (y2 - y1) > 0)
+    on_edge = ((cross == 0) & (x >= np.minimum(x1, x2)) & (x <= np.maximum(x1, x2))
+               & (y >= np.minimum(y1, y2)) & (y <= np.maximum(y1, y2)))
+    begin = _starts(point, part)
+    inside = np.zeros(len(px), dtype=bool)
+    inside[point[begin[np.add.reduceat(rays, begin, dtype=np.int64) % 2 == 1]]] = True
+    inside[point[on_edge]] = False
+    return inside
+
+
+def _matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A row for each point of a block that lies in the polygon beside it."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        parts, points = batch.column("__parts"), batch.column("__points")
+        row = np.repeat(np.arange(batch.num_rows), lengths(points))
+        part_row = np.repeat(np.arange(batch.num_rows), lengths(parts))
+        parts, points = parts.flatten(), points.flatten()
+        part = np.repeat(np.arange(len(parts)), lengths(parts))
+        flat = parts.flatten()
+        edges = np.column_stack([flat.field(c).to_numpy(zero_copy_only=False) for c in G.EDGE.names])
+        px, py = (points.field(c).to_numpy(zero_copy_only=False) for c in ("__x", "__y"))
+        begin = _starts(part_row[part])
+        n = np.diff([*begin, len(part)])
+        # Points beside, above or below all edges are outside.
+        low, high = (f.reduceat(f(edges[:, 1], edges[:, 3]), begin) for f in (np.minimum, np.maximum))
+        right = np.maximum.reduceat(np.maximum(edges[:, 0], edges[:, 2]), begin)
+        near = np.flatnonzero((py > low[row]) & (py < high[row]) & (px < right[row]))
+        reached = np.cumsum(n[row[near]])
+        found, start = [], 0
+        while start < len(near):
+            done = reached[start - 1] if start else 0
+            stop = max(int(np.searchsorted(reached, done + PAIRS_AT_ONCE, side="right")), start + 1)
+            some = near[start:stop]
+            each = n[row[some]]
+            point = np.repeat(np.arange(len(some)), each)
+            edge = np.arange(len(point)) + np.repeat(begin[row[some]] - np.cumsum(each) + each, each)
+            found.append(some[strictly_inside(edges[edge], part[edge], point, px[some], py[some])])
+            start = stop
+        if found:
+            hits = np.concatenate(found)
+            matched = points.field("__row").take(pa.array(hits))
+            source = pa.array(row[hits])
+            yield pa.RecordBatch.from_arrays([*matched.flatten(), *(batch.column(k).take(source) for k in keys)], names=names)
 
 
 def point_in_polygon_join(
@@ -138,10 +189,12 @@ def point_in_polygon_join(
     size of a part keep both the cells per polygon and the candidates per point few.
     """
     index = polygon_cells(polygons, poly_keys, geom_col, float(cell_size))
-    cell = F.lit(float(cell_size))
-    pts = points.withColumns({"cx": F.floor(F.col(x) / cell), "cy": F.floor(F.col(y) / cell)})
-    matched = pts.join(index, ["cx", "cy"]).where(strictly_inside(F.col("__parts"), F.col(x), F.col(y)))
-    return matched.select(*points.columns, *[c for c in poly_keys if c not in points.columns])
+    keys = [c for c in poly_keys if c not in points.columns]
+    schema = T.StructType([*points.schema.fields, *polygons.select(*keys).schema.fields])
+    # A given number keeps Spark from merging these partitions by their bytes: they are small, but cost much work.
+    spread = index.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cx", "cy")
+    candidates = point_blocks(points, x, y, float(cell_size)).join(spread, ["cx", "cy"]).select(*keys, "__parts", "__points")
+    return candidates.mapInArrow(lambda batches: _matches(batches, keys, schema.names), schema)
 
 
 def nearest_join(

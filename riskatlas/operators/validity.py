@@ -88,18 +88,18 @@ def ring_self_intersects(x: np.ndarray, y: np.ndarray) -> bool:
     return False
 
 
-def _lengths(arr: pa.Array) -> np.ndarray:
+def lengths(arr: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.list_value_length(arr), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def geometry_validity(geoms: pa.Array) -> pa.Array:
     """Per geometry: False when any of its rings touches or crosses itself."""
     n = len(geoms)
-    g_len = _lengths(geoms)
+    g_len = lengths(geoms)
     parts = geoms.flatten()
-    p_len = _lengths(parts)
+    p_len = lengths(parts)
     rings = parts.flatten()
-    r_len = _lengths(rings)
+    r_len = lengths(rings)
     verts = rings.flatten()
     xs = verts.field("x").to_numpy(zero_copy_only=False)
     ys = verts.field("y").to_numpy(zero_copy_only=False)

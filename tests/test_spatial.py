@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from riskatlas.functions import geometry as G
+from riskatlas.operators import spatial
 from riskatlas.operators.spatial import nearest_join, point_in_polygon_join
 from riskatlas.plans.layers import Layers
 
@@ -113,3 +114,15 @@ def test_polygon_of_thousands_of_parts(spark):
     pts = [(f"{x},{y}", float(x), float(y)) for x in range(-3, 610, 7) for y in range(1, 610, 11)]
     inside = sorted((n, "p") for n, x, y in pts if 0 < x < 596 and y < 596 and 0 < x % 10 < 6 and 0 < y % 10 < 6)
     assert matches(spark, pts, polys, 50.0) == inside
+
+
+def test_points_of_a_crowded_cell_are_joined_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "POINTS_AT_ONCE", 50)
+    pts = [(f"{x},{y}", x / 4, y / 4) for x in range(-4, 48) for y in range(-4, 48)] + [("nowhere", None, 1.0)]
+    df = spark.createDataFrame(pts, "name string, x double, y double")
+    blocks = [len(r[0]) for r in spatial.point_blocks(df, "x", "y", 100.0).select("__points").collect()]
+    assert max(blocks) == 50 and sum(blocks) == len(pts) - 1
+    shapes = {f"p{k}": {"type": "Polygon", "coordinates": [[[a + k / 10, b] for a, b in SHELL], HOLE]} for k in range(20)}
+    expected = sorted((n, f"p{k}") for n, x, y in pts[:-1] for k in range(20)
+                      if _even_odd(x, y, [[[(a, b) for a, b in ring] for ring in shapes[f"p{k}"]["coordinates"]]]))
+    assert matches(spark, pts, polygons(spark, shapes), 100.0) == expected
