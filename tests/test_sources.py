@@ -32,6 +32,15 @@ def test_price_paid_csv_lines(spark):
     assert {r.source_file for r in rows.values()} == {"pp-2020-01.csv"}
 
 
+def test_missing_values_are_looked_up_by_hash(spark, capsys):
+    """Comparing each value with one token after the other took most of the time of large files."""
+    folder = tempfile.mkdtemp(prefix="riskatlas-csv-")
+    with open(os.path.join(folder, "pp-2020-01.csv"), "w") as fh:
+        fh.write(line(WHOLE))
+    read_price_paid_csv(spark, folder).select("street").explain()
+    assert "INSET" in capsys.readouterr().out
+
+
 def test_monthly_files_are_read_together(spark):
     folder = tempfile.mkdtemp(prefix="riskatlas-csv-")
     for month in ("01", "02", "03"):
