@@ -50,6 +50,12 @@ def change_lines(raw: DataFrame) -> DataFrame:
         F.col("transaction_id").isNotNull() & F.col("__rank").isNotNull())
 
 
+def comparable(columns: list[str]) -> Column:
+    """A line as a struct that orders by file, status and text, and from which the line can be told again."""
+    return F.struct("source_file", "__rank", *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in columns],
+                    *[F.col(c).isNull().alias(f"n_{c}") for c in columns])
+
+
 def reduce_changes(lines: DataFrame) -> DataFrame:
     """Greatest line per transaction by (file, status order, line text).
 
@@ -57,12 +63,10 @@ def reduce_changes(lines: DataFrame) -> DataFrame:
     again. The comparison ends on the whole line, so even two different lines
     of one status in one file resolve the same way every time.
     """
-    order = [F.col("source_file").alias("o_file"), F.col("__rank").alias("o_rank"),
-             *[F.coalesce(F.col(c), F.lit("")).alias(f"o_{c}") for c in SALES_COLUMNS],
-             *[F.col(c).isNull().alias(f"n_{c}") for c in SALES_COLUMNS]]
-    payload = [F.col(c).alias(f"v_{c}") for c in LINE_COLUMNS]
-    best = lines.groupBy("transaction_id").agg(F.max(F.struct(*order, *payload)).alias("__b"))
-    return best.select(*[F.col(f"__b.v_{c}").alias(c) for c in LINE_COLUMNS], F.col("__b.o_rank").alias("__rank"))
+    rest = [c for c in SALES_COLUMNS if c != "transaction_id"]
+    best = lines.groupBy("transaction_id").agg(F.max(comparable(rest)).alias("__b"))
+    values = {c: F.when(~F.col(f"__b.n_{c}"), F.col(f"__b.{c}")) for c in rest}
+    return best.select("transaction_id", *[v.alias(c) for c, v in values.items()], "__b.source_file", "__b.__rank")
 
 
 def current_state(state: DataFrame) -> DataFrame:

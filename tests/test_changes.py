@@ -1,7 +1,9 @@
 import random
 
+from pyspark.sql import functions as F
+
 from riskatlas.sources.tables import SALES_TEXT_SCHEMA
-from riskatlas.streaming.changes import read_current_state, start_change_merge, versions_of
+from riskatlas.streaming.changes import change_lines, comparable, read_current_state, reduce_changes, start_change_merge, versions_of
 
 
 def test_versions_hold_every_batch_once():
@@ -37,3 +39,16 @@ def test_merging_file_by_file_equals_a_replay(spark, tmp_path):
         got = {r.transaction_id: (r.price, r.source_file) for r in read_current_state(spark, f"{tmp_path}/state").collect()}
         assert got == expected, part
     assert len(list((tmp_path / "state").glob("v=*"))) == 7
+
+
+def test_a_line_is_shuffled_once_and_comes_back_whole(spark):
+    """Made-up lines: empty and missing texts stay apart."""
+    blank = dict.fromkeys(SALES_TEXT_SCHEMA.names)
+    rows = [tuple((blank | {"transaction_id": key, "street": street, "record_status": "A", "source_file": name}).values())
+            for key, street, name in (("t1", "High Street", "a"), ("t1", "", "b"), ("t2", "", "a"), ("t2", None, "b"), ("t3", None, None))]
+    lines = change_lines(spark.createDataFrame(rows, SALES_TEXT_SCHEMA))
+    assert lines.select(F.to_json(comparable(["street"]))).first()[0].count("High Street") == 1
+    got = reduce_changes(lines)
+    assert set(got.columns) == {*SALES_TEXT_SCHEMA.names, "__rank"}
+    assert {(r.transaction_id, r.street, r.town_city, r.source_file, r["__rank"]) for r in got.collect()} == {
+        ("t1", "", None, "b", 0), ("t2", None, None, "b", 0), ("t3", None, None, None, 0)}
