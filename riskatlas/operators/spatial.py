@@ -65,11 +65,11 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
 
 
 def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell: float) -> DataFrame:
-    """One row per polygon and grid cell: ``key_cols``, ``cx``, ``cy`` and ``__parts``, the edges of
-    each part whose bounding box reaches the cell. They share a height with the cell and don't lie left of it."""
+    """One row per polygon and grid cell: ``key_cols``, ``cx``, ``cy``, ``__left``, the polygon's least x, and ``__parts``, the edges
+    of each part whose bounding box reaches the cell. They share a height with the cell and don't lie left of it."""
     keys = polygons.select(*key_cols).schema.fields
     schema = T.StructType([*keys, T.StructField("cx", T.LongType()), T.StructField("cy", T.LongType()),
-                           T.StructField("__parts", T.ArrayType(T.ArrayType(G.EDGE)))])
+                           T.StructField("__left", T.DoubleType()), T.StructField("__parts", T.ArrayType(T.ArrayType(G.EDGE)))])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,6 +85,8 @@ def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell:
             copies = (high - low + 1) * width
             reached = np.cumsum(copies)
             ends = np.append(_starts(row)[1:], len(row))
+            least = np.full(batch.num_rows, np.inf)
+            least[row[_starts(row)]] = np.minimum.reduceat(np.minimum(edges[:, 0], edges[:, 2]), _starts(row))
             start = 0
             while start < len(edges):
                 done = reached[start - 1] if start else 0
@@ -104,7 +106,7 @@ def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell:
                 source = pa.array(row[edge[cells]])
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(k).take(source) for k in range(len(keys))), pa.array(cx[cells]), pa.array(cy[cells]),
-                     pa.ListArray.from_arrays(outer, inner)], names=schema.names)
+                     pa.array(least[row[edge[cells]]]), pa.ListArray.from_arrays(outer, inner)], names=schema.names)
                 start = stop
 
     return polygons.select(*key_cols, geom_col).mapInArrow(index, schema)
@@ -153,7 +155,8 @@ def _matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str
         # Points beside, above or below all edges are outside.
         low, high = (f.reduceat(f(edges[:, 1], edges[:, 3]), begin) for f in (np.minimum, np.maximum))
         right = np.maximum.reduceat(np.maximum(edges[:, 0], edges[:, 2]), begin)
-        near = np.flatnonzero((py > low[row]) & (py < high[row]) & (px < right[row]))
+        left = batch.column("__left").to_numpy()
+        near = np.flatnonzero((py > low[row]) & (py < high[row]) & (px < right[row]) & (px > left[row]))
         reached = np.cumsum(n[row[near]])
         found, start = [], 0
         while start < len(near):
@@ -185,7 +188,7 @@ def point_in_polygon_join(
 
     Returns the point columns plus ``poly_keys``, one row per matching
     (point, polygon) pair. Points on an edge, on a vertex or in a hole do not
-    match. ``cell_size`` (metres) only affects speed, never the result: cells near the typical
+    match. Rings must be closed. ``cell_size`` (metres) only affects speed, never the result: cells near the typical
     size of a part keep both the cells per polygon and the candidates per point few.
     """
     index = polygon_cells(polygons, poly_keys, geom_col, float(cell_size))
@@ -193,7 +196,7 @@ def point_in_polygon_join(
     schema = T.StructType([*points.schema.fields, *polygons.select(*keys).schema.fields])
     # A given number keeps Spark from merging these partitions by their bytes: they are small, but cost much work.
     spread = index.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cx", "cy")
-    candidates = point_blocks(points, x, y, float(cell_size)).join(spread, ["cx", "cy"]).select(*keys, "__parts", "__points")
+    candidates = point_blocks(points, x, y, float(cell_size)).join(spread, ["cx", "cy"]).select(*keys, "__left", "__parts", "__points")
     return candidates.mapInArrow(lambda batches: _matches(batches, keys, schema.names), schema)
 
 

@@ -41,7 +41,7 @@ def first_column(columns: list[str], suffix: str, exclude_suffix: str | None = N
 
 # Grid cell sizes (metres) of the point-in-polygon index, near the typical
 # part size of each layer. They change speed only, never results.
-FLOOD_CELL_M = 2000.0
+FLOOD_CELL_M = 500.0
 EROSION_CELL_M = 2000.0
 AREA_CELL_M = 10000.0
 

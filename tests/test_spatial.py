@@ -126,3 +126,15 @@ def test_points_of_a_crowded_cell_are_joined_in_blocks(spark, monkeypatch):
     expected = sorted((n, f"p{k}") for n, x, y in pts[:-1] for k in range(20)
                       if _even_odd(x, y, [[[(a, b) for a, b in ring] for ring in shapes[f"p{k}"]["coordinates"]]]))
     assert matches(spark, pts, polygons(spark, shapes), 100.0) == expected
+
+
+def test_only_points_within_a_polygons_width_and_height_are_tested(spark, monkeypatch):
+    polys = polygons(spark, {"p": {"type": "Polygon", "coordinates": [[[50, 0], [60, 0], [60, 10], [50, 10], [50, 0]]]}})
+    df = spark.createDataFrame([("left", 5.0, 5.0), ("right", 95.0, 5.0), ("above", 55.0, 50.0), ("inside", 55.0, 5.0)], "name string, x double, y double")
+    cells = spatial.polygon_cells(polys, ["pid"], "geometry", 100.0)
+    pairs = spatial.point_blocks(df, "x", "y", 100.0).join(cells, ["cx", "cy"]).toArrow().to_batches()
+    tested, exact = [], spatial.strictly_inside
+    monkeypatch.setattr(spatial, "strictly_inside", lambda *a: tested.extend(a[-2]) or exact(*a))
+    found = [r for batch in spatial._matches(pairs, ["pid"], ["name", "x", "y", "pid"]) for r in batch.to_pylist()]
+    assert [(r["name"], r["pid"]) for r in found] == [("inside", "p")]
+    assert tested == [55.0]
