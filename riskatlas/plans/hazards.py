@@ -49,7 +49,12 @@ def fetch_flood_feature_pages(spark: SparkSession, template: str, layers: dict[s
     requests = remote.request_frame(spark, layers, boxes)
     raw = remote.fetch_features(requests, template, **options)
     fetched = remote.parse_properties(raw, FLOOD_FEATURE_SCHEMA["properties"].dataType)
-    fetched = fetched.checkpoint() if checkpoint_dir(spark) else fetched.persist()
+    held = fetched.persist()
+    if checkpoint_dir(spark) is None:
+        return remote.require_layers(held, layers)
+    # Without the held rows, a checkpoint would download everything twice.
+    fetched = held.checkpoint()
+    held.unpersist()
     return remote.require_layers(fetched, layers)
 
 

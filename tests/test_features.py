@@ -2,6 +2,7 @@ import json
 
 import pytest
 
+from riskatlas.plans.hazards import fetch_flood_feature_pages
 from riskatlas.sources import features as remote
 
 # A made-up feature service held in memory: a hot box with most of the
@@ -112,3 +113,17 @@ def test_service_that_sends_less_than_a_page(spark, report_total):
 def test_boxes_cover_the_extent():
     boxes = remote.request_boxes((0.0, 0.0, 5.0, 2.0), 2.0)
     assert boxes == {"box_1": (0.0, 0.0, 2.0, 2.0), "box_2": (2.0, 0.0, 4.0, 2.0), "box_3": (4.0, 0.0, 5.0, 2.0)}
+
+
+def test_each_page_is_requested_once(spark, tmp_path):
+    opener = serve(True)
+
+    def noted(url: str, timeout: float) -> bytes:
+        with open(tmp_path / "requests", "a") as file:
+            file.write(f"{url}\n")
+        return opener(url, timeout)
+
+    rows = fetch_flood_feature_pages(spark, TEMPLATE, LAYERS, BOXES, page_size=5, opener=noted)
+    assert rows.count() == len(expected())
+    asked = (tmp_path / "requests").read_text().split()
+    assert len(asked) == len(set(asked))
