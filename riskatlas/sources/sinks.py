@@ -22,6 +22,7 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
@@ -210,8 +211,9 @@ def write_geoparquet(df: DataFrame, path: str, geometry: str = "geometry", crs:
 
     Each row gets its extent as ``bbox``, and rows are sorted by the place of its middle on a space-filling
     curve. Each Arrow batch becomes a row group, whose statistics then cover a small area. Geometry that is
-    WKB already is written as it comes.
+    WKB already is written as it comes. Rows are held while they are sorted, since Spark reads them twice for that.
     """
+    held = None
     if point_xy:
         x, y = (F.col(c).cast("double") for c in point_xy)
         df = df.withColumn("bbox", F.when(x.isNotNull() & y.isNotNull(), F.struct(*[v.alias(c) for v, c in zip((x, y, x, y), BOX, strict=True)])))
@@ -219,7 +221,8 @@ def write_geoparquet(df: DataFrame, path: str, geometry: str = "geometry", crs:
         df = df.withColumn("bbox", bounding_box(geometry))
     if point_xy or df.schema[geometry].dataType.typeName() == "array":
         middle = ((F.col("bbox")[f"{c}min"] + F.col("bbox")[f"{c}max"]) / 2 for c in "xy")
-        df = df.withColumn("__place", curve_position(*middle, *COVERED[crs])).repartitionByRange("__place").sortWithinPartitions("__place").drop("__place")
+        held = df.withColumn("__place", curve_position(*middle, *COVERED[crs])).persist(StorageLevel.MEMORY_AND_DISK)
+        df = held.repartitionByRange("__place").sortWithinPartitions("__place").drop("__place")
     df.sparkSession.dataSource.register(GeoParquetSource)
     writer = df.write.format("geoparquet").mode("append").option("path", path).option("crs", crs).option(
         "job", uuid.uuid4().hex)
@@ -227,7 +230,11 @@ def write_geoparquet(df: DataFrame, path: str, geometry: str = "geometry", crs:
         writer = writer.option("point_x", point_xy[0]).option("point_y", point_xy[1])
     else:
         writer = writer.option("geometry", geometry)
-    writer.save()
+    try:
+        writer.save()
+    finally:
+        if held is not None:
+            held.unpersist()
     return path
 
 
