@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,12 +113,17 @@ def polygon_cells(polygons: DataFrame, key_cols: list[str], geom_col: str, cell:
     return polygons.select(*key_cols, geom_col).mapInArrow(index, schema)
 
 
+def placed_points(points: DataFrame, x: str, y: str, cell: float) -> DataFrame:
+    """The grid cell (``cx``, ``cy``) of each point that has a place, and the point as ``__point``."""
+    return points.select(F.floor(F.col(x) / cell).alias("cx"), F.floor(F.col(y) / cell).alias("cy"),
+                         F.struct(F.col(x).alias("__x"), F.col(y).alias("__y"), F.struct(*points.columns).alias("__row")).alias("__point")
+                         ).where("cx is not null and cy is not null")
+
+
 def point_blocks(points: DataFrame, x: str, y: str, cell: float) -> DataFrame:
     """The points of each grid cell (``cx``, ``cy``) as lists ``__points`` of bounded length."""
-    placed = points.select(F.floor(F.col(x) / cell).alias("cx"), F.floor(F.col(y) / cell).alias("cy"),
-                           F.struct(F.col(x).alias("__x"), F.col(y).alias("__y"), F.struct(*points.columns).alias("__row")).alias("__point"))
     nth = F.row_number().over(Window.partitionBy("cx", "cy").orderBy("cx"))
-    return (placed.where("cx is not null and cy is not null").withColumn("__block", F.floor((nth - 1) / POINTS_AT_ONCE))
+    return (placed_points(points, x, y, cell).withColumn("__block", F.floor((nth - 1) / POINTS_AT_ONCE))
             .groupBy("cx", "cy", "__block").agg(F.collect_list("__point").alias("__points")).drop("__block"))
 
 
@@ -137,44 +143,112 @@ def strictly_inside(edges: np.ndarray, part: np.ndarray, point: np.ndarray, px:
     return inside
 
 
+def _cell_edges(parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The edges in a column ``__parts``, the part that each belongs to, and where those of each row begin."""
+    row = np.repeat(np.arange(len(parts)), lengths(parts))
+    parts = parts.flatten()
+    part = np.repeat(np.arange(len(parts)), lengths(parts))
+    flat = parts.flatten()
+    return np.column_stack([flat.field(c).to_numpy(zero_copy_only=False) for c in G.EDGE.names]), part, _starts(row[part])
+
+
+def _near(edges: np.ndarray, begin: np.ndarray, left: np.ndarray, polygon: np.ndarray, px: np.ndarray, py: np.ndarray) -> np.ndarray:
+    """Places in a list of pairs of point and polygon where the point isn't beside, above or below all edges."""
+    low, high = (f.reduceat(f(edges[:, 1], edges[:, 3]), begin) for f in (np.minimum, np.maximum))
+    right = np.maximum.reduceat(np.maximum(edges[:, 0], edges[:, 2]), begin)
+    return np.flatnonzero((py > low[polygon]) & (py < high[polygon]) & (px < right[polygon]) & (px > left[polygon]))
+
+
+def _contained(edges: np.ndarray, part: np.ndarray, begin: np.ndarray, polygon: np.ndarray, px: np.ndarray, py: np.ndarray) -> np.ndarray:
+    """Whether each point lies in the polygon listed beside it. Bounded numbers of edges are tested at once."""
+    n = np.diff([*begin, len(part)])[polygon]
+    reached = np.cumsum(n)
+    inside, start = np.zeros(len(px), dtype=bool), 0
+    while start < len(px):
+        done = reached[start - 1] if start else 0
+        stop = max(int(np.searchsorted(reached, done + PAIRS_AT_ONCE, side="right")), start + 1)
+        each = n[start:stop]
+        point = np.repeat(np.arange(stop - start), each)
+        edge = np.arange(len(point)) + np.repeat(begin[polygon[start:stop]] - np.cumsum(each) + each, each)
+        inside[start:stop] = strictly_inside(edges[edge], part[edge], point, px[start:stop], py[start:stop])
+        start = stop
+    return inside
+
+
 def _matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
     """A row for each point of a block that lies in the polygon beside it."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        parts, points = batch.column("__parts"), batch.column("__points")
+        points = batch.column("__points")
         row = np.repeat(np.arange(batch.num_rows), lengths(points))
-        part_row = np.repeat(np.arange(batch.num_rows), lengths(parts))
-        parts, points = parts.flatten(), points.flatten()
-        part = np.repeat(np.arange(len(parts)), lengths(parts))
-        flat = parts.flatten()
-        edges = np.column_stack([flat.field(c).to_numpy(zero_copy_only=False) for c in G.EDGE.names])
+        points = points.flatten()
+        edges, part, begin = _cell_edges(batch.column("__parts"))
         px, py = (points.field(c).to_numpy(zero_copy_only=False) for c in ("__x", "__y"))
-        begin = _starts(part_row[part])
-        n = np.diff([*begin, len(part)])
-        # Points beside, above or below all edges are outside.
-        low, high = (f.reduceat(f(edges[:, 1], edges[:, 3]), begin) for f in (np.minimum, np.maximum))
-        right = np.maximum.reduceat(np.maximum(edges[:, 0], edges[:, 2]), begin)
-        left = batch.column("__left").to_numpy()
-        near = np.flatnonzero((py > low[row]) & (py < high[row]) & (px < right[row]) & (px > left[row]))
-        reached = np.cumsum(n[row[near]])
-        found, start = [], 0
-        while start < len(near):
-            done = reached[start - 1] if start else 0
-            stop = max(int(np.searchsorted(reached, done + PAIRS_AT_ONCE, side="right")), start + 1)
-            some = near[start:stop]
-            each = n[row[some]]
-            point = np.repeat(np.arange(len(some)), each)
-            edge = np.arange(len(point)) + np.repeat(begin[row[some]] - np.cumsum(each) + each, each)
-            found.append(some[strictly_inside(edges[edge], part[edge], point, px[some], py[some])])
-            start = stop
-        if found:
-            hits = np.concatenate(found)
+        near = _near(edges, begin, batch.column("__left").to_numpy(), row, px, py)
+        hits = near[_contained(edges, part, begin, row[near], px[near], py[near])]
+        if len(hits):
             matched = points.field("__row").take(pa.array(hits))
             source = pa.array(row[hits])
             yield pa.RecordBatch.from_arrays([*matched.flatten(), *(batch.column(k).take(source) for k in keys)], names=names)
 
 
+def _first_matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A row for each point that lies in a polygon, with the first such polygon.
+
+    The rows of a cell follow each other, its points before its polygons. A point that was found in a polygon is tested no
+    more, so where many polygons overlap, a point meets few of them.
+    """
+    held, held_cell = None, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cx, cy = batch.column("cx").to_numpy(), batch.column("cy").to_numpy()
+        cell = np.zeros(batch.num_rows, dtype=np.int64)
+        cell[_starts(cx, cy)[1:]] = 1
+        cell = np.cumsum(cell)
+        shapes = batch.column("__parts").is_valid()
+        is_shape = shapes.to_numpy(zero_copy_only=False)
+        points, home = batch.column("__point").filter(pc.invert(shapes)), cell[~is_shape]
+        if held_cell == (cx[0], cy[0]):
+            points, home = pa.concat_arrays([held, points]), np.concatenate([np.zeros(len(held), dtype=np.int64), home])
+        free = np.ones(len(points), dtype=bool)
+        if len(points) and is_shape.any():
+            polygons, place = batch.filter(shapes), cell[is_shape]
+            edges, part, begin = _cell_edges(polygons.column("__parts"))
+            left = polygons.column("__left").to_numpy()
+            px, py = (points.field(c).to_numpy(zero_copy_only=False) for c in ("__x", "__y"))
+            hits, sources, start = [], [], 0
+            while start < len(place):
+                # The points of each polygon's cell that are in none so far; as many polygons as fit, but at least one.
+                rest = np.flatnonzero(free)
+                first = np.searchsorted(home[rest], place[start:])
+                n = np.searchsorted(home[rest], place[start:], side="right") - first
+                some = max(int(np.searchsorted(np.cumsum(n), PAIRS_AT_ONCE, side="right")), 1)
+                first, n = first[:some], n[:some]
+                polygon = np.repeat(np.arange(start, start + some), n)
+                point = rest[np.arange(len(polygon)) + np.repeat(first - np.cumsum(n) + n, n)]
+                near = _near(edges, begin, left, polygon, px[point], py[point])
+                near = near[np.argsort(point[near], kind="stable")]
+                point, polygon, tries = point[near], polygon[near], 1
+                while len(point):
+                    begins = _starts(point)
+                    now = np.arange(len(point)) - np.repeat(begins, np.diff([*begins, len(point)])) < tries
+                    inside = np.flatnonzero(now)[_contained(edges, part, begin, polygon[now], px[point[now]], py[point[now]])]
+                    found, at = np.unique(point[inside], return_index=True)
+                    hits.append(found)
+                    sources.append(polygon[inside[at]])
+                    free[found] = False
+                    later = ~now & free[point]
+                    point, polygon, tries = point[later], polygon[later], tries * 2
+                start += some
+            if sum(map(len, hits)):
+                matched, source = points.field("__row").take(pa.array(np.concatenate(hits))), pa.array(np.concatenate(sources))
+                yield pa.RecordBatch.from_arrays([*matched.flatten(), *(polygons.column(k).take(source) for k in keys)], names=names)
+        # More polygons of the last cell may follow.
+        held, held_cell = points.filter(pa.array(free & (home == cell[-1]))), (cx[-1], cy[-1])
+
+
 def point_in_polygon_join(
     points: DataFrame,
     polygons: DataFrame,
@@ -183,6 +257,7 @@ def point_in_polygon_join(
     x: str = "x",
     y: str = "y",
     cell_size: float = 2000.0,
+    first_by: list[Column] | None = None,
 ) -> DataFrame:
     """Inner join of points with the polygons that strictly contain them.
 
@@ -190,12 +265,20 @@ def point_in_polygon_join(
     (point, polygon) pair. Points on an edge, on a vertex or in a hole do not
     match. Rings must be closed. ``cell_size`` (metres) only affects speed, never the result: cells near the typical
     size of a part keep both the cells per polygon and the candidates per point few.
+
+    With ``first_by``, an order over ``poly_keys``, each point gets only the first of its polygons. All pairs grow with the
+    product of points and polygons in a place; this doesn't, and a task holds the points of one cell.
     """
     index = polygon_cells(polygons, poly_keys, geom_col, float(cell_size))
     keys = [c for c in poly_keys if c not in points.columns]
     schema = T.StructType([*points.schema.fields, *polygons.select(*keys).schema.fields])
     # A given number keeps Spark from merging these partitions by their bytes: they are small, but cost much work.
-    spread = index.repartition(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), "cx", "cy")
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if first_by is not None:
+        rows = index.unionByName(placed_points(points, x, y, float(cell_size)), allowMissingColumns=True)
+        by_cell = rows.repartition(tasks, "cx", "cy").sortWithinPartitions("cx", "cy", F.isnotnull("__parts"), *first_by)
+        return by_cell.mapInArrow(lambda batches: _first_matches(batches, keys, schema.names), schema)
+    spread = index.repartition(tasks, "cx", "cy")
     candidates = point_blocks(points, x, y, float(cell_size)).join(spread, ["cx", "cy"]).select(*keys, "__left", "__parts", "__points")
     return candidates.mapInArrow(lambda batches: _matches(batches, keys, schema.names), schema)
 

@@ -177,8 +177,9 @@ class Layers:
     def flood_risk(self) -> DataFrame:
         """Highest flood zone per spine postcode: FZ3 over FZ2 over any other
         label (the smallest such label wins); ``none`` without a labelled match."""
-        pairs = self.flood_pairs.where(F.col("flood_zone").isNotNull())
         rank = map_label(F.col("flood_zone"), FLOOD_ZONE_RANKS, 0)
+        labelled = self.flood_zones.select("flood_zone", "geometry").where(F.col("flood_zone").isNotNull())
+        pairs = point_in_polygon_join(self.spine, labelled, ["flood_zone"], cell_size=FLOOD_CELL_M, first_by=[rank.desc(), F.asc("flood_zone")])
         best = pairs.groupBy("postcode").agg(
             F.max(rank).alias("__rank"), F.min(F.when(rank == 0, F.col("flood_zone"))).alias("__other"))
         label = (F.when(F.col("__rank") == 2, F.lit("FZ3")).when(F.col("__rank") == 1, F.lit("FZ2"))

@@ -2,6 +2,7 @@ import json
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from riskatlas.functions import geometry as G
@@ -138,3 +139,37 @@ def test_only_points_within_a_polygons_width_and_height_are_tested(spark, monkey
     found = [r for batch in spatial._matches(pairs, ["pid"], ["name", "x", "y", "pid"]) for r in batch.to_pylist()]
     assert [(r["name"], r["pid"]) for r in found] == [("inside", "p")]
     assert tested == [55.0]
+
+
+def crowded(spark):
+    """A grid of points, and squares that overlap in most places, with a letter each."""
+    pts = spark.createDataFrame([(f"{x},{y}", x / 2, y / 2) for x in range(-4, 48) for y in range(-4, 48)] + [("nowhere", None, 1.0)],
+                                "name string, x double, y double")
+    shapes = {f"{'cab'[k % 3]}{k:03}": {"type": "Polygon", "coordinates": [[[a + k % 10, b + k % 7] for a, b in SHELL]]} for k in range(300)}
+    return pts, polygons(spark, shapes).withColumn("letter", F.substring("pid", 1, 1))
+
+
+def test_each_point_gets_the_first_of_its_polygons(spark):
+    pts, polys = crowded(spark)
+    every = point_in_polygon_join(pts, polys, ["pid", "letter"], cell_size=7.0)
+    best = {r.name: r.pid for r in every.groupBy("name").agg(F.max_by("pid", F.struct("letter", "pid")).alias("pid")).collect()}
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for rows in ("7", "10000"):  # a cell's rows in many batches, and many cells in one
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+            first = point_in_polygon_join(pts, polys, ["pid", "letter"], cell_size=7.0, first_by=[F.desc("letter"), F.desc("pid")]).collect()
+            assert {r.name: r.pid for r in first} == best and len(first) == len(best) > 500
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_points_found_in_a_polygon_are_tested_no_more(spark, monkeypatch):
+    pts, polys = crowded(spark)
+    pts = pts.where("x >= 0 and y >= 0")
+    cell = [spatial.placed_points(pts, "x", "y", 100.0).toArrow(), spatial.polygon_cells(polys, ["pid"], "geometry", 100.0).toArrow()]
+    batches = pa.concat_tables(cell, promote_options="default").combine_chunks().to_batches()
+    tested, exact = [], spatial.strictly_inside
+    monkeypatch.setattr(spatial, "strictly_inside", lambda *a: tested.extend(a[-2]) or exact(*a))
+    found = sum(b.num_rows for b in spatial._first_matches(batches, ["pid"], ["name", "x", "y", "pid"]))
+    pairs = point_in_polygon_join(pts, polys, ["pid"]).count()
+    assert pairs > 50 * found > 0 and len(tested) < 4 * found
