@@ -199,8 +199,8 @@ def flood_zone_by_layer(spark: SparkSession, folder: str) -> DataFrame:
     where labels are missing or wrong."""
     layers = Layers(spark, folder)
     zone = F.when(F.col("layer") == "zone_3", "FZ3").when(F.col("layer") == "zone_2", "FZ2")
-    polygons = layers.flood_zones.select("feature_id", zone.alias("layer_zone"), "geometry").where("layer_zone is not null")
-    best = (point_in_polygon_join(layers.spine.select("postcode", "x", "y"), polygons, ["feature_id", "layer_zone"], cell_size=FLOOD_CELL_M)
+    polygons = layers.flood_zones.select(zone.alias("layer_zone"), "geometry").where("layer_zone is not null")
+    best = (point_in_polygon_join(layers.spine.select("postcode", "x", "y"), polygons, ["layer_zone"], cell_size=FLOOD_CELL_M, first_by=[F.desc("layer_zone")])
             .groupBy("postcode").agg(F.max("layer_zone").alias("layer_zone")))
     return layers.flood_risk.join(best, "postcode", "left").select(
         "postcode", F.coalesce("layer_zone", F.lit("none")).alias("layer_zone"), F.col("flood_zone").alias("sent_zone"))
