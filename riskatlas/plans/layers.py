@@ -148,8 +148,9 @@ class Layers:
     @cached_property
     def sold_postcodes(self) -> DataFrame:
         """Distinct non-null clean sale postcodes; the map-side distinct keeps a
-        postcode holding a large share of all sales from skewing later joins."""
-        return self.sales.where(F.col("postcode").isNotNull()).select("postcode").distinct()
+        postcode holding a large share of all sales from skewing later joins. They
+        are few beside the sales, so they are kept rather than found by cleaning all sales again."""
+        return self._keep(self.sales.where(F.col("postcode").isNotNull()).select("postcode").distinct())
 
     @cached_property
     def spine(self) -> DataFrame:
@@ -274,7 +275,7 @@ class Layers:
 
     @cached_property
     def postcode_growth(self) -> DataFrame:
-        return self._keep(growth.postcode_price_growth(self.sales, self.district_growth))
+        return self._keep(growth.postcode_price_growth(self.sold_postcodes, self.district_growth))
 
     # -- heat ---------------------------------------------------------------
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from riskatlas.plans import layers
 from riskatlas.sources.sinks import write_geoparquet
 
 
@@ -17,3 +18,11 @@ def test_points_are_computed_once_to_be_written_in_order(spark, tmp_path):
     path = write_geoparquet(points.mapInArrow(count, points.schema), str(tmp_path / "points"), point_xy=("x", "y"))
     assert spark.read.parquet(path).count() == 500
     assert seen.value == 500
+
+
+def test_growth_of_postcodes_reads_kept_postcodes(spark, small, monkeypatch):
+    read, build = [], layers.growth.postcode_price_growth
+    monkeypatch.setattr(layers.growth, "postcode_price_growth", lambda sales, growth: read.extend(sales.inputFiles()) or build(sales, growth))
+    made = layers.Layers(spark, small, materialize=True)
+    assert made.postcode_growth.count() == made.sales.where("postcode is not null").select("postcode").distinct().count() > 0
+    assert not read
