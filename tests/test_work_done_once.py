@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskatlas.plans import layers
 from riskatlas.sources.sinks import write_geoparquet
+from riskatlas.streaming import ingest
 
 
 def test_points_are_computed_once_to_be_written_in_order(spark, tmp_path):
@@ -26,3 +27,15 @@ def test_growth_of_postcodes_reads_kept_postcodes(spark, small, monkeypatch):
     made = layers.Layers(spark, small, materialize=True)
     assert made.postcode_growth.count() == made.sales.where("postcode is not null").select("postcode").distinct().count() > 0
     assert not read
+
+
+def test_lines_of_one_delivered_file_are_dealt_to_many_tasks(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 100)
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    lines = spark.read.parquet(f"{small}/price_paid.parquet").limit(1000).coalesce(1)
+    lines.write.parquet(landing)
+    ingest.start_incremental_ingest(spark, landing, table, str(tmp_path / "log"), str(tmp_path / "checkpoint")).awaitTermination()
+    written = ingest.read_incremental_table(spark, table)
+    assert written.count() == ingest.clean_sales(spark.read.parquet(landing)).count() > 0
+    tasks = spark.read.parquet(table).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert tasks > 5
