@@ -1,6 +1,8 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+from riskatlas.operators import validity
 from riskatlas.operators.validity import ring_self_intersects
 
 
@@ -43,3 +45,16 @@ def test_long_winding_river():
     ring[75_000] += (60, 0)
     ring[225_000] += (60, 0)
     assert ring_self_intersects(*ring.T)
+
+
+def test_small_rings_are_tested_together(monkeypatch):
+    random = np.random.default_rng(2)
+    rings = [random.integers(0, 9, (n, 2)).astype(float) for n in random.integers(1, 12, 600)]
+    rings = [np.vstack([ring, ring[:1]]) for ring in rings]
+    rings[7][0, 0] = np.nan
+    alone = [ring_self_intersects(*ring.T) for ring in rings]
+    calls, orient = [], validity._orient
+    monkeypatch.setattr(validity, "_orient", lambda *a: calls.append(1) or orient(*a))
+    column = pa.array([[[[{"x": x, "y": y} for x, y in ring]]] for ring in rings])
+    assert validity.geometry_validity(column).to_pylist() == [not crossed for crossed in alone]
+    assert len(calls) < 50 and len(set(alone)) == 2
