@@ -193,11 +193,11 @@ def _matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str
             yield pa.RecordBatch.from_arrays([*matched.flatten(), *(batch.column(k).take(source) for k in keys)], names=names)
 
 
-def _first_matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
-    """A row for each point that lies in a polygon, with the first such polygon.
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Points and polygons that share cells: the points, the cell of each, the polygons, the cell of each, and a mask of the points.
 
-    The rows of a cell follow each other, its points before its polygons. A point that was found in a polygon is tested no
-    more, so where many polygons overlap, a point meets few of them.
+    The rows of a cell follow each other, its points before its polygons. If more polygons of a cell follow in the next batch,
+    its points come again, but for those that the caller has cleared in the mask.
     """
     held, held_cell = None, None
     for batch in batches:
@@ -214,41 +214,94 @@ def _first_matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: li
             points, home = pa.concat_arrays([held, points]), np.concatenate([np.zeros(len(held), dtype=np.int64), home])
         free = np.ones(len(points), dtype=bool)
         if len(points) and is_shape.any():
-            polygons, place = batch.filter(shapes), cell[is_shape]
-            edges, part, begin = _cell_edges(polygons.column("__parts"))
-            left = polygons.column("__left").to_numpy()
-            px, py = (points.field(c).to_numpy(zero_copy_only=False) for c in ("__x", "__y"))
-            hits, sources, start = [], [], 0
-            while start < len(place):
-                # The points of each polygon's cell that are in none so far; as many polygons as fit, but at least one.
-                rest = np.flatnonzero(free)
-                first = np.searchsorted(home[rest], place[start:])
-                n = np.searchsorted(home[rest], place[start:], side="right") - first
-                some = max(int(np.searchsorted(np.cumsum(n), PAIRS_AT_ONCE, side="right")), 1)
-                first, n = first[:some], n[:some]
-                polygon = np.repeat(np.arange(start, start + some), n)
-                point = rest[np.arange(len(polygon)) + np.repeat(first - np.cumsum(n) + n, n)]
-                near = _near(edges, begin, left, polygon, px[point], py[point])
-                near = near[np.argsort(point[near], kind="stable")]
-                point, polygon, tries = point[near], polygon[near], 1
-                while len(point):
-                    begins = _starts(point)
-                    now = np.arange(len(point)) - np.repeat(begins, np.diff([*begins, len(point)])) < tries
-                    inside = np.flatnonzero(now)[_contained(edges, part, begin, polygon[now], px[point[now]], py[point[now]])]
-                    found, at = np.unique(point[inside], return_index=True)
-                    hits.append(found)
-                    sources.append(polygon[inside[at]])
-                    free[found] = False
-                    later = ~now & free[point]
-                    point, polygon, tries = point[later], polygon[later], tries * 2
-                start += some
-            if sum(map(len, hits)):
-                matched, source = points.field("__row").take(pa.array(np.concatenate(hits))), pa.array(np.concatenate(sources))
-                yield pa.RecordBatch.from_arrays([*matched.flatten(), *(polygons.column(k).take(source) for k in keys)], names=names)
-        # More polygons of the last cell may follow.
+            yield points, home, batch.filter(shapes), cell[is_shape], free
         held, held_cell = points.filter(pa.array(free & (home == cell[-1]))), (cx[-1], cy[-1])
 
 
+def _pairs(rest: np.ndarray, home: np.ndarray, place: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Pairs of the points ``rest`` and the polygons from ``start`` on in the same cells, and the next polygon to begin at: as
+    many polygons as fit, but at least one."""
+    first = np.searchsorted(home[rest], place[start:])
+    n = np.searchsorted(home[rest], place[start:], side="right") - first
+    some = max(int(np.searchsorted(np.cumsum(n), PAIRS_AT_ONCE, side="right")), 1)
+    first, n = first[:some], n[:some]
+    polygon = np.repeat(np.arange(start, start + some), n)
+    return rest[np.arange(len(polygon)) + np.repeat(first - np.cumsum(n) + n, n)], polygon, start + some
+
+
+def _first_matches(batches: Iterator[pa.RecordBatch], keys: list[str], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A row for each point that lies in a polygon, with the first such polygon.
+
+    A point that was found in a polygon is tested no more, so where many polygons overlap, a point meets few of them.
+    """
+    for points, home, polygons, place, free in _cells(batches):
+        edges, part, begin = _cell_edges(polygons.column("__parts"))
+        left = polygons.column("__left").to_numpy()
+        px, py = (points.field(c).to_numpy(zero_copy_only=False) for c in ("__x", "__y"))
+        hits, sources, start = [], [], 0
+        while start < len(place):
+            point, polygon, start = _pairs(np.flatnonzero(free), home, place, start)
+            near = _near(edges, begin, left, polygon, px[point], py[point])
+            near = near[np.argsort(point[near], kind="stable")]
+            point, polygon, tries = point[near], polygon[near], 1
+            while len(point):
+                begins = _starts(point)
+                now = np.arange(len(point)) - np.repeat(begins, np.diff([*begins, len(point)])) < tries
+                inside = np.flatnonzero(now)[_contained(edges, part, begin, polygon[now], px[point[now]], py[point[now]])]
+                found, at = np.unique(point[inside], return_index=True)
+                hits.append(found)
+                sources.append(polygon[inside[at]])
+                free[found] = False
+                later = ~now & free[point]
+                point, polygon, tries = point[later], polygon[later], tries * 2
+        if sum(map(len, hits)):
+            matched, source = points.field("__row").take(pa.array(np.concatenate(hits))), pa.array(np.concatenate(sources))
+            yield pa.RecordBatch.from_arrays([*matched.flatten(), *(polygons.column(k).take(source) for k in keys)], names=names)
+
+
+def _counted_matches(batches: Iterator[pa.RecordBatch], key: str, names: list[str]) -> Iterator[pa.RecordBatch]:
+    """A row for each point and value of ``key``, with the number of such polygons that hold the point."""
+    for points, home, polygons, place, _ in _cells(batches):
+        edges, part, begin = _cell_edges(polygons.column("__parts"))
+        left = polygons.column("__left").to_numpy()
+        px, py = (points.field(c).to_numpy(zero_copy_only=False) for c in ("__x", "__y"))
+        labels = polygons.column(key).dictionary_encode(null_encoding="encode")
+        label, every = labels.indices.to_numpy(), np.arange(len(points))
+        held, counts, start = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), 0
+        while start < len(place):
+            point, polygon, start = _pairs(every, home, place, start)
+            near = _near(edges, begin, left, polygon, px[point], py[point])
+            point, polygon = point[near], polygon[near]
+            inside = _contained(edges, part, begin, polygon, px[point], py[point])
+            found, n = np.unique(point[inside] * len(labels.dictionary) + label[polygon[inside]], return_counts=True)
+            held, at = np.unique(np.concatenate([held, found]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, n]), len(held)).astype(np.int64)
+        if len(held):
+            point, value = np.divmod(held, len(labels.dictionary))
+            yield pa.RecordBatch.from_arrays([*points.field("__row").take(pa.array(point)).flatten(), labels.dictionary.take(pa.array(value)),
+                                              pa.array(counts)], names=names)
+
+
+def _by_cell(points: DataFrame, index: DataFrame, x: str, y: str, cell: float, order: list[Column]) -> DataFrame:
+    """Points and the rows of ``polygon_cells`` by cell, the points of each cell first."""
+    # A given number keeps Spark from merging these partitions by their bytes: they are small, but cost much work.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = index.unionByName(placed_points(points, x, y, cell), allowMissingColumns=True)
+    return rows.repartition(tasks, "cx", "cy").sortWithinPartitions("cx", "cy", F.isnotnull("__parts"), *order)
+
+
+def polygons_around(points: DataFrame, polygons: DataFrame, key: str, geom_col: str = "geometry", x: str = "x", y: str = "y",
+                    cell_size: float = 2000.0) -> DataFrame:
+    """How many polygons of each value of ``key`` strictly contain each point, by the rules of ``point_in_polygon_join``.
+
+    Returns the point columns, ``key`` and the number ``polygons``. The polygons of one value may be counted in several rows, so
+    sum them. Rows grow with the points, not with their product with the polygons, and a task holds the points of one cell.
+    """
+    schema = T.StructType([*points.schema.fields, polygons.schema[key], T.StructField("polygons", T.LongType())])
+    index = polygon_cells(polygons, [key], geom_col, float(cell_size))
+    return _by_cell(points, index, x, y, float(cell_size), []).mapInArrow(lambda batches: _counted_matches(batches, key, schema.names), schema)
+
+
 def point_in_polygon_join(
     points: DataFrame,
     polygons: DataFrame,
@@ -272,12 +325,11 @@ def point_in_polygon_join(
     index = polygon_cells(polygons, poly_keys, geom_col, float(cell_size))
     keys = [c for c in poly_keys if c not in points.columns]
     schema = T.StructType([*points.schema.fields, *polygons.select(*keys).schema.fields])
-    # A given number keeps Spark from merging these partitions by their bytes: they are small, but cost much work.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if first_by is not None:
-        rows = index.unionByName(placed_points(points, x, y, float(cell_size)), allowMissingColumns=True)
-        by_cell = rows.repartition(tasks, "cx", "cy").sortWithinPartitions("cx", "cy", F.isnotnull("__parts"), *first_by)
+        by_cell = _by_cell(points, index, x, y, float(cell_size), first_by)
         return by_cell.mapInArrow(lambda batches: _first_matches(batches, keys, schema.names), schema)
+    # A given number keeps Spark from merging these partitions by their bytes: they are small, but cost much work.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = index.repartition(tasks, "cx", "cy")
     candidates = point_blocks(points, x, y, float(cell_size)).join(spread, ["cx", "cy"]).select(*keys, "__left", "__parts", "__points")
     return candidates.mapInArrow(lambda batches: _matches(batches, keys, schema.names), schema)

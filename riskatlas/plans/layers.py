@@ -24,7 +24,7 @@ from riskatlas.functions.text import normalise_code
 from riskatlas.operators import climate, flows, growth, scoring
 from riskatlas.operators.cleaning import clean_sales, quality_log
 from riskatlas.operators.polygons import clean_polygons, dedupe_copies
-from riskatlas.operators.spatial import nearest_join, point_in_polygon_join
+from riskatlas.operators.spatial import nearest_join, point_in_polygon_join, polygons_around
 from riskatlas.operators.validity import with_validity
 from riskatlas.session import checkpoint_dir
 from riskatlas.sources import tables
@@ -206,11 +206,9 @@ class Layers:
 
     def worst_erosion(self, zones: DataFrame) -> DataFrame:
         """Highest ``erosion_risk`` of ``zones`` around each spine postcode, or ``none``."""
-        polys = zones.select("objectid", "erosion_risk", "geometry")
-        pairs = point_in_polygon_join(self.spine.select("postcode", "x", "y"), polys, ["objectid", "erosion_risk"],
-                                      cell_size=EROSION_CELL_M)
+        around = polygons_around(self.spine.select("postcode", "x", "y"), zones, "erosion_risk", cell_size=EROSION_CELL_M)
         rank = map_label(F.col("erosion_risk"), EROSION_RANKS, -1)
-        best = pairs.groupBy("postcode").agg(F.max(rank).alias("__rank"), F.count(F.lit(1)).alias("__n"))
+        best = around.groupBy("postcode").agg(F.max(rank).alias("__rank"), F.sum("polygons").alias("__n"))
         by_rank = None
         for label, r in EROSION_RANKS.items():
             by_rank = (F.when if by_rank is None else by_rank.when)(F.col("__rank") == r, F.lit(label))

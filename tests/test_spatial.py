@@ -173,3 +173,19 @@ def test_points_found_in_a_polygon_are_tested_no_more(spark, monkeypatch):
     found = sum(b.num_rows for b in spatial._first_matches(batches, ["pid"], ["name", "x", "y", "pid"]))
     pairs = point_in_polygon_join(pts, polys, ["pid"]).count()
     assert pairs > 50 * found > 0 and len(tested) < 4 * found
+
+
+def test_polygons_around_a_point_are_counted_without_a_row_for_each(spark):
+    pts, polys = crowded(spark)
+    polys = polys.withColumn("letter", F.when(F.col("letter") != "b", F.col("letter")))
+    every = point_in_polygon_join(pts, polys, ["pid", "letter"], cell_size=7.0).groupBy("name", "letter").count().collect()
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for rows in ("7", "10000"):  # a cell's rows in many batches, and many cells in one
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+            around = spatial.polygons_around(pts, polys, "letter", cell_size=7.0)
+            got = around.groupBy("name", "letter").agg(F.sum("polygons")).collect()
+            assert sorted(map(str, map(tuple, got))) == sorted(map(str, map(tuple, every)))
+        assert around.count() == len(every) < sum(r["count"] for r in every) / 20
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
