@@ -201,10 +201,11 @@ def area_rank_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 
 def postcode_score_changes(spark: SparkSession, folder: str, out: str, last_file: str = "pp-2023-12.csv") -> DataFrame:
     """Postcodes whose score band moved since the sales file ``last_file``: scores by the
-    files up to it against scores by all files. Both runs share the cleaned polygons. Their postcode
-    scores are kept under ``out``, as ``earlier`` and ``later``."""
+    files up to it against scores by all files. Every postcode of the earlier run is in the later one too, at the same place, so
+    its hazards and migration are found once. The postcode scores of both are kept under ``out``, as ``earlier`` and ``later``."""
     later, earlier = Layers(spark, folder), Layers(spark, folder, last_file=last_file)
-    earlier.flood_zones, earlier.erosion_zones, earlier.areas = later.flood_zones, later.erosion_zones, later.areas
+    for layer in ("flood_risk", "erosion_risk", "migration"):
+        setattr(earlier, layer, getattr(later, layer).join(earlier.sold_postcodes, "postcode", "left_semi"))
     runs = [spark.read.parquet(write_parquet(layers.postcode_scores, f"{out}/{name}")).select("postcode", F.col("climate_score").alias(f"{name}_score"),
                                           score_band(F.col("climate_score")).alias(f"{name}_band"))
             for name, layers in (("earlier", earlier), ("later", later))]

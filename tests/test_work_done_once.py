@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from riskatlas.plans import layers
+from riskatlas.plans import layers, scores
 from riskatlas.sources.sinks import write_geoparquet
 from riskatlas.streaming import ingest
 
@@ -39,3 +39,15 @@ def test_lines_of_one_delivered_file_are_dealt_to_many_tasks(spark, small, tmp_p
     assert written.count() == ingest.clean_sales(spark.read.parquet(landing)).count() > 0
     tasks = spark.read.parquet(table).select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
     assert tasks > 5
+
+
+def test_two_score_runs_search_polygons_once(spark, small, tmp_path, monkeypatch):
+    searches = []
+    for name in ("point_in_polygon_join", "polygons_around"):
+        join = getattr(layers, name)
+        monkeypatch.setattr(layers, name, lambda *a, join=join, **k: searches.append(1) or join(*a, **k))
+    scores.postcode_score_changes(spark, small, str(tmp_path), last_file="pp-2020-12.csv")
+    assert len(searches) == 3
+    alone = layers.Layers(spark, small, last_file="pp-2020-12.csv").postcode_scores
+    earlier = spark.read.parquet(f"{tmp_path}/earlier")
+    assert sorted(map(tuple, earlier.collect())) == sorted(map(tuple, alone.collect()))
